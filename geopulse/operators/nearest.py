@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import KM_PER_DEGREE, haversine_km
 
-DEFAULT_CELL_DEG = 2.0
+DEFAULT_CELL_DEG = 1.0
 # Cell id of points outside the grid (out-of-range or NaN coordinates).
 OUTSIDE_CELL = -1
 # Gazetteers above this many rows are refused by the grid index.
@@ -90,7 +90,7 @@ class CityIndex:
         self._broadcastable: bool | None = None
 
     def candidates(self) -> DataFrame:
-        """One row per cell: ``cell`` and ``cands`` (array of city structs)."""
+        """One row per cell: ``cell`` and ``cands`` (array of city structs, nearest-centre first)."""
         if self._candidates is not None:
             return self._candidates
         spark = self.cities.sparkSession
@@ -104,22 +104,19 @@ class CityIndex:
             F.least(F.lit(-90.0) + (F.floor(F.col("id") / n_lon) + 0.5) * h, F.lit(90.0)).alias("c_lat"),
             F.least(F.lit(-180.0) + (F.col("id") % n_lon + 0.5) * h, F.lit(180.0)).alias("c_lon"),
         )
-        city_struct = F.struct("city_ord", "city_lat", "city_lon", "city", "country")
-        pairs = cells.crossJoin(F.broadcast(self.cities)).select(
-            "cell",
-            haversine_km("c_lat", "c_lon", "city_lat", "city_lon").alias("d"),
-            city_struct.alias("c"),
+        pairs = cells.crossJoin(F.broadcast(self.cities)).withColumn(
+            "d", haversine_km("c_lat", "c_lon", "city_lat", "city_lon")
         )
-        grid = pairs.groupBy("cell").agg(
-            F.min("d").alias("min_d"),
-            F.collect_list(F.struct("d", "c")).alias("all"),
-        ).select(
-            "cell",
-            F.transform(
-                F.filter("all", lambda x: x["d"] <= F.col("min_d") + F.lit(keep_within)),
-                lambda x: x["c"],
-            ).alias("cands"),
+        # Two numeric passes: the nearest-centre distance per cell (one row per
+        # grid cell, so broadcast), then the surviving cities of each cell.
+        nearest = pairs.groupBy("cell").agg(F.min("d").alias("min_d"))
+        kept = pairs.join(F.broadcast(nearest), "cell").where(
+            F.col("d") <= F.col("min_d") + F.lit(keep_within)
         )
+        city_struct = F.struct("city_ord", "city_lat", "city_lon", "city", "country")
+        grid = kept.groupBy("cell").agg(
+            F.array_sort(F.collect_list(F.struct("d", "city_ord", city_struct.alias("c")))).alias("all")
+        ).select("cell", F.transform("all", lambda x: x["c"]).alias("cands"))
         outside = self.cities.agg(F.collect_list(city_struct).alias("cands")).select(
             F.lit(OUTSIDE_CELL).cast("long").alias("cell"), "cands"
         )
@@ -159,25 +156,63 @@ class CityIndex:
         has_point = lat_c.isNotNull() & lon_c.isNotNull()
         keyed = df.withColumn("_cell", F.when(has_point, cell_of(lat_c, lon_c, self.cell_deg)))
         joined = keyed.join(cand, "_cell", "left")
-        best = F.array_min(
-            F.transform(
-                "cands",
-                lambda c: F.struct(
-                    haversine_km(lat_c, lon_c, c["city_lat"], c["city_lon"]).alias("d"),
-                    c["city_ord"].alias("o"),
-                    c["city"].alias("city"),
-                    c["country"].alias("country"),
-                ),
+        best = _with_nearest(joined, lat_c, lon_c)
+        names = F.broadcast(
+            self.cities.select(
+                F.col("city_ord").alias("_best_o"),
+                F.col("city").alias(prefix + "city"),
+                F.col("country").alias(prefix + "country"),
             )
         )
-        out = joined.withColumn("_best", F.when(has_point, best))
-        return out.select(
+        return best.join(names, "_best_o", "left").select(
             *[c for c in df.columns],
-            F.col("_best.o").alias(prefix + "city_ord"),
-            F.col("_best.city").alias(prefix + "city"),
-            F.col("_best.country").alias(prefix + "country"),
-            F.col("_best.d").alias(prefix + "dist_km"),
+            F.col("_best_o").alias(prefix + "city_ord"),
+            prefix + "city",
+            prefix + "country",
+            F.col("_best_d").alias(prefix + "dist_km"),
+        )
+
+
+# Candidates evaluated with plain, code-generated expressions; longer lists,
+# which only occur in sparse cells and the catch-all cell, use a lambda.
+UNROLLED_CANDIDATES = 12
+
+
+def _with_nearest(joined: DataFrame, lat: Column, lon: Column) -> DataFrame:
+    """Adds ``_best_d`` (smallest distance) and ``_best_o`` (smallest city_ord at it).
+
+    For short candidate lists the distances are separate double columns,
+    reduced with ``least``; comparing doubles and longs is far cheaper than
+    comparing (distance, city_ord) structs. The tie rule is the same either
+    way: the smallest distance, then the smallest city_ord.
+    """
+    cands = F.col("cands")
+    short = F.size(cands) <= UNROLLED_CANDIDATES
+    dists = []
+    for i in range(UNROLLED_CANDIDATES):
+        c = F.get(cands, i)
+        dists.append(haversine_km(lat, lon, c["city_lat"], c["city_lon"]).alias(f"_d{i}"))
+    long_best = F.array_min(
+        F.transform(
+            cands,
+            lambda c: F.struct(
+                haversine_km(lat, lon, c["city_lat"], c["city_lon"]).alias("d"), c["city_ord"].alias("o")
+            ),
         )
+    )
+    step = joined.select("*", *dists, F.when(~short, long_best).alias("_long"))
+    d_cols = [F.col(f"_d{i}") for i in range(UNROLLED_CANDIDATES)]
+    step = step.withColumn("_min", F.least(*d_cols))
+    ord_short = F.least(
+        *[F.when(d_cols[i] == F.col("_min"), F.get(cands, i)["city_ord"]) for i in range(UNROLLED_CANDIDATES)]
+    )
+    lat_ok = lat.isNotNull() & lon.isNotNull()
+    out = step.select(
+        *joined.columns,
+        F.when(lat_ok, F.when(short, F.col("_min")).otherwise(F.col("_long.d"))).alias("_best_d"),
+        F.when(lat_ok, F.when(short, ord_short).otherwise(F.col("_long.o"))).alias("_best_o"),
+    )
+    return out.drop("cands", "_cell")
 
 
 def nearest_city(
