@@ -34,12 +34,13 @@ SAMPLE_PER_BUCKET = 40
 SAMPLE_SEED = 7
 
 
-def _point(s: Column) -> Column:
+def _point(s: Column, carry: tuple[str, ...] = ()) -> Column:
     return F.struct(
         s.alias("s"),
         F.col("utc_time").alias("t"),
         F.col("lat").alias("lat"),
         F.col("lon").alias("lon"),
+        *[F.col(c).alias(f"x_{c}") for c in carry],
     )
 
 
@@ -101,6 +102,7 @@ def ordered_legs(
     session_col: str = "session_id",
     buckets: int | None = None,
     sample_from: DataFrame | None = None,
+    carry: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """Rows of ``rows`` plus ``seq``, ``prev_utc``, ``prev_lat``, ``prev_lon`` and ``leg_km``.
 
@@ -110,8 +112,10 @@ def ordered_legs(
     lon; the previous-point columns and ``leg_km`` are NULL for ``seq`` 1.
     ``sample_from`` (default ``rows``) supplies the keys sampled for the
     bucket boundaries; a cheaper superset such as the rows before
-    de-duplication works as well.
+    de-duplication works as well. Each column named in ``carry`` also gets a
+    ``prev_<name>`` column with the previous row's value.
     """
+    carry = tuple(carry)
     spark = rows.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     s = F.col(session_col)
@@ -125,7 +129,7 @@ def ordered_legs(
     # One row per (bucket, session), then one row per bucket.
     per_session = bucketed.groupBy("_pid", session_col).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max_by(_point(s), key_struct).alias("_last"),
+        F.max_by(_point(s, carry), key_struct).alias("_last"),
     )
     summary = per_session.groupBy("_pid").agg(
         F.min(s).alias("_first_s"),
@@ -139,7 +143,7 @@ def ordered_legs(
     tails = summary.select(
         F.col("_pid").alias("_tpid"), F.col("_tail.p.s").alias("_ts"), F.col("_tail.n").alias("_tn")
     )
-    carry = (
+    offsets = (
         heads.join(tails, (F.col("_ts") == F.col("_first_s")) & (F.col("_tpid") < F.col("_pid")), "left")
         .groupBy("_pid", "_first_s", "_prev_last")
         .agg(F.coalesce(F.sum("_tn"), F.lit(0)).alias("_carry"))
@@ -149,11 +153,11 @@ def ordered_legs(
     ranged = bucketed.repartitionByRange(n, "_pid")
     w = Window.partitionBy("_pid").orderBy(*key)
     w_session = Window.partitionBy("_pid", session_col).orderBy(*key)
-    local = ranged.withColumn("_prev", F.lag(_point(s)).over(w)).withColumn(
+    local = ranged.withColumn("_prev", F.lag(_point(s, carry)).over(w)).withColumn(
         "_seq", F.row_number().over(w_session)
     )
 
-    stitched = local.join(F.broadcast(carry), "_pid", "left")
+    stitched = local.join(F.broadcast(offsets), "_pid", "left")
     prev_any = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     same = prev_any["s"] == s
     seq = F.col("_seq") + F.when(s == F.col("_first_s"), F.col("_carry")).otherwise(F.lit(0))
@@ -163,5 +167,6 @@ def ordered_legs(
         F.when(same, prev_any["t"]).alias("prev_utc"),
         F.when(same, prev_any["lat"]).alias("prev_lat"),
         F.when(same, prev_any["lon"]).alias("prev_lon"),
+        *[F.when(same, prev_any[f"x_{c}"]).alias(f"prev_{c}") for c in carry],
     )
     return out.withColumn("leg_km", haversine_km("prev_lat", "prev_lon", "lat", "lon"))

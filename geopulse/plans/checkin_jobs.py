@@ -13,6 +13,7 @@ from geopulse.functions.clock import local_time
 from geopulse.functions.geo import haversine_km
 from geopulse.operators import checkins as ck
 from geopulse.operators import sessions as ss
+from geopulse.operators.legs import ordered_legs
 from geopulse.plans.context import checkins_with_city, city_index, fresh_dir
 from geopulse.sinks.versioned import VersionedTable
 from geopulse.sources import tables
@@ -312,11 +313,16 @@ def impossible_travel_legs(spark: SparkSession, folder: str, max_kmh: float = 10
 
 
 def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Moves between different nearest cities on consecutive distinct rows of a session."""
-    legs = ss.session_legs(_checkins(spark, folder)).where(F.col("prev_lat").isNotNull())
-    idx = city_index(spark, folder)
-    legs = idx.assign(legs.select("session_id", "lat", "lon", "prev_lat", "prev_lon"))
-    legs = idx.assign(legs, lat="prev_lat", lon="prev_lon", prefix="prev_")
+    """Moves between different nearest cities on consecutive distinct rows of a session.
+
+    Cities are assigned once per distinct row; the legs carry the previous
+    row's city along with its point.
+    """
+    checkins = _checkins(spark, folder)
+    rows = checkins_with_city(spark, folder, ss.located_distinct_rows(checkins)).select(
+        "session_id", "utc_time", "checkin_id", "lat", "lon", "city_ord"
+    )
+    legs = ordered_legs(rows, sample_from=ss.located_rows(checkins), carry=["city_ord"])
     moves = legs.where(F.col("prev_city_ord") != F.col("city_ord"))
     return moves.groupBy(
         F.col("prev_city_ord").alias("from_city_ord"), F.col("city_ord").alias("to_city_ord")
