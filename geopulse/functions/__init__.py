@@ -7,6 +7,8 @@ from geopulse.functions.clock import (
     format_wall_clock,
     local_epoch_seconds,
     local_time,
+    seconds_between,
+    wall_clock_seconds,
     weekday_name,
 )
 from geopulse.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km, in_range
@@ -49,6 +51,8 @@ __all__ = [
     "parse_int",
     "parse_long",
     "parse_wall_clock",
+    "seconds_between",
+    "wall_clock_seconds",
     "space_tokens",
     "split_drop_trailing",
     "strip_one_cr",
