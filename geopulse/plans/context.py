@@ -2,13 +2,14 @@
 
 Jobs that write (reports, ingested tables, streaming sinks and checkpoints)
 write under the shared folder the cluster configures as
-``spark.checkpoint.dir``, read from the session. It must be set; a job never
-falls back to a machine-local temporary folder.
+``spark.checkpoint.dir``, read from the session. On a cluster it must be set;
+only a local-mode session may fall back to a scratch folder of its own.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import threading
 import uuid
 
@@ -22,14 +23,21 @@ _INDEXES: dict[tuple, CityIndex] = {}
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs and checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The shared folder for job outputs and checkpoints (``spark.checkpoint.dir``).
+
+    On a cluster the setting must be present. A local-mode session without it
+    (a laptop or a test run) gets a scratch folder of its own, recorded in the
+    session so later jobs share it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write need a shared folder for their output"
         )
+    root = tempfile.mkdtemp(prefix="geopulse-work-")
+    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -23,21 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.sources.checkin_lines import classify_checkin_lines, with_local_date
+from geopulse.sources.ingest_columns import INGEST_COLUMNS
 
-TABLE_COLUMNS = [
-    "source_file",
-    "line_no",
-    "checkin_id",
-    "user_id",
-    "session_id",
-    "utc_time",
-    "tz_offset_min",
-    "lat",
-    "lon",
-    "category",
-    "subcategory",
-    "local_date",
-]
+TABLE_COLUMNS = INGEST_COLUMNS
 
 
 class FileIngest:
