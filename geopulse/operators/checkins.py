@@ -115,18 +115,17 @@ DEFECTS = [
 def quality_report(checkins: DataFrame) -> DataFrame:
     """Rows with each defect kind; all nine kinds always present.
 
-    Row-level defects are counted on distinct rows weighted by their copies,
-    so the whole report is two aggregations: rows -> versions -> per ID.
+    Row-level defects are counted on distinct rows weighted by their copies.
+    Conflicting IDs come from a second aggregation of the versions per ID, so
+    the report needs no join on checkin_id (whose values may be hot).
     """
     versions = _version_counts(checkins)
-    per_id = versions.groupBy("checkin_id").agg(F.count(F.lit(1)).alias("_nv"))
-    v = versions.join(per_id, "checkin_id", "left")
     off, lat, lon, k = F.col("tz_offset_min"), F.col("lat"), F.col("lon"), F.col("_copies")
 
     def weighted(cond):
         return F.sum(F.when(cond, k).otherwise(F.lit(0))).cast("long")
 
-    sums = v.agg(
+    row_level = versions.agg(
         weighted(F.col("session_id").isNull()).alias("null_session"),
         weighted(F.col("utc_time").isNull()).alias("null_time"),
         weighted(off.isNull()).alias("null_offset"),
@@ -135,7 +134,11 @@ def quality_report(checkins: DataFrame) -> DataFrame:
         weighted((lat == 0) & (lon == 0)).alias("zero_point"),
         weighted(~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0)).alias("out_of_range"),
         F.sum(k - 1).cast("long").alias("repeated_row"),
-        weighted(F.col("_nv") >= 2).alias("conflicting_id"),
     )
+    per_id = versions.groupBy("checkin_id").agg(F.count(F.lit(1)).alias("_nv"), F.sum(k).alias("_rows"))
+    conflicts = per_id.agg(
+        F.sum(F.when(F.col("_nv") >= 2, F.col("_rows")).otherwise(F.lit(0))).cast("long").alias("conflicting_id")
+    )
+    sums = row_level.crossJoin(conflicts)
     stack = ", ".join(f"'{d}', coalesce({d}, 0L)" for d in DEFECTS)
     return sums.selectExpr(f"stack({len(DEFECTS)}, {stack}) as (defect, n_rows)")

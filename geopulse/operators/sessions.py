@@ -97,7 +97,9 @@ def located_distinct_rows(checkins: DataFrame, session_col: str = "session_id")
 
 def _legs(checkins: DataFrame, session_col: str, buckets: int | None = None):
     rows = located_distinct_rows(checkins, session_col)
-    legs = ordered_legs(rows, session_col, buckets, sample_from=located_rows(checkins, session_col))
+    # Bucket boundaries are sampled from the raw rows: counting them needs no
+    # column reads, and a superset of the keys balances buckets just as well.
+    legs = ordered_legs(rows, session_col, buckets, sample_from=checkins)
     return rows, legs
 
 

@@ -322,7 +322,7 @@ def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
     rows = checkins_with_city(spark, folder, ss.located_distinct_rows(checkins)).select(
         "session_id", "utc_time", "checkin_id", "lat", "lon", "city_ord"
     )
-    legs = ordered_legs(rows, sample_from=ss.located_rows(checkins), carry=["city_ord"])
+    legs = ordered_legs(rows, sample_from=checkins, carry=["city_ord"])
     moves = legs.where(F.col("prev_city_ord") != F.col("city_ord"))
     return moves.groupBy(
         F.col("prev_city_ord").alias("from_city_ord"), F.col("city_ord").alias("to_city_ord")

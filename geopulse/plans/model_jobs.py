@@ -25,7 +25,7 @@ def session_city_moves(spark: SparkSession, folder: str) -> DataFrame:
     rows = checkins_with_city(spark, folder, ss.located_distinct_rows(checkins)).select(
         "session_id", "utc_time", "checkin_id", "lat", "lon", "city_ord"
     )
-    legs = ordered_legs(rows, sample_from=ss.located_rows(checkins), carry=["city_ord"])
+    legs = ordered_legs(rows, sample_from=checkins, carry=["city_ord"])
     return models.city_moves(legs)
 
 
