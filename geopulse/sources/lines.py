@@ -20,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geopulse.functions.text import strip_one_cr, tab_fields
+from geopulse.functions.validate import parse_decimal
+
 
 def read_delivered_lines(
     spark: SparkSession, path: str, path_glob: str | None = None
@@ -56,3 +59,37 @@ def drop_file_headers(lines: DataFrame, line_no_col: str = "line_no") -> DataFra
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """A word-list file: every line is one entry, unmodified (column ``word``)."""
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("word"))
+
+
+def parse_city_lines(lines: DataFrame) -> DataFrame:
+    """Gazetteer rows from a header-less tab-separated city file.
+
+    Fields: 0 city, 1 latitude, 2 longitude, 3 (not used), 4 country.
+    ``city_ord`` is the 0-based line position over the files in name order,
+    the order that breaks distance ties. Lines with fewer than five fields or
+    non-numeric coordinates are dropped.
+    """
+    f = tab_fields(strip_one_cr(F.col("line")))
+    per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_file.select(
+        "source_file",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    typed = lines.join(F.broadcast(offsets), "source_file").select(
+        (F.col("_before") + F.col("line_no") - 1).cast("long").alias("city_ord"),
+        F.get(f, 0).alias("city"),
+        parse_decimal(F.get(f, 1)).alias("city_lat"),
+        parse_decimal(F.get(f, 2)).alias("city_lon"),
+        F.get(f, 4).alias("country"),
+        F.size(f).alias("_n"),
+    )
+    return typed.where(
+        (F.col("_n") >= 5) & F.col("city_lat").isNotNull() & F.col("city_lon").isNotNull()
+    ).drop("_n")
+
+
+def read_city_file(spark: SparkSession, path: str) -> DataFrame:
+    """The gazetteer from raw city files (see :func:`parse_city_lines`)."""
+    return parse_city_lines(read_delivered_lines(spark, path))

@@ -114,3 +114,39 @@ def test_upsert_idempotent(spark, scratch):
     twice = checkin_jobs.upsert_checkins(spark, folder, path)
     assert VersionedTable(spark, path).current_version() == 2
     assert sorted(twice.collect(), key=repr) == a
+
+
+def test_city_file_line_order(spark, scratch):
+    # Made-up gazetteer lines; the second file continues the line order of the first.
+    write_file(scratch, "cities_1.txt", ["Alpha\t0.0\t0.0\tcity\tA-land", "Beta\t0.0\t10.0\tcity\tA-land"])
+    write_file(scratch, "cities_2.txt", ["Alpha\t0.0\t20.0\ttown\tB-land", "short\t1.0", "Dateline\t0.0\t-179\tcity\tC-land"])
+    from geopulse.sources.lines import read_city_file
+
+    got = sorted(tuple(r) for r in read_city_file(spark, scratch).collect())
+    assert got == [
+        (0, "Alpha", 0.0, 0.0, "A-land"),
+        (1, "Beta", 0.0, 10.0, "A-land"),
+        (2, "Alpha", 0.0, 20.0, "B-land"),
+        (4, "Dateline", 0.0, -179.0, "C-land"),
+    ]
+
+
+def test_cli_reports_from_files(spark, scratch):
+    from geopulse import cli
+
+    posts = os.path.join(scratch, "posts")
+    # Made-up post lines in the delivered layout (13 tab-separated fields, no header).
+    row = "1704110400\tUnited States\tUS\tcity\tAlpha\ten\tA\ta\t0\t1\t{}\t0.0\t0.0"
+    write_file(posts, "geoposts_1.tsv", [row.format("good day"), row.format("bad bad"), "short\tline", row.format("Café")])
+    write_file(scratch, "pos.txt", [";; positive", "", "good", "cafe"])
+    write_file(scratch, "neg.txt", [";; negative", "", "bad"])
+    out = os.path.join(scratch, "report")
+    cli.sentiment_report(spark, posts, os.path.join(scratch, "pos.txt"), os.path.join(scratch, "neg.txt"), out,
+                         os.path.join(scratch, "q"))
+    text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in sorted(os.listdir(out)) if p.startswith("part-"))
+    assert text == "Alpha\tMonday\t1\n"
+    assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
+    checkins = os.path.join(scratch, "checkins")
+    write_file(checkins, "c1.tsv", [HEADER, "1\tu1\ts1\t2014-03-01 10:00:00\t60\t1.5\t2.5", "x"])
+    r = cli.checkin_summary(spark, checkins, os.path.join(scratch, "cq")).first()
+    assert (r.n_users, r.n_checkins, r.n_sessions, r.n_rejected) == (1, 1, 1, 1)
