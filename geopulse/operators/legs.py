@@ -10,7 +10,7 @@ rows. Instead every row gets a *range bucket* of the full order key
   balanced however large a session is, and a big session simply spans
   several consecutive buckets;
 * the bucket is a pure function of the row (a binary search over the split
-  points, written as a nested ``CASE``), so recomputing any part of the plan,
+  points, held as one constant array), so recomputing any part of the plan,
   for instance after losing an executor, puts every row in the same bucket.
 
 A window over the bucket gives each row its predecessor and its position in
@@ -23,6 +23,8 @@ back; its size is the number of buckets.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from geopulse.functions.clock import wall_clock_seconds
 from geopulse.functions.geo import haversine_km
 
 ORDER_COLUMNS = ["utc_time", "checkin_id", "lat", "lon"]
-SAMPLE_PER_BUCKET = 40
+SAMPLE_PER_BUCKET = 20
 SAMPLE_SEED = 7
 
 
@@ -74,27 +76,33 @@ def _split_points(keys: DataFrame, buckets: int) -> list:
     return points
 
 
-def _literal_key(row) -> Column:
-    return F.struct(
-        F.lit(row["s"]).cast("string").alias("s"),
-        F.lit(row["t"]).cast("long").alias("t"),
-        F.lit(row["c"]).cast("string").alias("c"),
-        F.lit(row["y"]).cast("double").alias("y"),
-        F.lit(row["x"]).cast("double").alias("x"),
-    )
+KEY_SCHEMA = "array<struct<s:string,t:bigint,c:string,y:double,x:double>>"
 
 
-def _bucket_of(key: Column, points: list) -> Column:
-    """Number of split points <= key, by binary search."""
-    lits = [_literal_key(p) for p in points]
+def _boundary_array(points: list) -> Column:
+    """The sorted boundaries as one constant array (a single literal after constant folding)."""
+    doc = json.dumps([{f: p[f] for f in ("s", "t", "c", "y", "x")} for p in points], allow_nan=True)
+    return F.from_json(F.lit(doc), KEY_SCHEMA)
 
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < lits[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    return search(0, len(lits))
+def with_bucket(df: DataFrame, key: Column, points: list, name: str = "_pid") -> DataFrame:
+    """Adds ``name`` = number of boundaries <= key, by binary search over the constant array.
+
+    Each of the log2(len(points)) steps is one small projection, so the plan
+    stays small however many buckets there are.
+    """
+    m = len(points)
+    if m == 0:
+        return df.withColumn(name, F.lit(0))
+    bounds = _boundary_array(points)
+    out = df.withColumn("_bk", key).withColumn(name, F.lit(0))
+    step = 1 << (m.bit_length() - 1)
+    while step >= 1:
+        nxt = F.col(name) + F.lit(step)
+        hit = (nxt <= F.lit(m)) & (F.get(bounds, nxt - 1) <= F.col("_bk"))
+        out = out.withColumn(name, F.when(hit, nxt).otherwise(F.col(name)))
+        step //= 2
+    return out.drop("_bk")
 
 
 def ordered_legs(
@@ -124,7 +132,7 @@ def ordered_legs(
 
     source = sample_from if sample_from is not None else rows
     points = _split_points(source.select(_bucket_key(session_col).alias("k")), n)
-    bucketed = rows.withColumn("_pid", _bucket_of(_bucket_key(session_col), points))
+    bucketed = with_bucket(rows, _bucket_key(session_col), points)
 
     # One row per (bucket, session), then one row per bucket.
     per_session = bucketed.groupBy("_pid", session_col).agg(

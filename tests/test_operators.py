@@ -167,3 +167,18 @@ def test_conflicting_ids(spark):
     df = spark.createDataFrame(rows, CHECKIN_SCHEMA)
     got = [(r.checkin_id, r.n_versions, r.n_rows) for r in ck.conflicting_checkin_ids(df).collect()]
     assert got == [("a", 2, 3)]
+
+
+def test_bucket_search_matches_linear_count(spark):
+    from geopulse.operators.legs import with_bucket
+
+    rnd = random.Random(9)
+    keys = sorted({(f"s{rnd.randint(0, 30):02d}", rnd.randint(0, 50), f"c{rnd.randint(0, 9)}", rnd.random(), rnd.random()) for _ in range(300)})
+    points = [dict(zip("stcyx", k)) for k in keys[::7]]
+    rows = [(f"s{rnd.randint(0, 31):02d}", rnd.randint(-1, 51), f"c{rnd.randint(0, 9)}", rnd.random(), rnd.random()) for _ in range(500)]
+    df = spark.createDataFrame(rows, "s string, t long, c string, y double, x double")
+    key = F.struct(*[F.col(c) for c in "stcyx"])
+    got = {tuple(r[:5]): r["_pid"] for r in with_bucket(df, key, points).collect()}
+    for r in rows:
+        want = sum(1 for p in points if tuple(p[f] for f in "stcyx") <= r)
+        assert got[r] == want
