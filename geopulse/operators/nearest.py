@@ -229,7 +229,7 @@ def nearest_city(
 
 
 def nearest_city_brute_force(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Reference assignment by evaluating every city for every distinct point.
+    """Brute-force assignment: every city evaluated for every distinct point.
 
     Kept for tests and for cross-checking the index on new gazetteers; its
     cost is points x cities.

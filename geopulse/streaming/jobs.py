@@ -193,10 +193,14 @@ def run_hourly_checkins(
     return _finish([update_to_log(hourly, log, ck, available_now)], available_now)
 
 
-def read_hourly_checkins(spark: SparkSession, target: str) -> DataFrame:
+def read_hourly_checkins(spark: SparkSession, target: str, lateness_s: int = 7200) -> DataFrame:
+    """Counts per UTC hour; ``final`` marks hours that end at least ``lateness_s`` seconds
+    before the newest hour seen, i.e. behind the watermark, so no row can change them."""
     log = read_update_log(spark, os.path.join(target, "hourly"), ["hour_epoch_s"], ["n_checkins"])
+    newest = log.agg(F.max("hour_epoch_s").alias("_newest"))
     hour = F.timestamp_add("SECOND", F.col("hour_epoch_s"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return log.select(hour.alias("hour_utc"), "n_checkins")
+    final = F.col("hour_epoch_s") + F.lit(3600 + lateness_s) <= F.col("_newest") + F.lit(3600)
+    return log.crossJoin(F.broadcast(newest)).select(hour.alias("hour_utc"), "n_checkins", final.alias("final"))
 
 
 # --- delivered lines -------------------------------------------------------------
