@@ -39,8 +39,9 @@ from geopulse.functions.geo import KM_PER_DEGREE, haversine_km
 DEFAULT_CELL_DEG = 1.0
 # Cell id of points outside the grid (out-of-range or NaN coordinates).
 OUTSIDE_CELL = -1
-# Gazetteers above this many rows are refused by the grid index.
-MAX_CITIES = 200_000
+# Gazetteers above this many rows are refused by the grid index: building it
+# evaluates every (cell, city) pair once, 64,800 cells x cities at 1 degree.
+MAX_CITIES = 20_000
 # Candidate entries (cells x kept cities) above which the index is not broadcast.
 MAX_BROADCAST_ENTRIES = 2_000_000
 
