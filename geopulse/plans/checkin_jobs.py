@@ -14,6 +14,7 @@ from geopulse.functions.geo import haversine_km
 from geopulse.operators import checkins as ck
 from geopulse.operators import sessions as ss
 from geopulse.operators.legs import ordered_legs
+from geopulse.operators.skew import salted_join
 from geopulse.plans.context import checkins_with_city, city_index, fresh_dir
 from geopulse.sinks.versioned import VersionedTable
 from geopulse.sources import tables
@@ -229,20 +230,29 @@ def user_home_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_mobility_radius(spark: SparkSession, folder: str) -> DataFrame:
-    """Radius of gyration around the home city centre, and the farthest distance."""
+    """Radius of gyration around the home city centre, and the farthest distance.
+
+    Rows meet their user's home city through a salted join, so a user holding
+    a large share of the rows is spread over several tasks.
+    """
     rows = _home_rows(spark, folder)
-    home = _home_of(rows).select("user_id", F.col("city_ord").alias("home_city_ord"))
+    home = _home_of(rows)
     centres = F.broadcast(
         city_index(spark, folder).cities.select(
             F.col("city_ord").alias("home_city_ord"), F.col("city_lat").alias("h_lat"), F.col("city_lon").alias("h_lon")
         )
     )
+    per_user = home.select("user_id", F.col("city_ord").alias("home_city_ord")).join(centres, "home_city_ord")
+    pairs = salted_join(
+        rows.select("user_id", "checkin_id", "lat", "lon", "utc_time", "session_id"),
+        per_user,
+        "user_id",
+        counts=home.select("user_id", "n_total"),
+        count_col="n_total",
+    )
     d = haversine_km("lat", "lon", "h_lat", "h_lon")
     return (
-        rows.select("user_id", "lat", "lon")
-        .join(home, "user_id")
-        .join(centres, "home_city_ord")
-        .withColumn("_d", d)
+        pairs.withColumn("_d", d)
         .groupBy("user_id", "home_city_ord")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

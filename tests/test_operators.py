@@ -182,3 +182,21 @@ def test_bucket_search_matches_linear_count(spark):
     for r in rows:
         want = sum(1 for p in points if tuple(p[f] for f in "stcyx") <= r)
         assert got[r] == want
+
+
+def test_salted_join_keeps_rows_and_spreads_hot_key(spark):
+    from geopulse.operators.skew import hot_key_salts, salted_join
+
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(3000)] + [(f"k{i}", i) for i in range(300)] + [("lonely", 1)],
+        "k string, v long",
+    )
+    per_key = spark.createDataFrame([("hot", 10)] + [(f"k{i}", i) for i in range(300)], "k string, w long")
+    counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    salts = {r.k: r._salts for r in hot_key_salts(counts, "k", "n", 8).collect()}
+    assert set(salts) == {"hot"} and salts["hot"] >= 7
+    got = salted_join(big, per_key, "k", counts, "n", tasks=8)
+    want = big.join(per_key, "k")
+    assert sorted(got.select("k", "v", "w").collect()) == sorted(want.select("k", "v", "w").collect())
+    left = salted_join(big, per_key, "k", counts, "n", tasks=8, how="left")
+    assert left.count() == big.count()
