@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geopulse.functions.clock import wall_clock_seconds
 from geopulse.operators import sentiment as st
 from geopulse.operators.nearest import CityIndex
+from geopulse.sinks.versioned import VersionedTable
 from geopulse.sources.checkin_lines import classify_checkin_lines, with_local_date
 from geopulse.sources.ingest_columns import INGEST_COLUMNS
 from geopulse.sources.tweet_lines import RECORD_COLUMNS as POST_RECORD_COLUMNS
@@ -81,25 +82,62 @@ def append_to_parquet(
     return _start(writer, checkpoint, available_now)
 
 
-def update_log_writer(path: str):
-    """foreachBatch function writing each batch's changed rows to ``path/batch=<id>`` (replay-safe)."""
+COMPACT_EVERY = 50
+
+
+def _snapshots(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path.rstrip("/") + "_snapshots")
+
+
+def update_log_writer(path: str, keys: list[str] | None = None, values: list[str] | None = None, compact_every: int = COMPACT_EVERY):
+    """foreachBatch function writing each batch's changed rows to ``path/batch=<id>`` (replay-safe).
+
+    With ``keys`` and ``values``, every ``compact_every`` batches the
+    maintained table is also written as a snapshot, so readers need only the
+    snapshot and the batches after it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_update_log(batch.sparkSession, path, keys, values)
 
     return write
 
 
-def update_to_log(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").foreachBatch(update_log_writer(path))
+def update_to_log(
+    df: DataFrame, path: str, checkpoint: str, available_now: bool, keys: list[str] | None = None, values: list[str] | None = None
+) -> StreamingQuery:
+    writer = df.writeStream.outputMode("update").foreachBatch(update_log_writer(path, keys, values))
     return _start(writer, checkpoint, available_now)
 
 
+def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    latest = F.max_by(F.struct(*values), F.col("batch"))
+    return log.groupBy(*keys).agg(latest.alias("_v"), F.max("batch").alias("batch")).select(
+        *keys, *[F.col(f"_v.{v}").alias(v) for v in values], "batch"
+    )
+
+
+def _maintained(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    log = spark.read.parquet(path).select(*keys, *values, "batch")
+    snaps = _snapshots(spark, path)
+    if snaps.current_version() is not None:
+        snap = snaps.read()
+        upto = snap.agg(F.max("batch")).first()[0]
+        if upto is not None:
+            log = log.where(F.col("batch") > upto).unionByName(snap.select(*keys, *values, "batch"))
+    return _latest(log, keys, values)
+
+
+def compact_update_log(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> None:
+    """Writes the maintained table as the next snapshot; older batches stay but are no longer read."""
+    _snapshots(spark, path).commit(_maintained(spark, path, keys, values))
+
+
 def read_update_log(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
     """The maintained table: for each key, the values written by the latest batch."""
-    log = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), F.col("batch"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _maintained(spark, path, keys, values).drop("batch")
 
 
 def _dirs(target: str, *names: str) -> list[str]:
@@ -148,7 +186,7 @@ def run_session_lengths(spark: SparkSession, source: StreamSource, target: str,
     rows = source.read(spark).where(F.col("session_id").isNotNull())
     counts = rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("session_length"))
     log, ck = _dirs(target, "lengths", "_checkpoints")
-    return _finish([update_to_log(counts, log, ck, available_now)], available_now)
+    return _finish([update_to_log(counts, log, ck, available_now, ["session_id"], ["session_length"])], available_now)
 
 
 def read_session_lengths(spark: SparkSession, target: str) -> DataFrame:
@@ -190,7 +228,7 @@ def run_hourly_checkins(
         .select(F.unix_seconds(F.col("w.start")).alias("hour_epoch_s"), "n_checkins")
     )
     log, ck = _dirs(target, "hourly", "_checkpoints")
-    return _finish([update_to_log(hourly, log, ck, available_now)], available_now)
+    return _finish([update_to_log(hourly, log, ck, available_now, ["hour_epoch_s"], ["n_checkins"])], available_now)
 
 
 def read_hourly_checkins(spark: SparkSession, target: str, lateness_s: int = 7200) -> DataFrame:
@@ -249,7 +287,9 @@ def run_sentiment(
     polarity = st.post_polarity(source.read(spark), lexicon)
     sums = polarity.groupBy("place_name", "weekday").agg(F.sum("polarity").cast("long").alias("polarity_sum"))
     log, ck = _dirs(target, "sums", "_checkpoints")
-    return _finish([update_to_log(sums, log, ck, available_now)], available_now)
+    return _finish(
+        [update_to_log(sums, log, ck, available_now, ["place_name", "weekday"], ["polarity_sum"])], available_now
+    )
 
 
 def read_sentiment(spark: SparkSession, target: str) -> DataFrame:

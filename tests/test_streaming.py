@@ -117,3 +117,19 @@ def test_hourly_counts_cover_all_rows_in_one_delivery(spark, scratch, folder):
     total = spark.read.parquet(os.path.join(folder, "checkins.parquet")).where(F.col("utc_time").isNotNull()).count()
     assert got.agg(F.sum("n_checkins")).first()[0] == total
     assert got.where(F.minute("hour_utc") != 0).count() == 0
+
+
+def test_update_log_snapshot(spark, scratch):
+    path = os.path.join(scratch, "log")
+    write = sj.update_log_writer(path, ["k"], ["v"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, v long"), i)
+    # batch 2 wrote a snapshot; batch 3 came after it
+    assert sj._snapshots(spark, path).current_version() == 0
+    got = sorted(tuple(r) for r in sj.read_update_log(spark, path, ["k"], ["v"]).collect())
+    assert got == [("a", 2), ("b", 7), ("c", 5)]
+    write(spark.createDataFrame([("c", 5)], "k string, v long"), 2)  # a batch replayed after a restart
+    write(spark.createDataFrame([("a", 9)], "k string, v long"), 4)
+    got = sorted(tuple(r) for r in sj.read_update_log(spark, path, ["k"], ["v"]).collect())
+    assert got == [("a", 9), ("b", 7), ("c", 5)]
