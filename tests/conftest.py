@@ -23,6 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         # A zone with daylight saving, so any zone dependence shows up.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", work)
