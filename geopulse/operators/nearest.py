@@ -37,11 +37,13 @@ from pyspark.sql import functions as F
 from geopulse.functions.geo import KM_PER_DEGREE, haversine_km
 
 DEFAULT_CELL_DEG = 1.0
+# Cells of the first, coarse pass of the index build.
+COARSE_CELL_DEG = 10.0
 # Cell id of points outside the grid (out-of-range or NaN coordinates).
 OUTSIDE_CELL = -1
-# Gazetteers above this many rows are refused by the grid index: building it
-# evaluates every (cell, city) pair once, 64,800 cells x cities at 1 degree.
-MAX_CITIES = 20_000
+# Gazetteers above this many rows are refused by the grid index; its coarse
+# pass evaluates 648 coarse cells x cities.
+MAX_CITIES = 200_000
 # Candidate entries (cells x kept cities) above which the index is not broadcast.
 MAX_BROADCAST_ENTRIES = 2_000_000
 
@@ -90,30 +92,55 @@ class CityIndex:
         self._candidates: DataFrame | None = None
         self._broadcastable: bool | None = None
 
+    def _cells(self, cell_deg: float) -> DataFrame:
+        """Every grid cell of ``cell_deg`` degrees: cell id and centre."""
+        spark = self.cities.sparkSession
+        n_lat, n_lon = _grid_shape(cell_deg)
+        return spark.range(n_lat * n_lon).select(
+            F.col("id").alias("cell"),
+            F.least(F.lit(-90.0) + (F.floor(F.col("id") / n_lon) + 0.5) * cell_deg, F.lit(90.0)).alias("c_lat"),
+            F.least(F.lit(-180.0) + (F.col("id") % n_lon + 0.5) * cell_deg, F.lit(180.0)).alias("c_lon"),
+        )
+
+    @staticmethod
+    def _prune(pairs: DataFrame, keep_within: float) -> DataFrame:
+        """Pairs (cell, city, d) whose d is within ``keep_within`` km of the cell's smallest d.
+
+        The per-cell minima have one row per grid cell, so they are broadcast.
+        """
+        nearest = pairs.groupBy("cell").agg(F.min("d").alias("min_d"))
+        return pairs.join(F.broadcast(nearest), "cell").where(F.col("d") <= F.col("min_d") + F.lit(keep_within))
+
     def candidates(self) -> DataFrame:
-        """One row per cell: ``cell`` and ``cands`` (array of city structs, nearest-centre first)."""
+        """One row per cell: ``cell`` and ``cands`` (array of city structs, nearest-centre first).
+
+        Built coarse to fine: first the candidates of 10-degree cells from all
+        cities, then each fine cell's candidates from its coarse cell's only.
+        A fine cell lies inside its coarse cell, so every city that can be
+        nearest to one of its points is a coarse candidate: the result equals
+        the single-level index, while large gazetteers cost coarse cells x
+        cities plus fine cells x coarse candidates instead of fine cells x cities.
+        """
         if self._candidates is not None:
             return self._candidates
-        spark = self.cities.sparkSession
-        n_lat, n_lon = _grid_shape(self.cell_deg)
         h = self.cell_deg
-        radius_km = h * KM_PER_DEGREE
         # Keep a city when d(centre, c) <= min_d + 2r - slack (never below min_d itself).
-        keep_within = max(0.0, 2 * radius_km - self.slack_km) + 1e-6
-        cells = spark.range(n_lat * n_lon).select(
-            F.col("id").alias("cell"),
-            F.least(F.lit(-90.0) + (F.floor(F.col("id") / n_lon) + 0.5) * h, F.lit(90.0)).alias("c_lat"),
-            F.least(F.lit(-180.0) + (F.col("id") % n_lon + 0.5) * h, F.lit(180.0)).alias("c_lon"),
-        )
-        pairs = cells.crossJoin(F.broadcast(self.cities)).withColumn(
-            "d", haversine_km("c_lat", "c_lon", "city_lat", "city_lon")
-        )
-        # Two numeric passes: the nearest-centre distance per cell (one row per
-        # grid cell, so broadcast), then the surviving cities of each cell.
-        nearest = pairs.groupBy("cell").agg(F.min("d").alias("min_d"))
-        kept = pairs.join(F.broadcast(nearest), "cell").where(
-            F.col("d") <= F.col("min_d") + F.lit(keep_within)
-        )
+        keep_within = max(0.0, 2 * h * KM_PER_DEGREE - self.slack_km) + 1e-6
+        coarse_deg = COARSE_CELL_DEG
+        two_level = coarse_deg > h and abs(coarse_deg / h - round(coarse_deg / h)) < 1e-9
+        if two_level:
+            coarse_pairs = self._cells(coarse_deg).crossJoin(F.broadcast(self.cities)).withColumn(
+                "d", haversine_km("c_lat", "c_lon", "city_lat", "city_lon")
+            )
+            coarse = self._prune(coarse_pairs, 2 * coarse_deg * KM_PER_DEGREE + 1e-6).select(
+                F.col("cell").alias("coarse"), "city_ord", "city_lat", "city_lon", "city", "country"
+            )
+            fine = self._cells(h).withColumn("coarse", cell_of("c_lat", "c_lon", coarse_deg))
+            pairs = fine.join(coarse, "coarse")
+        else:
+            pairs = self._cells(h).crossJoin(F.broadcast(self.cities))
+        pairs = pairs.withColumn("d", haversine_km("c_lat", "c_lon", "city_lat", "city_lon"))
+        kept = self._prune(pairs, keep_within)
         city_struct = F.struct("city_ord", "city_lat", "city_lon", "city", "country")
         grid = kept.groupBy("cell").agg(
             F.array_sort(F.collect_list(F.struct("d", "city_ord", city_struct.alias("c")))).alias("all")
