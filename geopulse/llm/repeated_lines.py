@@ -72,7 +72,7 @@ def line_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def judge_documents(docs: DataFrame, max_documents: int = 100, max_removed: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, max_documents: int = 100, max_removed: float = 0.7) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_words, kept).
 
     A line in more than `max_documents` different texts of one host is removed; copies of a text count
