@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.words import hash_words, map_texts, text_bytes
+from geopulse.llm.words import hash_words, map_texts, pieces, text_bytes
 
 #: Lines of a chain in training; longer documents are cut into several chains there.
 CHAIN = 64
@@ -105,12 +105,20 @@ class LineModel(NamedTuple):
         return np.clip(np.add.reduceat(good * sizes, lines.bounds[:-1]) / np.add.reduceat(sizes, lines.bounds[:-1]), 0, 1)
 
 
+def read_in_pieces(texts: pa.Array) -> Lines:
+    """The lines of many texts, with the memory that reading a few of them takes."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    parts = [read_lines(piece.column(0)) for piece in pieces(batch, "text")] or [read_lines(texts)]
+    counts = np.concatenate([np.diff(part.bounds) for part in parts])
+    return Lines(np.concatenate([part.features for part in parts]), np.concatenate([part.sizes for part in parts]), np.r_[0, np.cumsum(counts)])
+
+
 def fit(texts: pa.Array, good: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-3) -> LineModel:
     """Raise the likelihood of the lines' labels, which are their document's, by gradient steps.
 
     Without texts the model gives 0.5 to everything.
     """
-    lines = read_lines(texts)
+    lines = read_in_pieces(texts)
     counts = np.diff(lines.bounds)
     bounds = np.unique(np.r_[lines.bounds, *[np.arange(a, a + n, CHAIN) for a, n in zip(lines.bounds, counts, strict=False) if n > CHAIN]])
     labels = np.repeat(good.astype(np.float64), counts)
