@@ -19,9 +19,11 @@ smallest ``city_ord``.
 The index has at most ``cells x cities`` entries whatever the number of
 check-ins, and it is built from the gazetteer alone. It is joined to the
 points by cell id: broadcast when its measured size is below a limit,
-otherwise a shuffle join (where adaptive execution splits hot cells). Points
-outside the degree ranges (or NaN) fall in a catch-all cell that lists every
-city, so out-of-range coordinates are still assigned by the same formula.
+otherwise a shuffle join (where adaptive execution splits hot cells). The
+haversine formula holds for any angles: a latitude past a pole is a place on
+the other side of it. So a point outside the degree ranges is looked up in the
+cell of the place it stands for, and still measured from its own coordinates.
+Points that are no numbers are equally far from all cities and get the first.
 
 Every input row yields exactly one output row; rows with a NULL coordinate get
 NULL city columns.
@@ -39,12 +41,9 @@ from geopulse.functions.geo import KM_PER_DEGREE, haversine_km
 DEFAULT_CELL_DEG = 1.0
 # Cells of the first, coarse pass of the index build.
 COARSE_CELL_DEG = 10.0
-# Cell id of points outside the grid (out-of-range or NaN coordinates).
+# Cell id of points whose coordinates are NaN or infinite.
 OUTSIDE_CELL = -1
-# Gazetteers above this many rows are refused by the grid index; its coarse
-# pass evaluates 648 coarse cells x cities.
-MAX_CITIES = 200_000
-# Candidate entries (cells x kept cities) above which the index is not broadcast.
+# Candidate entries (cells x kept cities) or cities above which they are not broadcast.
 MAX_BROADCAST_ENTRIES = 2_000_000
 
 
@@ -55,14 +54,18 @@ def _grid_shape(cell_deg: float) -> tuple[int, int]:
 
 
 def cell_of(lat, lon, cell_deg: float = DEFAULT_CELL_DEG) -> Column:
-    """Grid cell id of a point; ``OUTSIDE_CELL`` for out-of-range or NaN coordinates."""
+    """Grid cell id of the place a point stands for; ``OUTSIDE_CELL`` if it is no place."""
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
     n_lat, n_lon = _grid_shape(cell_deg)
-    row = F.least(F.floor((lat + 90.0) / cell_deg), F.lit(n_lat - 1))
-    col = F.least(F.floor((lon + 180.0) / cell_deg), F.lit(n_lon - 1))
     inside = lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-    return F.when(inside, row * n_lon + col).otherwise(F.lit(OUTSIDE_CELL)).cast("long")
+    turned = lon + F.when(F.cos(F.radians(lat)) < 0, 180.0).otherwise(0.0)
+    lat = F.when(inside, lat).otherwise(F.degrees(F.asin(F.sin(F.radians(lat)))))
+    lon = F.when(inside, lon).otherwise(turned - 360.0 * F.floor((turned + 180.0) / 360.0))
+    row = F.least(F.floor((lat + 90.0) / cell_deg), F.lit(n_lat - 1))
+    col = F.greatest(F.least(F.floor((lon + 180.0) / cell_deg), F.lit(n_lon - 1)), F.lit(0))
+    is_place = lat.between(-90.0, 90.0) & lon.between(-181.0, 181.0)
+    return F.when(is_place, row * n_lon + col).otherwise(F.lit(OUTSIDE_CELL)).cast("long")
 
 
 class CityIndex:
@@ -83,12 +86,6 @@ class CityIndex:
             F.col("city_lon").cast("double").alias("city_lon"),
             "country",
         )
-        n_cities = self.cities.count()
-        if n_cities > MAX_CITIES:
-            raise ValueError(
-                f"gazetteer has {n_cities} rows; the grid index supports at most {MAX_CITIES}"
-            )
-        self.n_cities = n_cities
         self._candidates: DataFrame | None = None
         self._broadcastable: bool | None = None
 
@@ -129,7 +126,7 @@ class CityIndex:
         coarse_deg = COARSE_CELL_DEG
         two_level = coarse_deg > h and abs(coarse_deg / h - round(coarse_deg / h)) < 1e-9
         if two_level:
-            coarse_pairs = self._cells(coarse_deg).crossJoin(F.broadcast(self.cities)).withColumn(
+            coarse_pairs = self.cities.crossJoin(F.broadcast(self._cells(coarse_deg))).withColumn(
                 "d", haversine_km("c_lat", "c_lon", "city_lat", "city_lon")
             )
             coarse = self._prune(coarse_pairs, 2 * coarse_deg * KM_PER_DEGREE + 1e-6).select(
@@ -138,15 +135,15 @@ class CityIndex:
             fine = self._cells(h).withColumn("coarse", cell_of("c_lat", "c_lon", coarse_deg))
             pairs = fine.join(coarse, "coarse")
         else:
-            pairs = self._cells(h).crossJoin(F.broadcast(self.cities))
+            pairs = self.cities.crossJoin(F.broadcast(self._cells(h)))
         pairs = pairs.withColumn("d", haversine_km("c_lat", "c_lon", "city_lat", "city_lon"))
         kept = self._prune(pairs, keep_within)
         city_struct = F.struct("city_ord", "city_lat", "city_lon", "city", "country")
         grid = kept.groupBy("cell").agg(
             F.array_sort(F.collect_list(F.struct("d", "city_ord", city_struct.alias("c")))).alias("all")
         ).select("cell", F.transform("all", lambda x: x["c"]).alias("cands"))
-        outside = self.cities.agg(F.collect_list(city_struct).alias("cands")).select(
-            F.lit(OUTSIDE_CELL).cast("long").alias("cell"), "cands"
+        outside = self.cities.agg(F.min(city_struct).alias("first")).where("first is not null").select(
+            F.lit(OUTSIDE_CELL).cast("long").alias("cell"), F.array("first").alias("cands")
         )
         self._candidates = grid.unionByName(outside)
         return self._candidates
@@ -159,7 +156,7 @@ class CityIndex:
 
     def _measure(self) -> bool:
         entries = self.candidates().agg(F.sum(F.size("cands"))).first()[0] or 0
-        return entries <= MAX_BROADCAST_ENTRIES
+        return max(entries, self.cities.count()) <= MAX_BROADCAST_ENTRIES
 
     def broadcastable(self) -> bool:
         if self._broadcastable is None:
@@ -185,13 +182,13 @@ class CityIndex:
         keyed = df.withColumn("_cell", F.when(has_point, cell_of(lat_c, lon_c, self.cell_deg)))
         joined = keyed.join(cand, "_cell", "left")
         best = _with_nearest(joined, lat_c, lon_c)
-        names = F.broadcast(
-            self.cities.select(
-                F.col("city_ord").alias("_best_o"),
-                F.col("city").alias(prefix + "city"),
-                F.col("country").alias(prefix + "country"),
-            )
+        names = self.cities.select(
+            F.col("city_ord").alias("_best_o"),
+            F.col("city").alias(prefix + "city"),
+            F.col("country").alias(prefix + "country"),
         )
+        if self.broadcastable():
+            names = F.broadcast(names)
         return best.join(names, "_best_o", "left").select(
             *[c for c in df.columns],
             F.col("_best_o").alias(prefix + "city_ord"),
@@ -254,33 +251,3 @@ def nearest_city(
     """Every row of ``points`` with the exact nearest city (see module doc)."""
     index = index or CityIndex(cities, cell_deg=cell_deg)
     return index.assign(points, lat=lat, lon=lon)
-
-
-def nearest_city_brute_force(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Brute-force assignment: every city evaluated for every distinct point.
-
-    Kept for tests and for cross-checking the index on new gazetteers; its
-    cost is points x cities.
-    """
-    c = cities.select("city_ord", "city", "city_lat", "city_lon", "country")
-    pts = points.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).where(
-        F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
-    ).distinct()
-    best = (
-        pts.crossJoin(F.broadcast(c))
-        .withColumn("_d", haversine_km("_lat", "_lon", "city_lat", "city_lon"))
-        .groupBy("_lat", "_lon")
-        .agg(F.min(F.struct("_d", "city_ord", "city", "country")).alias("_b"))
-    )
-    joined = points.join(
-        best,
-        (F.col(lat).eqNullSafe(F.col("_lat"))) & (F.col(lon).eqNullSafe(F.col("_lon"))),
-        "left",
-    )
-    return joined.select(
-        *points.columns,
-        F.col("_b.city_ord").alias("city_ord"),
-        F.col("_b.city").alias("city"),
-        F.col("_b.country").alias("country"),
-        F.col("_b._d").alias("dist_km"),
-    )

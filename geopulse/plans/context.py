@@ -9,11 +9,13 @@ only a local-mode session may fall back to a scratch folder of its own.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geopulse.operators.nearest import DEFAULT_CELL_DEG, CityIndex
 from geopulse.sources import tables
@@ -32,7 +34,7 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write need a shared folder for their output"
         )
@@ -47,8 +49,9 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 
 
 def city_index(spark: SparkSession, folder: str, cell_deg: float = DEFAULT_CELL_DEG, slack_km: float = 0.0) -> CityIndex:
-    """The persisted candidate index of the gazetteer in ``folder`` (built once per session)."""
-    key = (id(spark), tables.table_path(folder, "cities"), float(cell_deg), float(slack_km))
+    """The persisted candidate index of the gazetteer in ``folder`` (built once per application and gazetteer content)."""
+    content = tables.cities(spark, folder).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    key = (spark.sparkContext.applicationId, *content, float(cell_deg), float(slack_km))
     with _INDEX_LOCK:
         idx = _INDEXES.get(key)
         if idx is None:

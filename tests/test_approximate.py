@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from geopulse.plans import checkin_jobs as cj
 from geopulse.plans import post_jobs as pj
-from geopulse.operators.nearest import nearest_city_brute_force
 from geopulse.sources import tables
 
+from .brute_force import nearest_city_brute_force
 from .conftest import data_dir
 
 

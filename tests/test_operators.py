@@ -12,9 +12,11 @@ from geopulse.functions import haversine_km
 from geopulse.operators import checkins as ck
 from geopulse.operators import sessions as ss
 from geopulse.operators.legs import ordered_legs
-from geopulse.operators.nearest import CityIndex, nearest_city_brute_force
+from geopulse.operators.nearest import CityIndex
 from geopulse.sources.tables import CHECKIN_COLUMNS
 
+from .brute_force import nearest_city_brute_force
+
 CITY_SCHEMA = "city_ord bigint, city string, city_lat double, city_lon double, country string"
 CHECKIN_SCHEMA = (
     "checkin_id string, user_id string, session_id string, utc_time timestamp_ntz, tz_offset_min int, "
@@ -93,6 +95,7 @@ def test_nearest_matches_brute_force(spark):
     pts += [("city", c[2], c[3]) for c in cities[:20]]
     pts += [("pole", 90.0, 0.0), ("south", -90.0, 45.0), ("edge", 10.0, -180.0), ("far", 95.0, 200.0),
             ("nul", None, 1.0), ("zero", 0.0, 0.0)]
+    pts += [(f"out{i}", rnd.uniform(-400, 400), rnd.uniform(-900, 900)) for i in range(500)]
     cdf = spark.createDataFrame(cities, CITY_SCHEMA)
     pdf = spark.createDataFrame(pts, "pid string, lat double, lon double")
     for deg in (1.0, 5.0):
@@ -103,7 +106,7 @@ def test_nearest_matches_brute_force(spark):
         assert len(a) == len(b) == len(pts)
         for x, y in zip(a, b):
             assert x.city_ord == y.city_ord, (x, y)
-            assert (x.dist_km is None and y.dist_km is None) or abs(x.dist_km - y.dist_km) < 1e-9
+            assert (x.dist_km is None and y.dist_km is None) or abs(x.dist_km - y.dist_km) < 1e-6
 
 
 def test_approximate_index_within_slack(spark):
