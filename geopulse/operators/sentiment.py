@@ -5,15 +5,16 @@ lower-cased), split it on single spaces, add up the polarity of every token
 that equals a lexicon entry exactly (repeats count, other tokens add 0), and
 keep the sign. Aggregates then sum the signs, so each post counts -1, 0 or +1.
 
-Scoring runs inside each task with no shuffle: the merged lexicon is small
-and fixed, so its words are compiled into two hash-set lookups applied to the
-token array. The lexicon size is checked first; above ``MAX_INLINE_WORDS``
-the tokens are exploded and joined to the lexicon instead (a broadcast or
-shuffle join chosen by Spark), then summed per post.
+There are two ways to score, with the same result, and the caller picks one.
+:func:`score_tokens` compiles the words into two hash-set lookups inside each
+task: no shuffle, also on streams, for word lists that fit into a query plan.
+:func:`score_tokens_by_join` joins tokens to the lexicon, of whatever size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,6 @@ from geopulse.functions.clock import (
 )
 from geopulse.functions.text import fold_lower_ascii, space_tokens
 
-MAX_INLINE_WORDS = 100_000
-
 # The post filter of the sentiment report: English posts tagged with a US city.
 REPORT_LANG = "en"
 REPORT_PLACE_TYPE = "city"
@@ -48,10 +47,8 @@ def folded_tokens(df: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def _lexicon_sets(lexicon: DataFrame) -> tuple[list[str], list[str]] | None:
-    rows = lexicon.select("word", "polarity").limit(MAX_INLINE_WORDS + 1).collect()
-    if len(rows) > MAX_INLINE_WORDS:
-        return None
+def _lexicon_sets(lexicon: DataFrame) -> tuple[list[str], list[str]]:
+    rows = lexicon.select("word", "polarity").collect()
     pos = sorted(r["word"] for r in rows if r["polarity"] > 0)
     neg = sorted(r["word"] for r in rows if r["polarity"] < 0)
     return pos, neg
@@ -77,27 +74,25 @@ def score_tokens(df: DataFrame, lexicon: DataFrame, tokens_col: str = "tokens")
 
     NULL token arrays score 0.
     """
-    sets = _lexicon_sets(lexicon)
-    if sets is not None:
-        pos, neg = sets
-        lookup = polarity_lookup_sql(pos, neg, "t")
-        total = F.expr(f"aggregate(`{tokens_col}`, 0, (acc, t) -> acc + {lookup})")
-        return df.withColumn("score", F.coalesce(total, F.lit(0)).cast("int"))
-    return _score_by_join(df, lexicon, tokens_col)
+    lookup = polarity_lookup_sql(*_lexicon_sets(lexicon), "t")
+    total = F.expr(f"aggregate(`{tokens_col}`, 0, (acc, t) -> acc + {lookup})")
+    return df.withColumn("score", F.coalesce(total, F.lit(0)).cast("int"))
 
 
-def _score_by_join(df: DataFrame, lexicon: DataFrame, tokens_col: str) -> DataFrame:
-    keyed = df.withColumn("_post", F.monotonically_increasing_id())
+def score_tokens_by_join(df: DataFrame, lexicon: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """As :func:`score_tokens`, by a join on the words; equal token arrays are scored once."""
     hits = (
-        keyed.select("_post", F.explode(tokens_col).alias("word"))
+        df.select(F.col(tokens_col).alias("_tokens"))
+        .distinct()
+        .select("_tokens", F.explode("_tokens").alias("word"))
         .join(lexicon.select("word", "polarity"), "word")
-        .groupBy("_post")
+        .groupBy("_tokens")
         .agg(F.sum("polarity").alias("_s"))
     )
     return (
-        keyed.join(hits, "_post", "left")
+        df.join(hits, F.col(tokens_col) == F.col("_tokens"), "left")
         .withColumn("score", F.coalesce(F.col("_s"), F.lit(0)).cast("int"))
-        .drop("_post", "_s")
+        .drop("_tokens", "_s")
     )
 
 
@@ -106,6 +101,7 @@ def post_polarity(
     lexicon: DataFrame,
     country: str | None = REPORT_COUNTRY,
     legacy_labels: bool = False,
+    score: Callable[[DataFrame, DataFrame], DataFrame] = score_tokens,
 ) -> DataFrame:
     """Kept posts with weekday, local_date, score and polarity (sign of score).
 
@@ -116,7 +112,7 @@ def post_polarity(
     kept = posts.where(report_filter(country=country) & F.col("tz_offset_min").isNotNull())
     local_day = epoch_date(local_epoch_seconds("epoch_s", "tz_offset_min"))
     day_name = following_weekday_name(local_day) if legacy_labels else weekday_name(local_day)
-    scored = score_tokens(folded_tokens(kept.withColumn("local_date", local_day)), lexicon)
+    scored = score(folded_tokens(kept.withColumn("local_date", local_day)), lexicon)
     return scored.withColumn("weekday", day_name).withColumn(
         "polarity", F.signum("score").cast("int")
     )

@@ -54,10 +54,9 @@ def test_legacy_labels(posts, lexicon):
     assert ("Alpha", "Saturday", 0) in got and ("Alpha", "Tuesday", 3) in got and ("Alpha", "Monday", -1) in got
 
 
-def test_join_scoring_matches_inline(spark, posts, lexicon, monkeypatch):
+def test_join_scoring_matches_inline(posts, lexicon):
     inline = st.post_polarity(posts, lexicon).select("epoch_s", "place_name", "text", "score").collect()
-    monkeypatch.setattr(st, "MAX_INLINE_WORDS", 1)
-    joined = st.post_polarity(posts, lexicon).select("epoch_s", "place_name", "text", "score").collect()
+    joined = st.post_polarity(posts, lexicon, score=st.score_tokens_by_join).select("epoch_s", "place_name", "text", "score").collect()
     assert sorted(inline, key=repr) == sorted(joined, key=repr)
 
 
