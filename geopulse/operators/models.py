@@ -109,21 +109,21 @@ def learned_word_polarity(association: DataFrame, min_posts: int = 5, smoothing:
     ``association`` has token, n_positive, n_neutral, n_negative (posts
     containing the token). weight = ln((n_positive + s) / (n_negative + s))
     minus the same log-odds over all posts, so a token only gets a weight away
-    from 0 when it leans more than the posts overall. Tokens seen in fewer than
-    ``min_posts`` signed posts are left out; polarity is the sign of the weight
-    where its magnitude reaches ``threshold``, else 0.
+    from 0 when it leans more than the posts overall. polarity is the sign of the
+    weight where its magnitude reaches ``threshold`` and at least ``min_posts``
+    signed posts support it, else 0; every token keeps its row and its counts.
     """
     totals = association.agg(F.sum("n_positive").alias("_tp"), F.sum("n_negative").alias("_tn"))
     s = F.lit(float(smoothing))
     base = F.log((F.col("_tp") + s) / (F.col("_tn") + s))
     weight = F.log((F.col("n_positive") + s) / (F.col("n_negative") + s)) - base
-    signed = association.where(F.col("n_positive") + F.col("n_negative") >= min_posts)
-    return signed.crossJoin(F.broadcast(totals)).select(
+    supported = F.col("n_positive") + F.col("n_negative") >= min_posts
+    return association.crossJoin(F.broadcast(totals)).select(
         "token",
         "n_positive",
         "n_negative",
         weight.alias("weight"),
-        F.when(F.abs(weight) >= threshold, F.signum(weight)).otherwise(F.lit(0.0)).cast("int").alias("polarity"),
+        F.when(supported & (F.abs(weight) >= threshold), F.signum(weight)).otherwise(F.lit(0.0)).cast("int").alias("polarity"),
     )
 
 
@@ -141,7 +141,7 @@ def train_post_classifier(scored_posts: DataFrame, seed: int = 1) -> PipelineMod
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURE_DIM),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
