@@ -16,8 +16,8 @@ from geopulse.streaming import jobs as sj
 
 
 def table_stream(folder: str, name: str) -> sj.StreamSource:
-    """The files of table ``name`` in ``folder`` (``name.parquet`` or ``name-*.parquet``) as a stream."""
-    return sj.StreamSource(folder, glob=f"{name}*.parquet")
+    """Table ``name`` of ``folder`` as a stream, whether it is one file or a folder of part files."""
+    return sj.StreamSource(f"{folder}/{name}*.parquet")
 
 
 def streaming_checkin_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

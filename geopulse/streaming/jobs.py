@@ -206,6 +206,10 @@ def read_nearest_city(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(os.path.join(target, "enriched"))
 
 
+# How far an event may lie behind the newest one and still count in its hour.
+LATENESS_S = 7200
+
+
 def event_instant(utc_wall_clock) -> Column:
     """A UTC wall-clock ``timestamp_ntz`` as an instant, as event time for watermarks."""
     return F.timestamp_seconds(wall_clock_seconds(utc_wall_clock))
@@ -215,14 +219,14 @@ def run_hourly_checkins(
     spark: SparkSession,
     source: StreamSource,
     target: str,
-    lateness: str = "2 hours",
+    lateness_s: int = LATENESS_S,
     available_now: bool = True,
 ):
-    """Check-ins per UTC hour with a watermark: rows later than ``lateness`` behind the
+    """Check-ins per UTC hour with a watermark: rows later than ``lateness_s`` seconds behind the
     newest event time are dropped and their hour's state is released."""
     rows = source.read(spark).where(F.col("utc_time").isNotNull()).withColumn("_et", event_instant("utc_time"))
     hourly = (
-        rows.withWatermark("_et", lateness)
+        rows.withWatermark("_et", f"{lateness_s} seconds")
         .groupBy(F.window("_et", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_checkins"))
         .select(F.unix_seconds(F.col("w.start")).alias("hour_epoch_s"), "n_checkins")
@@ -231,13 +235,16 @@ def run_hourly_checkins(
     return _finish([update_to_log(hourly, log, ck, available_now, ["hour_epoch_s"], ["n_checkins"])], available_now)
 
 
-def read_hourly_checkins(spark: SparkSession, target: str, lateness_s: int = 7200) -> DataFrame:
-    """Counts per UTC hour; ``final`` marks hours that end at least ``lateness_s`` seconds
-    before the newest hour seen, i.e. behind the watermark, so no row can change them."""
+def read_hourly_checkins(spark: SparkSession, target: str, lateness_s: int = LATENESS_S) -> DataFrame:
+    """Counts per UTC hour; ``final`` marks hours that no row can change any more.
+
+    They ended at least ``lateness_s`` seconds before the newest hour seen began, so they are
+    behind the watermark, wherever in that hour its newest row lies.
+    """
     log = read_update_log(spark, os.path.join(target, "hourly"), ["hour_epoch_s"], ["n_checkins"])
     newest = log.agg(F.max("hour_epoch_s").alias("_newest"))
     hour = F.timestamp_add("SECOND", F.col("hour_epoch_s"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    final = F.col("hour_epoch_s") + F.lit(3600 + lateness_s) <= F.col("_newest") + F.lit(3600)
+    final = F.col("hour_epoch_s") + F.lit(3600 + lateness_s) <= F.col("_newest")
     return log.crossJoin(F.broadcast(newest)).select(hour.alias("hour_utc"), "n_checkins", final.alias("final"))
 
 

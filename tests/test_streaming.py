@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from geopulse.plans import checkin_jobs, line_jobs, post_jobs
+from geopulse.plans import checkin_jobs, line_jobs, post_jobs, stream_jobs
 from geopulse.plans.context import city_index
 from geopulse.streaming import jobs as sj
 
@@ -119,6 +119,26 @@ def test_hourly_counts_cover_all_rows_in_one_delivery(spark, scratch, folder):
     assert got.where(F.minute("hour_utc") != 0).count() == 0
 
 
+def test_a_final_hour_stays_as_it_is(spark, scratch):
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "hourly")
+    seen = {}
+    for times in (["08:10", "10:05"], ["08:30", "11:59"], ["08:40", "12:30"], ["08:50", "13:00"]):
+        rows = spark.createDataFrame([(f"2015-01-01 {t}:00",) for t in times], "t string")
+        rows.select(F.col("t").cast("timestamp_ntz").alias("utc_time")).coalesce(1).write.mode("append").parquet(source)
+        sj.run_hourly_checkins(spark, sj.StreamSource(source), target)
+        now = {str(r.hour_utc)[11:13]: (r.n_checkins, r.final) for r in sj.read_hourly_checkins(spark, target).collect()}
+        assert all(now[hour] == found for hour, found in seen.items() if found[1])
+        seen = now
+    # 08:40 and 08:50 came when 08 was behind the watermark, so they were dropped.
+    assert seen["08"] == (2, True) and not seen["13"][1]
+
+
+def test_streams_read_tables_of_several_part_files(spark, scratch, folder):
+    rows = spark.read.parquet(os.path.join(folder, "checkins.parquet"))
+    rows.repartition(3).write.parquet(os.path.join(scratch, "checkins.parquet"))
+    assert same(stream_jobs.streaming_session_lengths(spark, scratch), checkin_jobs.session_lengths(spark, folder))
+
+
 def test_update_log_snapshot(spark, scratch):
     path = os.path.join(scratch, "log")
     write = sj.update_log_writer(path, ["k"], ["v"], compact_every=2)
