@@ -1,11 +1,12 @@
 """Command-line jobs over delivered files.
 
-    spark-submit -m geopulse.cli sentiment-report --posts DIR --positive FILE --negative FILE --out DIR
-    spark-submit -m geopulse.cli checkin-summary --checkins DIR --quarantine DIR
-    spark-submit -m geopulse.cli nearest-city --checkins DIR --cities DIR --out DIR
+    python -m geopulse.cli sentiment-report --posts DIR --positive FILE --negative FILE --out DIR
+    python -m geopulse.cli checkin-summary --checkins DIR --quarantine DIR
+    python -m geopulse.cli nearest-city --checkins DIR --cities DIR --out DIR
 
 Delivered files are read as lines with file name and line number; the
-session (master, memory, ``spark.checkpoint.dir``) comes from spark-submit.
+session's settings (master, memory, ``spark.checkpoint.dir``) come from Spark's
+configuration folder or from PYSPARK_SUBMIT_ARGS.
 """
 
 from __future__ import annotations

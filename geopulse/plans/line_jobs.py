@@ -31,9 +31,11 @@ from geopulse.sources.tweet_lines import (
 )
 
 
-def parse_checkin_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed check-in records of every valid non-header line, with file and line."""
-    return valid_checkin_records(tables.checkin_lines(spark, folder))
+def parse_checkin_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed check-in records of every valid non-header line; the other lines go to ``quarantine`` with a reason."""
+    lines = tables.checkin_lines(spark, folder)
+    rejected_checkin_lines(lines).write.parquet(quarantine or fresh_dir(spark, "checkin_quarantine"))
+    return valid_checkin_records(lines)
 
 
 def checkin_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +43,11 @@ def checkin_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_checkin_lines(tables.checkin_lines(spark, folder))
 
 
-def parse_tweet_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_tweet_records(tables.tweet_lines(spark, folder))
+def parse_tweet_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed posts of every valid line; the other lines go to ``quarantine`` with file, line and reason."""
+    lines = tables.tweet_lines(spark, folder)
+    rejected_tweet_lines(lines).write.parquet(quarantine or fresh_dir(spark, "post_quarantine"))
+    return valid_tweet_records(lines)
 
 
 def tweet_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,11 +155,17 @@ def score_post_records(records: DataFrame, words: DataFrame) -> DataFrame:
     return st.sentiment_by_place_weekday(st.post_polarity(records, words))
 
 
-def tweet_sentiment_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Parses delivered post lines, scores them, writes the sorted TSV report, returns its rows."""
+def tweet_sentiment_report(
+    spark: SparkSession, folder: str, out: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Parses delivered post lines, scores them, writes the sorted TSV report, returns its rows.
+
+    Malformed lines go to ``quarantine``. The report, one row per place and weekday, is kept, so
+    that returning its rows doesn't score the posts again.
+    """
     out = out or fresh_dir(spark, "sentiment_report")
-    records = valid_tweet_records(tables.tweet_lines(spark, folder))
-    report = score_post_records(records, lexicon(spark, folder))
+    records = parse_tweet_lines(spark, folder, quarantine)
+    report = score_post_records(records, lexicon(spark, folder)).persist()
     write_sorted_report(report, out)
     return report
 

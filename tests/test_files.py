@@ -150,3 +150,17 @@ def test_cli_reports_from_files(spark, scratch):
     write_file(checkins, "c1.tsv", [HEADER, "1\tu1\ts1\t2014-03-01 10:00:00\t60\t1.5\t2.5", "x"])
     r = cli.checkin_summary(spark, checkins, os.path.join(scratch, "cq")).first()
     assert (r.n_users, r.n_checkins, r.n_sessions, r.n_rejected) == (1, 1, 1, 1)
+
+
+def test_parsing_sets_rejected_lines_aside(spark, scratch):
+    folder = data_dir("sf0.001")
+    for parse, rejects in (
+        (line_jobs.parse_checkin_lines, line_jobs.checkin_line_rejects),
+        (line_jobs.parse_tweet_lines, line_jobs.tweet_line_rejects),
+        (line_jobs.tweet_sentiment_report, line_jobs.tweet_line_rejects),
+    ):
+        out = os.path.join(scratch, parse.__name__)
+        parse(spark, folder, quarantine=out)
+        aside, expected = spark.read.parquet(out), rejects(spark, folder)
+        assert {"source_file", "line_no", "reason"} <= set(aside.columns)
+        assert sorted(aside.collect()) == sorted(expected.collect())
