@@ -145,20 +145,19 @@ def ordered_legs(
     )
     # Rows of a bucket's first session held by earlier buckets: that session
     # is the last one of each earlier bucket it spans.
-    heads = summary.select(
-        "_pid", "_first_s", F.lag(F.col("_tail.p")).over(Window.orderBy("_pid")).alias("_prev_last")
-    )
-    tails = summary.select(
-        F.col("_pid").alias("_tpid"), F.col("_tail.p.s").alias("_ts"), F.col("_tail.n").alias("_tn")
-    )
-    offsets = (
-        heads.join(tails, (F.col("_ts") == F.col("_first_s")) & (F.col("_tpid") < F.col("_pid")), "left")
-        .groupBy("_pid", "_first_s", "_prev_last")
-        .agg(F.coalesce(F.sum("_tn"), F.lit(0)).alias("_carry"))
+    so_far = F.sum("_tail.n").over(Window.partitionBy("_tail.p.s").orderBy("_pid"))
+    before = Window.orderBy("_pid")
+    offsets = summary.withColumn("_so_far", so_far).select(
+        "_pid",
+        "_first_s",
+        F.lag("_tail.p").over(before).alias("_prev_last"),
+        F.when(F.lag("_tail.p.s").over(before) == F.col("_first_s"), F.lag("_so_far").over(before))
+        .otherwise(F.lit(0))
+        .alias("_carry"),
     )
 
-    # Range-partition on the bucket id so each bucket is one window partition.
-    ranged = bucketed.repartitionByRange(n, "_pid")
+    # Each bucket goes straight to the partition of its number and is one window partition.
+    ranged = bucketed.repartitionById(len(points) + 1, F.col("_pid").cast("int"))
     w = Window.partitionBy("_pid").orderBy(*key)
     w_session = Window.partitionBy("_pid", session_col).orderBy(*key)
     local = ranged.withColumn("_prev", F.lag(_point(s, carry)).over(w)).withColumn(
