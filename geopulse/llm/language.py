@@ -26,11 +26,15 @@ def grams(word: str, length: int) -> list[str]:
 
 
 def sample_by_language(docs: DataFrame, per_language: int, seed: int = 1) -> DataFrame:
-    """About `per_language` documents of each language, picked by a hash of doc_id; all where there are fewer."""
+    """About `per_language` documents of each language, picked by a hash of doc_id; all where there are fewer.
+
+    The counts, one row for each language, go to every worker, as the model with its column for each
+    language does; a join by language would send all texts of one to one task.
+    """
     labelled = docs.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     uniform = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)
-    return labelled.join(sizes, "lang").where(uniform * F.col("n") < per_language).select("lang", "text")
+    return labelled.join(F.broadcast(sizes), "lang").where(uniform * F.col("n") < per_language).select("lang", "text")
 
 
 def piece_counts(sample: DataFrame) -> DataFrame:
