@@ -99,6 +99,10 @@ class CityIndex:
             F.least(F.lit(-180.0) + (F.col("id") % n_lon + 0.5) * cell_deg, F.lit(180.0)).alias("c_lon"),
         )
 
+    def _tasks(self) -> int:
+        """Tasks that share the cities; a gazetteer is often one small file and would be one task."""
+        return int(self.cities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     @staticmethod
     def _prune(pairs: DataFrame, keep_within: float) -> DataFrame:
         """Pairs (cell, city, d) whose d is within ``keep_within`` km of the cell's smallest d.
@@ -126,7 +130,7 @@ class CityIndex:
         coarse_deg = COARSE_CELL_DEG
         two_level = coarse_deg > h and abs(coarse_deg / h - round(coarse_deg / h)) < 1e-9
         if two_level:
-            coarse_pairs = self.cities.crossJoin(F.broadcast(self._cells(coarse_deg))).withColumn(
+            coarse_pairs = self.cities.repartition(self._tasks()).crossJoin(F.broadcast(self._cells(coarse_deg))).withColumn(
                 "d", haversine_km("c_lat", "c_lon", "city_lat", "city_lon")
             )
             coarse = self._prune(coarse_pairs, 2 * coarse_deg * KM_PER_DEGREE + 1e-6).select(
@@ -135,7 +139,7 @@ class CityIndex:
             fine = self._cells(h).withColumn("coarse", cell_of("c_lat", "c_lon", coarse_deg))
             pairs = fine.join(coarse, "coarse")
         else:
-            pairs = self.cities.crossJoin(F.broadcast(self._cells(h)))
+            pairs = self.cities.repartition(self._tasks()).crossJoin(F.broadcast(self._cells(h)))
         pairs = pairs.withColumn("d", haversine_km("c_lat", "c_lon", "city_lat", "city_lon"))
         kept = self._prune(pairs, keep_within)
         city_struct = F.struct("city_ord", "city_lat", "city_lon", "city", "country")
