@@ -36,7 +36,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.functions.geo import KM_PER_DEGREE, haversine_km
+from geopulse.functions.geo import KM_PER_DEGREE, arc_km, half_chord_squared, haversine_km
 
 DEFAULT_CELL_DEG = 1.0
 # Cells of the first, coarse pass of the index build.
@@ -202,46 +202,23 @@ class CityIndex:
         )
 
 
-# Candidates evaluated with plain, code-generated expressions; longer lists,
-# which only occur in sparse cells and the catch-all cell, use a lambda.
-UNROLLED_CANDIDATES = 12
-
-
 def _with_nearest(joined: DataFrame, lat: Column, lon: Column) -> DataFrame:
     """Adds ``_best_d`` (smallest distance) and ``_best_o`` (smallest city_ord at it).
 
-    For short candidate lists the distances are separate double columns,
-    reduced with ``least``; comparing doubles and longs is far cheaper than
-    comparing (distance, city_ord) structs. The tie rule is the same either
-    way: the smallest distance, then the smallest city_ord.
+    The best candidate is one expression that holds the distance once. A later
+    filter on the city is pushed below this step as a copy of that expression,
+    which therefore has to stay small.
     """
-    cands = F.col("cands")
-    short = F.size(cands) <= UNROLLED_CANDIDATES
-    dists = []
-    for i in range(UNROLLED_CANDIDATES):
-        c = F.get(cands, i)
-        dists.append(haversine_km(lat, lon, c["city_lat"], c["city_lon"]).alias(f"_d{i}"))
-    long_best = F.array_min(
-        F.transform(
-            cands,
-            lambda c: F.struct(
-                haversine_km(lat, lon, c["city_lat"], c["city_lon"]).alias("d"), c["city_ord"].alias("o")
-            ),
-        )
-    )
-    step = joined.select("*", *dists, F.when(~short, long_best).alias("_long"))
-    d_cols = [F.col(f"_d{i}") for i in range(UNROLLED_CANDIDATES)]
-    step = step.withColumn("_min", F.least(*d_cols))
-    ord_short = F.least(
-        *[F.when(d_cols[i] == F.col("_min"), F.get(cands, i)["city_ord"]) for i in range(UNROLLED_CANDIDATES)]
+    chords = F.transform(
+        "cands",
+        lambda c: F.struct(half_chord_squared(lat, lon, c["city_lat"], c["city_lon"]).alias("a"), c["city_ord"].alias("o")),
     )
-    lat_ok = lat.isNotNull() & lon.isNotNull()
-    out = step.select(
-        *joined.columns,
-        F.when(lat_ok, F.when(short, F.col("_min")).otherwise(F.col("_long.d"))).alias("_best_d"),
-        F.when(lat_ok, F.when(short, ord_short).otherwise(F.col("_long.o"))).alias("_best_o"),
+    best = F.array_min(F.transform(chords, lambda c: F.struct(arc_km(c["a"]).alias("d"), c["o"].alias("o"))))
+    return joined.withColumn("_best", F.when(lat.isNotNull() & lon.isNotNull(), best)).select(
+        *[c for c in joined.columns if c not in ("cands", "_cell")],
+        F.col("_best.d").alias("_best_d"),
+        F.col("_best.o").alias("_best_o"),
     )
-    return out.drop("cands", "_cell")
 
 
 def nearest_city(
