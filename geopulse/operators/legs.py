@@ -34,6 +34,8 @@ from geopulse.functions.geo import haversine_km
 ORDER_COLUMNS = ["utc_time", "checkin_id", "lat", "lon"]
 SAMPLE_PER_BUCKET = 20
 SAMPLE_SEED = 7
+# About 1 GB of check-ins, which a task sorts with little spilling.
+ROWS_PER_BUCKET = 10_000_000
 
 
 def _point(s: Column, carry: tuple[str, ...] = ()) -> Column:
@@ -57,11 +59,18 @@ def _bucket_key(session_col: str) -> Column:
     )
 
 
-def _split_points(keys: DataFrame, buckets: int) -> list:
-    """Sorted, distinct bucket boundaries from a bounded sample of ``keys`` (column ``k``)."""
+def _split_points(keys: DataFrame, buckets: int | None) -> list:
+    """Sorted, distinct bucket boundaries from a sample of ``keys`` (column ``k``).
+
+    Without ``buckets`` there is one for each shuffle partition, and more where
+    those would hold over ``ROWS_PER_BUCKET`` rows.
+    """
+    total = keys.count()
+    if buckets is None:
+        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(partitions, total // ROWS_PER_BUCKET)
     if buckets <= 1:
         return []
-    total = keys.count()
     if total == 0:
         return []
     fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / total)
@@ -111,6 +120,8 @@ def ordered_legs(
     buckets: int | None = None,
     sample_from: DataFrame | None = None,
     carry: tuple[str, ...] | list[str] = (),
+    then_by: tuple[str, ...] = (),
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Rows of ``rows`` plus ``seq``, ``prev_utc``, ``prev_lat``, ``prev_lon`` and ``leg_km``.
 
@@ -121,17 +132,18 @@ def ordered_legs(
     ``sample_from`` (default ``rows``) supplies the keys sampled for the
     bucket boundaries; a cheaper superset such as the rows before
     de-duplication works as well. Each column named in ``carry`` also gets a
-    ``prev_<name>`` column with the previous row's value.
+    ``prev_<name>`` column with the previous row's value. ``then_by`` names
+    columns that order rows equal in all four ordering columns. ``keep_bucket``
+    leaves the row's range bucket in ``_pid``, for :func:`running_totals`.
     """
     carry = tuple(carry)
-    spark = rows.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     s = F.col(session_col)
-    key = [s] + [F.col(c) for c in ORDER_COLUMNS]
+    order = [F.col(c) for c in (*ORDER_COLUMNS, *then_by)]
+    key = [s, *order]
     key_struct = F.struct(*key)
 
     source = sample_from if sample_from is not None else rows
-    points = _split_points(source.select(_bucket_key(session_col).alias("k")), n)
+    points = _split_points(source.select(_bucket_key(session_col).alias("k")), buckets)
     bucketed = with_bucket(rows, _bucket_key(session_col), points)
 
     # One row per (bucket, session), then one row per bucket.
@@ -159,7 +171,7 @@ def ordered_legs(
     # Each bucket goes straight to the partition of its number and is one window partition.
     ranged = bucketed.repartitionById(len(points) + 1, F.col("_pid").cast("int"))
     w = Window.partitionBy("_pid").orderBy(*key)
-    w_session = Window.partitionBy("_pid", session_col).orderBy(*key)
+    w_session = Window.partitionBy("_pid", session_col).orderBy(*order)  # the same sort as w
     local = ranged.withColumn("_prev", F.lag(_point(s, carry)).over(w)).withColumn(
         "_seq", F.row_number().over(w_session)
     )
@@ -170,6 +182,7 @@ def ordered_legs(
     seq = F.col("_seq") + F.when(s == F.col("_first_s"), F.col("_carry")).otherwise(F.lit(0))
     out = stitched.select(
         *rows.columns,
+        *(["_pid"] if keep_bucket else []),
         seq.cast("long").alias("seq"),
         F.when(same, prev_any["t"]).alias("prev_utc"),
         F.when(same, prev_any["lat"]).alias("prev_lat"),
@@ -177,3 +190,37 @@ def ordered_legs(
         *[F.when(same, prev_any[f"x_{c}"]).alias(f"prev_{c}") for c in carry],
     )
     return out.withColumn("leg_km", haversine_km("prev_lat", "prev_lon", "lat", "lon"))
+
+
+def running_totals(legs: DataFrame, values: dict[str, Column], session_col: str = "session_id") -> DataFrame:
+    """``legs`` plus ``<name>_so_far`` and ``<name>_total`` of each non-negative value, per session.
+
+    ``legs`` comes from :func:`ordered_legs` with ``keep_bucket``. Totals are
+    summed inside each bucket; only a bucket's first and last session can go on
+    in another one, so what other buckets add has at most two rows per bucket.
+    """
+    part = Window.partitionBy("_pid", session_col).orderBy("seq")
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = legs
+    for name, value in values.items():
+        so_far = F.sum(value).over(part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        local = local.withColumn(f"{name}_so_far", so_far).withColumn(f"{name}_total", F.sum(value).over(whole))
+
+    sums = F.struct(F.col(session_col).alias("s"), *[F.col(f"{name}_total").alias(name) for name in values])
+    edges = local.groupBy("_pid").agg(F.min_by(sums, session_col).alias("first"), F.max_by(sums, session_col).alias("last"))
+    edges = edges.select("_pid", F.explode(F.array_distinct(F.array("first", "last"))).alias("e"))
+    across = Window.partitionBy("e.s").orderBy("_pid")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    others = edges.select(
+        "_pid",
+        F.col("e.s").alias(session_col),
+        *[F.sum(f"e.{name}").over(before).alias(f"_{name}_before") for name in values],
+        *[F.sum(f"e.{name}").over(everywhere).alias(f"_{name}_all") for name in values],
+    )
+    joined = local.join(F.broadcast(others), ["_pid", session_col], "left")
+    for name in values:
+        joined = joined.withColumn(
+            f"{name}_so_far", F.coalesce(F.col(f"_{name}_before") + F.col(f"{name}_so_far"), F.col(f"{name}_so_far"))
+        ).withColumn(f"{name}_total", F.coalesce(f"_{name}_all", f"{name}_total"))
+    return joined.select(*legs.columns, *[f"{name}_{end}" for name in values for end in ("so_far", "total")])

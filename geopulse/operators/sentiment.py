@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.clock import (
@@ -96,6 +96,12 @@ def score_tokens_by_join(df: DataFrame, lexicon: DataFrame, tokens_col: str = "t
     )
 
 
+def kept_posts(posts: DataFrame, country: str | None = REPORT_COUNTRY) -> DataFrame:
+    """Posts passing :func:`report_filter` with a non-NULL offset, plus their ``local_date``."""
+    kept = posts.where(report_filter(country=country) & F.col("tz_offset_min").isNotNull())
+    return kept.withColumn("local_date", epoch_date(local_epoch_seconds("epoch_s", "tz_offset_min")))
+
+
 def post_polarity(
     posts: DataFrame,
     lexicon: DataFrame,
@@ -109,10 +115,8 @@ def post_polarity(
     weekday is that of the calendar day containing ``epoch_s + 60 * offset``;
     ``legacy_labels`` names each day one day late, as old reports did.
     """
-    kept = posts.where(report_filter(country=country) & F.col("tz_offset_min").isNotNull())
-    local_day = epoch_date(local_epoch_seconds("epoch_s", "tz_offset_min"))
-    day_name = following_weekday_name(local_day) if legacy_labels else weekday_name(local_day)
-    scored = score(folded_tokens(kept.withColumn("local_date", local_day)), lexicon)
+    day_name = following_weekday_name("local_date") if legacy_labels else weekday_name("local_date")
+    scored = score(folded_tokens(kept_posts(posts, country)), lexicon)
     return scored.withColumn("weekday", day_name).withColumn(
         "polarity", F.signum("score").cast("int")
     )
@@ -181,3 +185,37 @@ def token_tone_association(polarity: DataFrame, lexicon: DataFrame) -> DataFrame
         F.count_if(p == 0).alias("n_neutral"),
         F.count_if(p == -1).alias("n_negative"),
     )
+
+
+def rising_tokens(posts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` tokens of each week (from Monday) whose posts rose most over the week before.
+
+    ``posts`` has text and local_date. The earliest week has none before it and
+    is left out. Columns: week_start, rank, token, n_posts, n_posts_before, rise.
+    """
+    weekly = posts.withColumn("week", F.to_date(F.date_trunc("week", F.col("local_date").cast("timestamp_ntz"))))
+    earliest = weekly.agg(F.min("week").alias("_earliest"))
+    counts = (
+        folded_tokens(weekly)
+        .select("week", F.explode(F.array_distinct("tokens")).alias("token"))
+        .where(F.col("token") != "")
+        .groupBy("week", "token")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # Each count is this week's and the next week's "before".
+    none = F.lit(0).cast("long")
+    both = F.array(
+        F.struct(F.col("week").alias("week_start"), F.col("n").alias("now"), none.alias("before")),
+        F.struct(F.date_add("week", 7).alias("week_start"), none.alias("now"), F.col("n").alias("before")),
+    )
+    changes = (
+        counts.select("token", F.inline(both))
+        .groupBy("week_start", "token")
+        .agg(F.sum("now").alias("n_posts"), F.sum("before").alias("n_posts_before"))
+        .withColumn("rise", F.col("n_posts") - F.col("n_posts_before"))
+        .where("rise > 0")
+        .join(F.broadcast(earliest), F.col("week_start") > F.col("_earliest"))
+    )
+    order = Window.partitionBy("week_start").orderBy(F.desc("rise"), "token")
+    ranked = changes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("week_start", "rank", "token", "n_posts", "n_posts_before", "rise")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.clock import local_time
 from geopulse.functions.geo import haversine_km
 from geopulse.operators import checkins as ck
+from geopulse.operators import journeys
 from geopulse.operators import sessions as ss
 from geopulse.operators.legs import ordered_legs
 from geopulse.operators.skew import salted_join
@@ -229,13 +230,12 @@ def user_home_city(spark: SparkSession, folder: str) -> DataFrame:
     return _home_of(_home_rows(spark, folder))
 
 
-def user_mobility_radius(spark: SparkSession, folder: str) -> DataFrame:
-    """Radius of gyration around the home city centre, and the farthest distance.
+def _with_home(spark, folder, rows: DataFrame) -> DataFrame:
+    """Rows plus their user's home city and its centre (home_city_ord, h_lat, h_lon).
 
     Rows meet their user's home city through a salted join, so a user holding
     a large share of the rows is spread over several tasks.
     """
-    rows = _home_rows(spark, folder)
     home = _home_of(rows)
     centres = F.broadcast(
         city_index(spark, folder).cities.select(
@@ -243,16 +243,18 @@ def user_mobility_radius(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     per_user = home.select("user_id", F.col("city_ord").alias("home_city_ord")).join(centres, "home_city_ord")
-    pairs = salted_join(
-        rows.select("user_id", "checkin_id", "lat", "lon", "utc_time", "session_id"),
-        per_user,
-        "user_id",
-        counts=home.select("user_id", "n_total"),
-        count_col="n_total",
+    columns = ["user_id", "checkin_id", "lat", "lon", "utc_time", "session_id", "city_ord"]
+    return salted_join(
+        rows.select(*columns), per_user, "user_id", counts=home.select("user_id", "n_total"), count_col="n_total"
     )
+
+
+def user_mobility_radius(spark: SparkSession, folder: str) -> DataFrame:
+    """Radius of gyration around the home city centre, and the farthest distance."""
     d = haversine_km("lat", "lon", "h_lat", "h_lon")
     return (
-        pairs.withColumn("_d", d)
+        _with_home(spark, folder, _home_rows(spark, folder))
+        .withColumn("_d", d)
         .groupBy("user_id", "home_city_ord")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -262,6 +264,54 @@ def user_mobility_radius(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def user_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's trips away from their home city: time, check-ins, cities, farthest point."""
+    rows = _with_home(spark, folder, _home_rows(spark, folder))
+    return journeys.trips(rows.where(F.col("utc_time").isNotNull()), sample_from=_checkins(spark, folder))
+
+
+def checkin_activity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins, users and sessions by country, category and local month, with all subtotals.
+
+    Rows are counted per user and session first, so that only those counts
+    are repeated for the eight combinations of dimensions.
+    """
+    rows = checkins_with_city(spark, folder).select(
+        "country",
+        F.trim("category").alias("category"),
+        F.trunc(F.to_date(local_time("utc_time", "tz_offset_min")), "month").alias("local_month"),
+        "user_id",
+        "session_id",
+    )
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.cube("country", "category", "local_month").agg(
+        (F.grouping("country") == 0).alias("by_country"),
+        (F.grouping("category") == 0).alias("by_category"),
+        (F.grouping("local_month") == 0).alias("by_month"),
+        F.sum("_n").alias("n_checkins"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("session_id").alias("n_sessions"),
+    ).select(
+        "by_country", "by_category", "by_month", "country", "category", "local_month", "n_checkins", "n_users", "n_sessions"
+    )
+
+
+def approx_nearest_city_error(spark: SparkSession, folder: str, slack_km: float = 1.0) -> DataFrame:
+    """How much farther the city found with ``slack_km`` is than the nearest one, per check-in."""
+    exact = checkins_with_city(spark, folder, _checkins(spark, folder).select("checkin_id", "lat", "lon"))
+    both = city_index(spark, folder, slack_km=slack_km).assign(exact, prefix="approx_")
+    return both.select(
+        "checkin_id",
+        "lat",
+        "lon",
+        F.col("city_ord").alias("exact_city_ord"),
+        F.col("dist_km").alias("exact_km"),
+        "approx_city_ord",
+        F.col("approx_dist_km").alias("approx_km"),
+        (F.col("approx_dist_km") - F.col("dist_km")).alias("excess_km"),
+    )
+
+
 # --- sessions ----------------------------------------------------------------
 
 
@@ -310,6 +360,17 @@ def session_paths(spark: SparkSession, folder: str) -> DataFrame:
     return ss.session_paths(_checkins(spark, folder))
 
 
+def session_path_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every qualifying session's ordered points with the distance so far and in total."""
+    return journeys.path_points(_checkins(spark, folder))
+
+
+def session_city_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each session stays in each nearest city before it moves on."""
+    checkins = _checkins(spark, folder)
+    return journeys.city_stays(checkins_with_city(spark, folder, ss.located_distinct_rows(checkins)), sample_from=checkins)
+
+
 def longest_sessions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return ss.longest_sessions(ss.session_distance(_checkins(spark, folder)), k)
 

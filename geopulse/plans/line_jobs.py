@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.clock import format_wall_clock, local_time
 from geopulse.operators import sentiment as st
+from geopulse.operators import sessions as ss
 from geopulse.operators import tokens as tk
 from geopulse.plans.context import fresh_dir
 from geopulse.plans.post_jobs import lexicon
@@ -83,6 +84,62 @@ def post_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DELIVERED_NAME = r"^checkins_([0-9]{8})_(.+)_[0-9]{3}\.tsv$"
+
+
+def late_checkin_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, its check-ins that were due in an earlier file of the same feed.
+
+    A file is named after the day that follows its newest check-in. So a
+    check-in is due in the feed's first file dated two days or more after it.
+    """
+    day = F.to_date(F.try_to_timestamp(F.regexp_extract("source_file", DELIVERED_NAME, 1), F.lit("yyyyMMdd")))
+    lines = classify_checkin_lines(tables.checkin_lines(spark, folder), include_header=True)
+    valid = ~F.col("is_header") & F.col("reason").isNull()
+    per_day = (
+        lines.groupBy("source_file", F.when(valid, F.to_date("utc_time")).alias("utc_date"))
+        .agg(F.count_if(valid).alias("n"))
+        .withColumn("file_date", day)
+        .withColumn("feed", F.when(day.isNotNull(), F.regexp_extract("source_file", DELIVERED_NAME, 2)))
+    )
+    dates = per_day.where("feed is not null").groupBy("feed").agg(F.collect_set("file_date").alias("feed_dates"))
+    due = F.array_min(F.filter("feed_dates", lambda d: d >= F.date_add("utc_date", 2)))
+    late_by = F.greatest(F.date_diff("file_date", due), F.lit(0))
+    return (
+        per_day.join(dates, "feed", "left")
+        .withColumn("late_by", F.coalesce(late_by, F.lit(0)))
+        .groupBy("source_file", "feed", "file_date")
+        .agg(
+            F.sum("n").alias("n_checkins"),
+            F.sum(F.when(F.col("late_by") > 0, F.col("n")).otherwise(0)).alias("n_late"),
+            F.max("late_by").alias("max_days_late"),
+        )
+    )
+
+
+def report_sessions(lines: DataFrame, out: str) -> DataFrame:
+    """Length and distance of every session in delivered check-in lines.
+
+    Writes, replacing earlier output: ``out/sessions`` (the rows returned),
+    ``out/length_histogram``, ``out/local_times`` (text) and ``out/rejected``.
+    """
+    rejected_checkin_lines(lines).write.mode("overwrite").parquet(f"{out}/rejected")
+    write_lines(local_time_lines(lines).select(F.col("line").alias("value")), f"{out}/local_times")
+    records = valid_checkin_records(lines).drop("source_file", "line_no")
+    lengths = ss.session_distinct_rows(records).select("session_id", F.col("n_rows").alias("session_length"), "n_distinct")
+    distances = ss.session_distance(records).select("session_id", "distance_km")
+    lengths.join(distances, "session_id", "left").write.mode("overwrite").parquet(f"{out}/sessions")
+    sessions = lines.sparkSession.read.parquet(f"{out}/sessions")
+    histogram = sessions.groupBy("session_length").agg(F.count(F.lit(1)).alias("n_sessions"))
+    histogram.orderBy("session_length").write.mode("overwrite").parquet(f"{out}/length_histogram")
+    return sessions
+
+
+def delivered_session_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Session lengths and distances from delivered lines; see :func:`report_sessions` for what it writes."""
+    return report_sessions(tables.checkin_lines(spark, folder), out or fresh_dir(spark, "session_report"))
+
+
 def summarize_checkin_lines(lines: DataFrame) -> DataFrame:
     """Distinct users, valid records, distinct sessions and rejects, in one pass."""
     c = classify_checkin_lines(lines)
@@ -128,9 +185,9 @@ def line_field_counts(spark: SparkSession, folder: str, out: str | None = None)
     )
 
 
-def local_time_report_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Valid check-ins as tab-separated text with local time beside UTC time; written as text parts."""
-    c = classify_checkin_lines(tables.checkin_lines(spark, folder)).where(F.col("reason").isNull())
+def local_time_lines(lines: DataFrame) -> DataFrame:
+    """Valid check-ins as tab-separated text with local time beside UTC time."""
+    c = classify_checkin_lines(lines).where(F.col("reason").isNull())
     f = F.col("fields")
     lt = local_time("utc_time", "tz_offset_min")
     text = F.concat_ws(
@@ -144,7 +201,12 @@ def local_time_report_lines(spark: SparkSession, folder: str, out: str | None =
         F.get(f, 5),
         F.get(f, 6),
     )
-    report = c.select("source_file", "line_no", text.alias("line"))
+    return c.select("source_file", "line_no", text.alias("line"))
+
+
+def local_time_report_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """:func:`local_time_lines` of the delivered lines, written as text parts."""
+    report = local_time_lines(tables.checkin_lines(spark, folder))
     out = out or fresh_dir(spark, "local_time_report")
     write_lines(report.select(F.col("line").alias("value")), out)
     return report

@@ -79,6 +79,11 @@ def post_token_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return token_frequency(st.folded_tokens(posts.select("text")))
 
 
+def trending_tokens(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Per local week, the ``k`` tokens that gained most posts over the week before."""
+    return st.rising_tokens(st.kept_posts(tables.tweets(spark, folder)), k)
+
+
 def post_filter_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     posts = tables.tweets(spark, folder)
     return posts.groupBy("lang", "place_type", "country_code").agg(
