@@ -3,6 +3,8 @@
     python -m geopulse.cli sentiment-report --posts DIR --positive FILE --negative FILE --out DIR
     python -m geopulse.cli checkin-summary --checkins DIR --quarantine DIR
     python -m geopulse.cli nearest-city --checkins DIR --cities DIR --out DIR
+    python -m geopulse.cli session-report --checkins DIR --out DIR
+    python -m geopulse.cli city-days --checkins DIR --posts DIR --cities FILE --positive FILE --negative FILE --out DIR
 
 Delivered files are read as lines with file name and line number; the
 session's settings (master, memory, ``spark.checkpoint.dir``) come from Spark's
@@ -18,7 +20,8 @@ from pyspark.sql import SparkSession
 
 from geopulse.operators import sentiment as st
 from geopulse.operators.nearest import CityIndex
-from geopulse.plans.line_jobs import summarize_checkin_lines
+from geopulse.plans.city_days import CityDays
+from geopulse.plans.line_jobs import report_sessions, summarize_checkin_lines
 from geopulse.sinks.text import write_sorted_report
 from geopulse.sources.checkin_lines import rejected_checkin_lines, valid_checkin_records
 from geopulse.sources.lexicon import merged_lexicon
@@ -51,6 +54,13 @@ def nearest_city(spark: SparkSession, checkins: str, cities: str, out: str):
     enriched.write.mode("overwrite").partitionBy("country").parquet(out)
 
 
+def city_days(spark: SparkSession, checkins: str, posts: str, cities: str, positive: str, negative: str, out: str):
+    """Adds the files not yet counted in ``out`` to its daily activity and sentiment per city."""
+    words = merged_lexicon(read_word_list(spark, positive), read_word_list(spark, negative))
+    days = CityDays(CityIndex(read_city_file(spark, cities)).persist(), words, out)
+    days.add(read_delivered_lines(spark, checkins), read_delivered_lines(spark, posts))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="geopulse")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -67,12 +77,22 @@ def main(argv: list[str] | None = None) -> None:
     n.add_argument("--checkins", required=True)
     n.add_argument("--cities", required=True)
     n.add_argument("--out", required=True)
+    r = sub.add_parser("session-report")
+    d = sub.add_parser("city-days")
+    for option in ("--checkins", "--out"):
+        r.add_argument(option, required=True)
+    for option in ("--checkins", "--posts", "--cities", "--positive", "--negative", "--out"):
+        d.add_argument(option, required=True)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"geopulse {args.job}").getOrCreate()
     if args.job == "sentiment-report":
         sentiment_report(spark, args.posts, args.positive, args.negative, args.out, args.quarantine)
     elif args.job == "checkin-summary":
         print(json.dumps(checkin_summary(spark, args.checkins, args.quarantine).first().asDict()))
+    elif args.job == "session-report":
+        report_sessions(read_delivered_lines(spark, args.checkins), args.out)
+    elif args.job == "city-days":
+        city_days(spark, args.checkins, args.posts, args.cities, args.positive, args.negative, args.out)
     else:
         nearest_city(spark, args.checkins, args.cities, args.out)
 

@@ -413,7 +413,7 @@ def enrich_checkins(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_enriched(enriched: DataFrame, path: str) -> None:
     """Writes enriched check-ins as Parquet partitioned by country, replacing earlier output."""
-    enriched.write.mode("overwrite").partitionBy("country").parquet(path)
+    enriched.hint("rebalance", "country").write.mode("overwrite").partitionBy("country").parquet(path)
 
 
 def write_enriched_checkins(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,26 +28,51 @@ from geopulse.sources.checkin_lines import classify_checkin_lines, with_local_da
 from geopulse.sources.ingest_columns import INGEST_COLUMNS
 
 TABLE_COLUMNS = INGEST_COLUMNS
+TABLE_SCHEMA = (
+    "source_file string, line_no bigint, checkin_id string, user_id string, session_id string, "
+    "utc_time timestamp_ntz, tz_offset_min int, lat double, lon double, category string, "
+    "subcategory string, local_date date"
+)
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def valid_checkins(classified: DataFrame) -> DataFrame:
+    return with_local_date(classified.where(F.col("reason").isNull()))
 
 
 class FileIngest:
-    def __init__(self, spark: SparkSession, target: str):
+    """Loads one feed into ``target``.
+
+    ``classify`` parses lines and gives rejected ones a ``reason``; ``records``
+    turns the result into rows of ``schema``, which holds source_file and local_date.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        classify: Callable[[DataFrame], DataFrame] = classify_checkin_lines,
+        records: Callable[[DataFrame], DataFrame] = valid_checkins,
+        schema: str = TABLE_SCHEMA,
+    ):
         self.spark = spark
+        self.classify, self.records, self.schema = classify, records, schema
         self.target = target.rstrip("/")
         self.table_path = os.path.join(self.target, "table")
         self.quarantine_path = os.path.join(self.target, "quarantine")
         self.manifest_path = os.path.join(self.target, "loaded")
 
-    def _read_or_none(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception as exc:  # an empty target has no folders yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
     def manifest(self) -> DataFrame | None:
-        return self._read_or_none(self.manifest_path)
+        return read_if_there(self.spark, self.manifest_path)
 
     def pending_files(self, lines: DataFrame) -> DataFrame:
         files = lines.select("source_file").distinct()
@@ -58,13 +85,14 @@ class FileIngest:
         """Loads the lines of ``files`` under a new load_id and commits them."""
         load_id = uuid.uuid4().hex
         batch = lines.join(files, "source_file", "left_semi")
-        classified = classify_checkin_lines(batch).withColumn("load_id", F.lit(load_id))
-        valid = with_local_date(classified.where(F.col("reason").isNull()))
-        valid.select(*TABLE_COLUMNS, "load_id").write.mode("append").partitionBy("local_date").parquet(
+        classified = self.classify(batch)
+        valid = self.records(classified).select(*self._empty().columns, F.lit(load_id).alias("load_id"))
+        # A day's rows meet in files of the usual size, however many tasks parsed them.
+        valid.hint("rebalance", "local_date").write.mode("append").partitionBy("local_date").parquet(
             self.table_path
         )
         classified.where(F.col("reason").isNotNull()).select(
-            "source_file", "line_no", "line", "reason", "load_id"
+            "source_file", "line_no", "line", "reason", F.lit(load_id).alias("load_id")
         ).write.mode("append").parquet(self.quarantine_path)
         files.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(self.manifest_path)
         return load_id
@@ -90,27 +118,26 @@ class FileIngest:
         return batches
 
     def _committed(self, path: str) -> DataFrame | None:
-        data = self._read_or_none(path)
+        data = read_if_there(self.spark, path)
         done = self.manifest()
         if data is None or done is None:
             return None
         return data.join(done.select("source_file", "load_id"), ["source_file", "load_id"], "left_semi")
 
-    def read_table(self) -> DataFrame:
-        """Committed records (the loaded check-in table)."""
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def read_loads(self) -> DataFrame:
+        """Committed records with their load_id."""
+        empty = self._empty().withColumn("load_id", F.lit(""))
         data = self._committed(self.table_path)
-        if data is None:
-            return self.spark.createDataFrame([], _empty_schema())
-        return data.select(*TABLE_COLUMNS)
+        return empty if data is None else data.select(*empty.columns)
+
+    def read_table(self) -> DataFrame:
+        """Committed records (the loaded table)."""
+        return self.read_loads().drop("load_id")
 
     def read_quarantine(self) -> DataFrame | None:
         q = self._committed(self.quarantine_path)
         return None if q is None else q.select("source_file", "line_no", "line", "reason")
 
-
-def _empty_schema() -> str:
-    return (
-        "source_file string, line_no bigint, checkin_id string, user_id string, session_id string, "
-        "utc_time timestamp_ntz, tz_offset_min int, lat double, lon double, category string, "
-        "subcategory string, local_date date"
-    )

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.functions.text import tab_fields
-from geopulse.functions.validate import is_integer_text, parse_long
+from geopulse.functions.text import strip_one_cr, tab_fields
+from geopulse.functions.validate import is_integer_text, parse_decimal, parse_long
 
 MIN_FIELDS = 11
 
@@ -61,6 +61,8 @@ def classify_tweet_lines(lines: DataFrame) -> DataFrame:
         F.get(f, 5).alias("lang"),
         offset.alias("tz_offset_min"),
         F.get(f, 10).alias("text"),
+        parse_decimal(strip_one_cr(F.get(f, 11))).alias("lat"),
+        parse_decimal(strip_one_cr(F.get(f, 12))).alias("lon"),
         reason.alias("reason"),
     )
 

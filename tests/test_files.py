@@ -4,13 +4,16 @@ import os
 
 from pyspark.sql import functions as F
 
-from geopulse.plans import checkin_jobs, line_jobs
+from geopulse.plans import checkin_jobs, line_jobs, post_jobs
+from geopulse.plans.city_days import CityDays
+from geopulse.plans.context import city_index
 from geopulse.sinks.ingest import FileIngest
 from geopulse.sinks.text import write_sorted_report
 from geopulse.sinks.versioned import VersionedTable
 from geopulse.sources import tables
 from geopulse.sources.checkin_lines import rejected_checkin_lines, valid_checkin_records
 from geopulse.sources.lines import read_delivered_lines, read_word_list
+from geopulse.sources.tweet_lines import rejected_tweet_lines
 
 from .conftest import data_dir
 
@@ -164,3 +167,31 @@ def test_parsing_sets_rejected_lines_aside(spark, scratch):
         aside, expected = spark.read.parquet(out), rejects(spark, folder)
         assert {"source_file", "line_no", "reason"} <= set(aside.columns)
         assert sorted(aside.collect()) == sorted(expected.collect())
+
+
+def test_city_days_count_each_file_once_in_any_order(spark, scratch):
+    folder = data_dir("odd")
+    index, words = city_index(spark, folder), post_jobs.lexicon(spark, folder)
+    checkins, posts = tables.checkin_lines(spark, folder), tables.tweet_lines(spark, folder)
+    once = CityDays(index, words, os.path.join(scratch, "once"))
+    once.add(checkins, posts)
+    later = CityDays(index, words, os.path.join(scratch, "later"))
+    last = checkins.agg(F.max("source_file")).first()[0]
+    later.add(checkins.where(F.col("source_file") == last), posts.limit(0))
+    later.checkins.run(checkins)  # a run that stops before it reports the new files
+    later.add(checkins, posts)
+    later.add(checkins, posts)
+    rows = sorted(once.read().collect())
+    assert rows and rows == sorted(later.read().collect())
+    assert sum(r.n_checkins for r in rows) == valid_checkin_records(checkins).count()
+    assert later.posts.read_quarantine().count() == rejected_tweet_lines(posts).count()
+
+
+def test_session_report_files(spark, scratch):
+    lines = tables.checkin_lines(spark, data_dir("odd"))
+    for _ in range(2):  # the second run replaces the output of the first
+        sessions = line_jobs.report_sessions(lines, scratch)
+    histogram = [tuple(r) for r in spark.read.parquet(f"{scratch}/length_histogram").collect()]
+    assert histogram == sorted(histogram) and sum(n for _, n in histogram) == sessions.count()
+    assert spark.read.text(f"{scratch}/local_times").count() == valid_checkin_records(lines).count()
+    assert spark.read.parquet(f"{scratch}/rejected").count() == rejected_checkin_lines(lines).count()
