@@ -2,13 +2,13 @@
 
 * :func:`hotspot_clusters`: k-means over check-in points as 3-D unit vectors,
   so clusters straddling the antimeridian or near a pole are not split.
-* :func:`next_city_model`: a first-order Markov model of moves between
-  nearest cities on consecutive session rows (counted with one aggregation).
+* :func:`next_city_model`: the different city a session moves to next, from its
+  last two cities, or from the last one where those two were never seen.
 * :func:`learned_word_polarity`: smoothed log-odds of tokens outside the word
   lists appearing in positive rather than negative posts.
 * :func:`train_post_classifier` / :func:`predict_post_polarity`: logistic
-  regression on hashed token counts, trained on posts the word lists score
-  and applied to posts they cannot score.
+  regression on hashed counts of tokens outside the word lists, trained on posts
+  the lists score and applied to posts without any list word.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions.geo import haversine_km
@@ -73,34 +73,54 @@ def city_moves(legs_with_cities: DataFrame) -> DataFrame:
     )
 
 
-def next_city_model(moves: DataFrame, include_stays: bool = True) -> DataFrame:
-    """Most likely next city for each city: from_city_ord, next_city_ord, probability, n_moves.
+def next_city_model(stays: DataFrame) -> DataFrame:
+    """Most likely next city after a city, and after a city reached from another one.
 
-    ``probability`` is the share of moves out of ``from_city_ord`` that went to
-    ``next_city_ord``; ties go to the smaller city_ord. Staying in the same
-    city counts as a move unless ``include_stays`` is False, which models only
-    changes of city.
+    ``stays`` holds each session's cities in order (session_id, stay_no,
+    city_ord), neighbours being different cities. Columns: previous_city_ord
+    (NULL: whatever the city before), from_city_ord, next_city_ord, probability
+    (its share of the moves) and n_moves. Ties go to the smaller city_ord.
     """
-    if not include_stays:
-        moves = moves.where(F.col("from_city_ord") != F.col("to_city_ord"))
-    pairs = moves.groupBy("from_city_ord", "to_city_ord").agg(F.count(F.lit(1)).alias("n"))
-    best = F.max(F.struct(F.col("n"), (-F.col("to_city_ord")).alias("neg"), F.col("to_city_ord")))
-    return pairs.groupBy("from_city_ord").agg(best.alias("_b"), F.sum("n").alias("n_moves")).select(
-        "from_city_ord",
-        F.col("_b.to_city_ord").alias("next_city_ord"),
-        (F.col("_b.n") / F.col("n_moves")).alias("probability"),
-        F.col("n_moves").cast("long").alias("n_moves"),
+    moves = city_changes(stays)
+    known = F.when(F.col("previous_city_ord").isNotNull(), F.array(F.lit(None).cast("long"), "previous_city_ord"))
+    contexts = moves.withColumn("previous_city_ord", F.explode(F.coalesce(known, F.array("previous_city_ord"))))
+    key = ["previous_city_ord", "from_city_ord"]
+    pairs = contexts.groupBy(*key, "next_city_ord").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max_by("next_city_ord", F.struct("n", -F.col("next_city_ord")))
+    return pairs.groupBy(*key).agg(
+        best.alias("next_city_ord"), (F.max("n") / F.sum("n")).alias("probability"), F.sum("n").alias("n_moves")
     )
 
 
-def next_city_accuracy(model: DataFrame, moves: DataFrame, include_stays: bool = True) -> float:
-    """Share of held-out moves whose next city the model predicts."""
-    test = moves if include_stays else moves.where(F.col("from_city_ord") != F.col("to_city_ord"))
-    scored = test.join(model.select("from_city_ord", "next_city_ord"), "from_city_ord", "left")
-    r = scored.agg(
-        F.count_if(F.col("next_city_ord") == F.col("to_city_ord")).alias("hit"), F.count(F.lit(1)).alias("n")
-    ).first()
-    return (r["hit"] / r["n"]) if r["n"] else float("nan")
+def city_changes(stays: DataFrame) -> DataFrame:
+    """Moves (session_id, previous_city_ord, from_city_ord, next_city_ord) of ordered stays.
+
+    Each stay tells the moves it takes part in about itself, so that no session has to fit in one task.
+    """
+
+    def part(back: int, name: str) -> Column:
+        return F.struct((F.col("stay_no") - back).alias("move"), F.lit(name).alias("part"), F.col("city_ord").alias("c"))
+
+    def city(name: str) -> Column:
+        return F.max(F.when(F.col("part") == name, F.col("c"))).alias(f"{name}_city_ord")
+
+    parts = stays.select("session_id", F.inline(F.array(part(1, "next"), part(0, "from"), part(-1, "previous"))))
+    return (
+        parts.groupBy("session_id", "move")
+        .agg(city("previous"), city("from"), city("next"))
+        .where("from_city_ord is not null and next_city_ord is not null")
+        .drop("move")
+    )
+
+
+def predict_next_city(model: DataFrame, moves: DataFrame) -> DataFrame:
+    """``moves`` plus ``predicted_city_ord``, from two cities if the model knows them, else from one."""
+    two = model.where("previous_city_ord is not null").select(
+        "previous_city_ord", "from_city_ord", F.col("next_city_ord").alias("_two")
+    )
+    one = model.where("previous_city_ord is null").select("from_city_ord", F.col("next_city_ord").alias("_one"))
+    joined = moves.join(two, ["previous_city_ord", "from_city_ord"], "left").join(one, "from_city_ord", "left")
+    return joined.select(*moves.columns, F.coalesce("_two", "_one").alias("predicted_city_ord"))
 
 
 def learned_word_polarity(association: DataFrame, min_posts: int = 5, smoothing: float = 1.0, threshold: float = 1.0) -> DataFrame:

@@ -79,6 +79,17 @@ def score_tokens(df: DataFrame, lexicon: DataFrame, tokens_col: str = "tokens")
     return df.withColumn("score", F.coalesce(total, F.lit(0)).cast("int"))
 
 
+def without_list_words(df: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``tokens`` without lexicon entries and empty tokens, and ``has_list_word``; NULL tokens become none."""
+    lookup = polarity_lookup_sql(*_lexicon_sets(lexicon), "t")
+    tokens = F.coalesce("tokens", F.array().cast("array<string>"))
+    return (
+        df.withColumn("tokens", tokens)
+        .withColumn("has_list_word", F.expr(f"exists(tokens, t -> {lookup} != 0)"))
+        .withColumn("tokens", F.expr(f"filter(tokens, t -> t != '' AND {lookup} = 0)"))
+    )
+
+
 def score_tokens_by_join(df: DataFrame, lexicon: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """As :func:`score_tokens`, by a join on the words; equal token arrays are scored once."""
     hits = (

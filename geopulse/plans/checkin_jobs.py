@@ -265,9 +265,13 @@ def user_mobility_radius(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's trips away from their home city: time, check-ins, cities, farthest point."""
-    rows = _with_home(spark, folder, _home_rows(spark, folder))
-    return journeys.trips(rows.where(F.col("utc_time").isNotNull()), sample_from=_checkins(spark, folder))
+    """Each user's trips away from their home city: time, check-ins, cities, farthest point.
+
+    Ordering reads the rows several times, so they are stored with their cities first.
+    """
+    stored = fresh_dir(spark, "user_trips")
+    _with_home(spark, folder, _home_rows(spark, folder)).where(F.col("utc_time").isNotNull()).write.parquet(stored)
+    return journeys.trips(spark.read.parquet(stored))
 
 
 def checkin_activity_cube(spark: SparkSession, folder: str) -> DataFrame:

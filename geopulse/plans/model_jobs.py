@@ -9,6 +9,7 @@ from geopulse.operators import models
 from geopulse.operators import sentiment as st
 from geopulse.operators import sessions as ss
 from geopulse.operators.legs import ordered_legs
+from geopulse.plans.checkin_jobs import session_city_dwell
 from geopulse.plans.context import checkins_with_city
 from geopulse.plans.post_jobs import lexicon
 from geopulse.sources import tables
@@ -30,8 +31,8 @@ def session_city_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_city_model(spark: SparkSession, folder: str) -> DataFrame:
-    """For each city, the most likely different city a session moves to next."""
-    return models.next_city_model(session_city_moves(spark, folder))
+    """The different city a session most likely moves to next, given its last one or two cities."""
+    return models.next_city_model(session_city_dwell(spark, folder))
 
 
 def learned_word_polarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,11 +43,15 @@ def learned_word_polarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Trains on posts the word lists score and predicts a sign for those they score 0.
+    """Predicts a sign for English posts without a list word, after training on those the lists score.
 
-    Columns: epoch_s, place_name, weekday, text, predicted_polarity, p_positive.
+    List words gave the labels, so they are left out of what the model sees.
+    Columns: epoch_s, place_name, text, predicted_polarity, p_positive.
     """
-    polarity = st.post_polarity(tables.tweets(spark, folder), lexicon(spark, folder))
-    model = models.train_post_classifier(polarity)
-    unscored = polarity.where(F.col("score") == 0).select("epoch_s", "place_name", "weekday", "text", "tokens")
+    words = lexicon(spark, folder)
+    posts = tables.tweets(spark, folder).where(F.col("lang") == st.REPORT_LANG)
+    scored = st.score_tokens(st.folded_tokens(posts), words).withColumn("polarity", F.signum("score").cast("int"))
+    scored = st.without_list_words(scored, words)
+    model = models.train_post_classifier(scored)
+    unscored = scored.where(~F.col("has_list_word")).select("epoch_s", "place_name", "text", "tokens")
     return models.predict_post_polarity(model, unscored).drop("tokens")

@@ -1,13 +1,11 @@
-"""Models on made-up data with a known answer, and held-out accuracy on the generated tables."""
+"""Models on made-up data with a known answer."""
 
 import random
 
 from pyspark.sql import functions as F
 
 from geopulse.operators import models
-from geopulse.plans import model_jobs
-
-from .conftest import data_dir
+from geopulse.operators.sentiment import without_list_words
 
 
 def test_hotspots_recover_separated_blobs(spark):
@@ -26,15 +24,24 @@ def test_hotspots_recover_separated_blobs(spark):
         assert any(abs(r.center_lat - la) < 0.5 and min(abs(r.center_lon - lo), 360 - abs(r.center_lon - lo)) < 0.5 for r in got)
 
 
-def test_next_city_model_beats_chance_on_held_out_sessions(spark):
-    moves = model_jobs.session_city_moves(spark, data_dir("sf0.01"))
-    bucket = F.abs(F.hash("session_id")) % 4
-    train, test = moves.where(bucket != 0), moves.where(bucket == 0)
-    acc = models.next_city_accuracy(models.next_city_model(train), test)
-    # baseline: always predict the most common destination of the training moves
-    top = train.groupBy("to_city_ord").count().orderBy(F.desc("count")).first()["to_city_ord"]
-    base = test.agg(F.avg((F.col("to_city_ord") == top).cast("double"))).first()[0]
-    assert acc > 0.5 and acc > base
+def test_next_city_depends_on_the_last_two_cities(spark):
+    # Made-up sessions: after city 2, those from city 1 go on to 3 and those from city 5 to 4.
+    ways = {f"a{i}": [1, 2, 3] for i in range(3)} | {f"b{i}": [5, 2, 4] for i in range(2)} | {"c": [7]}
+    rows = [(session, n + 1, city) for session, way in ways.items() for n, city in enumerate(way)]
+    stays = spark.createDataFrame(rows, "session_id string, stay_no long, city_ord long")
+    model = models.next_city_model(stays)
+    known = {(r.previous_city_ord, r.from_city_ord): (r.next_city_ord, r.probability, r.n_moves) for r in model.collect()}
+    assert known == {(None, 1): (2, 1.0, 3), (None, 5): (2, 1.0, 2), (None, 2): (3, 0.6, 5), (1, 2): (3, 1.0, 3), (5, 2): (4, 1.0, 2)}
+    asked = spark.createDataFrame([(5, 2), (9, 2), (None, 1), (1, 8)], "previous_city_ord long, from_city_ord long")
+    got = {(r.previous_city_ord, r.from_city_ord): r.predicted_city_ord for r in models.predict_next_city(model, asked).collect()}
+    assert got == {(5, 2): 4, (9, 2): 3, (None, 1): 2, (1, 8): None}
+
+
+def test_classifier_sees_no_list_words(spark):
+    posts = spark.createDataFrame([(["good", "", "sun"],), (["rain"],), (None,)], "tokens array<string>")
+    words = spark.createDataFrame([("good", 1), ("", 1), ("bad", -1)], "word string, polarity int")
+    got = [(r.tokens, r.has_list_word) for r in without_list_words(posts, words).collect()]
+    assert got == [(["sun"], True), (["rain"], False), ([], False)]
 
 
 def test_learned_polarity_signs(spark):
