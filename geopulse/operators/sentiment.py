@@ -25,6 +25,7 @@ from geopulse.functions.clock import (
     weekday_name,
 )
 from geopulse.functions.text import fold_lower_ascii, space_tokens
+from geopulse.operators.tokens import marked_tokens
 
 # The post filter of the sentiment report: English posts tagged with a US city.
 REPORT_LANG = "en"
@@ -169,26 +170,14 @@ def place_sentiment_mix(polarity: DataFrame) -> DataFrame:
 
 
 def lexicon_hit_counts(polarity: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per lexicon word matching some token: occurrences and posts with a hit.
-
-    Tokens are pre-aggregated per post before the join, so repeated tokens and
-    hot words cost one partial row per task.
-    """
-    per_post = polarity.withColumn("_post", F.monotonically_increasing_id()).select(
-        "_post", F.explode("tokens").alias("word")
-    ).groupBy("_post", "word").agg(F.count(F.lit(1)).alias("_k"))
-    return (
-        per_post.join(lexicon.select("word", "polarity"), "word")
-        .groupBy("word", "polarity")
-        .agg(F.sum("_k").cast("long").alias("n_hits"), F.count(F.lit(1)).alias("n_posts"))
-    )
+    """Per lexicon word matching some token: occurrences and posts with a hit."""
+    hits = marked_tokens(polarity).withColumnRenamed("token", "word").join(lexicon.select("word", "polarity"), "word")
+    return hits.groupBy("word", "polarity").agg(F.count("*").alias("n_hits"), F.count_if("first").alias("n_posts"))
 
 
 def token_tone_association(polarity: DataFrame, lexicon: DataFrame) -> DataFrame:
     """For non-empty tokens outside the lexicon: kept posts of each sign containing them."""
-    per_post = polarity.withColumn("_post", F.monotonically_increasing_id()).select(
-        "_post", "polarity", F.explode(F.array_distinct("tokens")).alias("token")
-    ).where(F.col("token") != "")
+    per_post = polarity.select("polarity", F.explode(F.array_distinct("tokens")).alias("token")).where(F.col("token") != "")
     outside = per_post.join(lexicon.select(F.col("word").alias("token")), "token", "left_anti")
     p = F.col("polarity")
     return outside.groupBy("token").agg(

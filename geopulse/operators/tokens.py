@@ -40,18 +40,18 @@ def char_total(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def token_frequency(posts: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """Per non-empty token: all occurrences and posts containing it.
+def marked_tokens(posts: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """One row per token: ``token``, and ``first``, true for one of the equal tokens of a post.
 
-    Tokens are counted per post first, so repeated tokens collapse map-side.
+    So one grouping by token gives both its occurrences and the posts that contain it.
     """
-    per_post = (
-        posts.withColumn("_post", F.monotonically_increasing_id())
-        .select("_post", F.explode(tokens_col).alias("token"))
-        .where(F.col("token") != "")
-        .groupBy("_post", "token")
-        .agg(F.count(F.lit(1)).alias("_k"))
-    )
-    return per_post.groupBy("token").agg(
-        F.sum("_k").cast("long").alias("n_occurrences"), F.count(F.lit(1)).alias("n_posts")
+    ordered = posts.select(F.sort_array(tokens_col).alias("_t"))
+    marked = F.transform("_t", lambda t, i: F.struct(t.alias("token"), ((i == 0) | (F.get("_t", i - 1) != t)).alias("first")))
+    return ordered.select(F.inline(marked))
+
+
+def token_frequency(posts: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """Per non-empty token: all occurrences and posts containing it."""
+    return marked_tokens(posts, tokens_col).where(F.col("token") != "").groupBy("token").agg(
+        F.count("*").alias("n_occurrences"), F.count_if("first").alias("n_posts")
     )

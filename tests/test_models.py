@@ -50,7 +50,7 @@ def test_learned_polarity_signs(spark):
         "token string, n_positive long, n_neutral long, n_negative long",
     )
     got = {r.token: r.polarity for r in models.learned_word_polarity(assoc).collect()}
-    assert got == {"sunny": 1, "rainy": -1, "plain": 0}
+    assert got == {"sunny": 1, "rainy": -1, "plain": 0, "rare": 0}
 
 
 def test_classifier_held_out_accuracy(spark):
