@@ -8,7 +8,8 @@
 
 Delivered files are read as lines with file name and line number; the
 session's settings (master, memory, ``spark.checkpoint.dir``) come from Spark's
-configuration folder or from PYSPARK_SUBMIT_ARGS.
+configuration folder or from PYSPARK_SUBMIT_ARGS. No job overwrites anything:
+output folders must be new, but for city-days, which adds to its own.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from geopulse.operators import sentiment as st
 from geopulse.operators.nearest import CityIndex
+from geopulse.plans.checkin_jobs import write_enriched
 from geopulse.plans.city_days import CityDays
 from geopulse.plans.line_jobs import report_sessions, summarize_checkin_lines
 from geopulse.sinks.text import write_sorted_report
@@ -33,7 +35,7 @@ def sentiment_report(spark: SparkSession, posts: str, positive: str, negative: s
     """Scores delivered post files and writes the sorted place/weekday report to ``out``."""
     lines = read_delivered_lines(spark, posts)
     if quarantine:
-        rejected_tweet_lines(lines).write.mode("overwrite").parquet(quarantine)
+        rejected_tweet_lines(lines).write.parquet(quarantine)
     lex = merged_lexicon(read_word_list(spark, positive), read_word_list(spark, negative))
     report = st.sentiment_by_place_weekday(st.post_polarity(valid_tweet_records(lines), lex))
     write_sorted_report(report, out)
@@ -43,7 +45,7 @@ def sentiment_report(spark: SparkSession, posts: str, positive: str, negative: s
 def checkin_summary(spark: SparkSession, checkins: str, quarantine: str):
     """Counts over delivered check-in files; rejected lines go to ``quarantine``."""
     lines = read_delivered_lines(spark, checkins)
-    rejected_checkin_lines(lines).write.mode("overwrite").parquet(quarantine)
+    rejected_checkin_lines(lines).write.parquet(quarantine)
     return summarize_checkin_lines(lines)
 
 
@@ -51,7 +53,7 @@ def nearest_city(spark: SparkSession, checkins: str, cities: str, out: str):
     """Valid delivered check-ins with their nearest city, written as Parquet partitioned by country."""
     records = valid_checkin_records(read_delivered_lines(spark, checkins))
     enriched = CityIndex(read_city_file(spark, cities)).assign(records)
-    enriched.write.mode("overwrite").partitionBy("country").parquet(out)
+    write_enriched(enriched, out)
 
 
 def city_days(spark: SparkSession, checkins: str, posts: str, cities: str, positive: str, negative: str, out: str):

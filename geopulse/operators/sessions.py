@@ -62,16 +62,11 @@ def session_duration(checkins: DataFrame, session_col: str = "session_id") -> Da
         session_col,
         "first_utc",
         "last_utc",
-        _seconds_between("first_utc", "last_utc").alias("duration_s"),
+        seconds_between("first_utc", "last_utc").alias("duration_s"),
         "n_rows",
     )
 
 
-def _seconds_between(a: str, b: str):
-    """Whole seconds from timestamp_ntz ``a`` to ``b`` (zone-free)."""
-    return seconds_between(a, b)
-
-
 def sessions_per_user(checkins: DataFrame, user_col: str = "user_id", session_col: str = "session_id") -> DataFrame:
     """Distinct non-NULL sessions and all rows per user."""
     return checkins.groupBy(user_col).agg(

@@ -17,7 +17,7 @@ from geopulse.operators import sessions as ss
 from geopulse.operators.legs import ordered_legs
 from geopulse.operators.skew import salted_join
 from geopulse.plans.context import checkins_with_city, city_index, fresh_dir
-from geopulse.sinks.versioned import VersionedTable
+from geopulse.sinks.versioned import PartitionedTable
 from geopulse.sources import tables
 from geopulse.sources.checkin_lines import valid_checkin_records
 
@@ -416,8 +416,8 @@ def enrich_checkins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_enriched(enriched: DataFrame, path: str) -> None:
-    """Writes enriched check-ins as Parquet partitioned by country, replacing earlier output."""
-    enriched.hint("rebalance", "country").write.mode("overwrite").partitionBy("country").parquet(path)
+    """Writes enriched check-ins as Parquet partitioned by country to ``path``, which must not exist yet."""
+    enriched.hint("rebalance", "country").write.partitionBy("country").parquet(path)
 
 
 def write_enriched_checkins(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -434,27 +434,49 @@ def latest_updates(records: DataFrame) -> DataFrame:
     return records.groupBy("checkin_id").agg(latest.alias("_r")).select("_r.*")
 
 
-def merge_checkins(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """Distinct base rows whose ID has no update, plus the latest update per ID."""
+def merge_checkins(base: DataFrame, latest: DataFrame) -> DataFrame:
+    """Distinct base rows whose ID has no update, plus ``latest``, which has one row per ID.
+
+    A missing ID counts as an ID here, so that merging the same rows again changes nothing.
+    """
     cols = tables.CHECKIN_COLUMNS
-    latest = latest_updates(updates)
-    kept = base.select(*cols).distinct().join(latest.select("checkin_id"), "checkin_id", "left_anti")
-    return kept.select(*cols).unionByName(latest.select(*cols))
+    kept = base.select(*cols).distinct().join(latest, base["checkin_id"].eqNullSafe(latest["checkin_id"]), "left_anti")
+    return kept.unionByName(latest.select(*cols))
+
+
+def _with_utc_day(checkins: DataFrame) -> DataFrame:
+    """Adds ``utc_day``, the day that a check-in is stored under, as text."""
+    day = F.coalesce(F.date_format("utc_time", "yyyy-MM-dd"), F.lit("unknown"))
+    return checkins.select(*tables.CHECKIN_COLUMNS, day.alias("utc_day"))
+
+
+def _days_of(*parts: DataFrame) -> list[str]:
+    """The different days in all the parts; there are no more than the calendar has."""
+    return sorted({row.utc_day for rows in parts for row in rows.select("utc_day").distinct().collect()})
 
 
 def upsert_into(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
-    """Merges ``updates`` into the versioned check-in table at ``table_path``; returns the new content."""
-    table = VersionedTable(spark, table_path)
-    merged = merge_checkins(table.read(), updates)
-    table.commit(merged)
-    return table.read()
+    """Merges ``updates`` into the check-in table at ``table_path``; returns the new content.
+
+    Only days that the updates touch are written again: those of the delivered
+    rows, and those of the rows they replace, found by their IDs alone.
+    """
+    table = PartitionedTable(spark, table_path, by="utc_day")
+    latest = latest_updates(updates).persist()
+    stored = table.read()
+    replaced = stored.join(latest, stored["checkin_id"].eqNullSafe(latest["checkin_id"]), "left_semi")
+    days = _days_of(replaced, _with_utc_day(latest))
+    table.replace(_with_utc_day(merge_checkins(table.read(days), latest)), days)
+    latest.unpersist()
+    return table.read().select(*tables.CHECKIN_COLUMNS)
 
 
 def upsert_checkins(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Seeds a check-in table from ``checkins`` and merges the delivered lines into it."""
     table_path = table_path or fresh_dir(spark, "checkin_table")
-    table = VersionedTable(spark, table_path)
+    table = PartitionedTable(spark, table_path, by="utc_day")
     if table.current_version() is None:
-        table.commit(_checkins(spark, folder).distinct())
+        base = _with_utc_day(_checkins(spark, folder).distinct())
+        table.replace(base, _days_of(base))
     updates = valid_checkin_records(tables.checkin_lines(spark, folder))
     return upsert_into(spark, table_path, updates)

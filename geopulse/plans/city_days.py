@@ -12,6 +12,7 @@ from geopulse.operators.nearest import CityIndex
 from geopulse.plans.context import city_index, fresh_dir
 from geopulse.plans.post_jobs import lexicon
 from geopulse.sinks.ingest import FileIngest, read_if_there, valid_checkins
+from geopulse.sinks.versioned import PartitionedTable
 from geopulse.sources import tables
 from geopulse.sources.tweet_lines import classify_tweet_lines
 
@@ -21,6 +22,7 @@ REPORT_SCHEMA = (
     "city_ord bigint, local_date date, city string, country string, "
     "n_checkins bigint, n_users bigint, n_posts bigint, polarity_sum bigint"
 )
+REPORT_COLUMNS = ["city_ord", "local_date", "city", "country", "n_checkins", "n_users", "n_posts", "polarity_sum"]
 
 
 class CityDays:
@@ -28,14 +30,16 @@ class CityDays:
 
     ``checkins/`` and ``posts/`` hold each file's records once, with rejected
     lines beside them; ``report/`` is partitioned by local_date. Days that new
-    files touch are counted again from their records. ``counted/`` names the
-    loads in the report: after a stopped run the next one finds those missing.
+    files touch are counted again from their records and get a new version.
+    ``counted/`` names the loads in the report: after a stopped run the next one
+    finds those missing.
     """
 
     def __init__(self, index: CityIndex, words: DataFrame, out: str):
         spark = words.sparkSession
         self.spark, self.index, self.words = spark, index, words
-        self.report_path, self.counted_path = os.path.join(out, "report"), os.path.join(out, "counted")
+        self.report = PartitionedTable(spark, os.path.join(out, "report"), by="local_date")
+        self.counted_path = os.path.join(out, "counted")
         self.checkins = FileIngest(
             spark, os.path.join(out, "checkins"), records=lambda rows: index.assign(valid_checkins(rows)), schema=CHECKIN_SCHEMA
         )
@@ -56,12 +60,13 @@ class CityDays:
         loads = checkins.select("load_id", "local_date").union(posts.select("load_id", "local_date")).distinct()
         if counted is not None:
             loads = loads.join(counted, "load_id", "left_anti")
-        new = [row.load_id for row in loads.select("load_id").distinct().collect()]
-        days = F.broadcast(loads.select("local_date").distinct())  # one row per calendar day
-        report = self._count(checkins.join(days, "local_date", "left_semi"), posts.join(days, "local_date", "left_semi"))
-        report.hint("rebalance", "local_date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("local_date").parquet(self.report_path)
+        pairs = loads.collect()  # one for each calendar day of each new load
+        new, days = {row.load_id for row in pairs}, sorted({row.local_date for row in pairs} - {None})
+        if not new:
+            return
+        touched = F.col("local_date").isin(days)
+        report = self._count(checkins.where(touched), posts.where(touched))
+        self.report.replace(report.withColumn("local_date", F.col("local_date").cast("string")), list(map(str, days)))
         self.spark.createDataFrame([(load,) for load in new], "load_id string").write.mode("append").parquet(self.counted_path)
 
     def _count(self, checkins: DataFrame, posts: DataFrame) -> DataFrame:
@@ -72,8 +77,9 @@ class CityDays:
         return both.join(self.index.cities.select("city_ord", "city", "country"), "city_ord")
 
     def read(self) -> DataFrame:
-        rows = self.spark.read.schema(REPORT_SCHEMA).parquet(self.report_path)
-        return rows.select("city_ord", "local_date", "city", "country", "n_checkins", "n_users", "n_posts", "polarity_sum")
+        if self.report.current_version() is None:
+            return self.spark.createDataFrame([], REPORT_SCHEMA)
+        return self.report.read().withColumn("local_date", F.col("local_date").cast("date")).select(*REPORT_COLUMNS)
 
 
 def city_day_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

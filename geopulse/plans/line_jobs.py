@@ -120,18 +120,18 @@ def late_checkin_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_sessions(lines: DataFrame, out: str) -> DataFrame:
     """Length and distance of every session in delivered check-in lines.
 
-    Writes, replacing earlier output: ``out/sessions`` (the rows returned),
-    ``out/length_histogram``, ``out/local_times`` (text) and ``out/rejected``.
+    Writes ``out/sessions`` (the rows returned), ``out/length_histogram``,
+    ``out/local_times`` (text) and ``out/rejected``, none of which may exist yet.
     """
-    rejected_checkin_lines(lines).write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected_checkin_lines(lines).write.parquet(f"{out}/rejected")
     write_lines(local_time_lines(lines).select(F.col("line").alias("value")), f"{out}/local_times")
     records = valid_checkin_records(lines).drop("source_file", "line_no")
     lengths = ss.session_distinct_rows(records).select("session_id", F.col("n_rows").alias("session_length"), "n_distinct")
     distances = ss.session_distance(records).select("session_id", "distance_km")
-    lengths.join(distances, "session_id", "left").write.mode("overwrite").parquet(f"{out}/sessions")
+    lengths.join(distances, "session_id", "left").write.parquet(f"{out}/sessions")
     sessions = lines.sparkSession.read.parquet(f"{out}/sessions")
     histogram = sessions.groupBy("session_length").agg(F.count(F.lit(1)).alias("n_sessions"))
-    histogram.orderBy("session_length").write.mode("overwrite").parquet(f"{out}/length_histogram")
+    histogram.orderBy("session_length").write.parquet(f"{out}/length_histogram")
     return sessions
 
 
@@ -156,7 +156,7 @@ def checkin_summary_report(spark: SparkSession, folder: str, quarantine: str | N
     """Counts over valid delivered check-ins; rejected lines are set aside in ``quarantine``."""
     lines = tables.checkin_lines(spark, folder)
     quarantine = quarantine or fresh_dir(spark, "checkin_quarantine")
-    rejected_checkin_lines(lines).write.mode("overwrite").parquet(quarantine)
+    rejected_checkin_lines(lines).write.parquet(quarantine)
     return summarize_checkin_lines(lines)
 
 

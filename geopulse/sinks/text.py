@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 
 def write_lines(df: DataFrame, out: str) -> None:
-    """Writes the single string column ``value`` as a folder of text parts, replacing ``out``."""
-    df.select("value").write.mode("overwrite").option("lineSep", "\n").text(out)
+    """Writes the single string column ``value`` as text parts to the folder ``out``, which must not exist yet."""
+    df.select("value").write.option("lineSep", "\n").text(out)
 
 
 def report_lines(report: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -25,17 +25,9 @@ def write_sorted_report(
     out: str,
     keys: tuple[str, ...] = ("place_name", "weekday"),
     value: str = "polarity_sum",
-    single_file: bool = True,
 ) -> None:
     """Writes ``key<TAB>...<TAB>value`` lines sorted by the keys as text, no header.
 
-    A report has one row per (place, weekday), so by default it is written as
-    one ordered file; ``single_file=False`` writes range-sorted parts whose
-    file order is the report order.
+    Parts are sorted and so are their names: one after the other, they are the report.
     """
-    lines = report_lines(report, list(keys), value)
-    if single_file:
-        ordered = lines.repartition(1).sortWithinPartitions(*keys)
-    else:
-        ordered = lines.orderBy(*keys)
-    write_lines(ordered, out)
+    write_lines(report_lines(report, list(keys), value).orderBy(*keys), out)

@@ -11,6 +11,9 @@ by file and line. They are rebuilt without funnelling a file through one task:
   its first id and the number of lines in earlier splits of the same file;
 * line_no = lines in earlier splits + position within the split + 1.
 
+The lines themselves stay where they were read: the per-split table goes to
+every task, unless there are so many splits that it would weigh on them.
+
 Only ``\\n`` ends a line, so a carriage return before it stays in the line,
 exactly as the files were delivered.
 """
@@ -24,6 +27,10 @@ from geopulse.functions.text import strip_one_cr, tab_fields
 from geopulse.functions.validate import parse_decimal
 
 
+#: Splits whose table is sent to every task: some 20 MB of file names and numbers.
+BROADCAST_SPLITS = 100_000
+
+
 def read_delivered_lines(
     spark: SparkSession, path: str, path_glob: str | None = None
 ) -> DataFrame:
@@ -43,7 +50,9 @@ def read_delivered_lines(
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).persist()
+    if blocks.count() <= BROADCAST_SPLITS:
+        blocks = F.broadcast(blocks)
     return raw.join(blocks, ["_file", "_block"]).select(
         F.element_at(F.split("_file", "/"), -1).alias("source_file"),
         (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("long").alias("line_no"),
@@ -51,11 +60,6 @@ def read_delivered_lines(
     )
 
 
-def drop_file_headers(lines: DataFrame, line_no_col: str = "line_no") -> DataFrame:
-    """Every line except line 1 of each file, whatever line 1 holds."""
-    return lines.where(F.col(line_no_col) != 1)
-
-
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """A word-list file: every line is one entry, unmodified (column ``word``)."""
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("word"))

@@ -9,9 +9,9 @@ sinks that make a restarted query neither lose nor repeat rows:
   makes each micro-batch land exactly once;
 * results that change over time (counts per session, sums per place and
   weekday) come from stateful aggregations in update mode. Each micro-batch's
-  changed rows are written to ``<sink>/batch=<id>``, replacing that folder if
-  the batch is replayed after a restart, and the maintained table is the
-  latest value per key (:func:`read_update_log`).
+  changed rows are written to ``<sink>/batch=<id>``, and the maintained table
+  is the latest value per key (:func:`read_update_log`). A batch replayed after
+  a restart has the same input and state, so it only repeats rows there.
 
 ``run(..., available_now=True)`` processes everything available and stops,
 which is how a scheduled job or a test drives these queries; with
@@ -98,7 +98,7 @@ def update_log_writer(path: str, keys: list[str] | None = None, values: list[str
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(path, f"batch={batch_id}"))
         if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_update_log(batch.sparkSession, path, keys, values)
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from geopulse.plans import checkin_jobs, line_jobs, post_jobs
@@ -9,7 +11,7 @@ from geopulse.plans.city_days import CityDays
 from geopulse.plans.context import city_index
 from geopulse.sinks.ingest import FileIngest
 from geopulse.sinks.text import write_sorted_report
-from geopulse.sinks.versioned import VersionedTable
+from geopulse.sinks.versioned import PartitionedTable, VersionedTable
 from geopulse.sources import tables
 from geopulse.sources.checkin_lines import rejected_checkin_lines, valid_checkin_records
 from geopulse.sources.lines import read_delivered_lines, read_word_list
@@ -26,6 +28,11 @@ def write_file(folder, name, lines, newline="\n"):
         fh.write(newline.join(lines) + newline)
 
 
+def read_parts(folder):
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    return "".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in parts)
+
+
 def test_read_delivered_lines_numbers_and_headers(spark, scratch):
     # Made-up check-in rows for the test; the second file uses CRLF endings.
     a = [HEADER, "1\tu1\ts1\t2014-03-01 10:00:00\t60\t1.5\t2.5\tFood\tCafe", "", "2\tu1\ts1\t2014-02-30 10:00:00\t60\t1\t2"]
@@ -69,21 +76,17 @@ def test_sorted_report_file(spark, scratch):
     )
     out = os.path.join(scratch, "report")
     write_sorted_report(report, out)
-    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
-    text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in parts)
-    assert text == "a\tFriday\t0\na\tMonday\t-2\na \tSunday\t3\nb\tMonday\t1\n"
+    assert read_parts(out) == "a\tFriday\t0\na\tMonday\t-2\na \tSunday\t3\nb\tMonday\t1\n"
 
 
-def test_tweet_sentiment_report_reruns_replace_output(spark, scratch):
+def test_tweet_sentiment_report_is_sorted_and_never_overwrites(spark, scratch):
     folder = data_dir("sf0.001")
     out = os.path.join(scratch, "rep")
     first = line_jobs.tweet_sentiment_report(spark, folder, out).collect()
-    line_jobs.tweet_sentiment_report(spark, folder, out)
-    back = spark.read.text(out).collect()
-    assert len(back) == len(first)
-    lines = [r.value for r in back]
-    keys = [tuple(x.split("\t")[:2]) for x in lines]
-    assert keys == sorted(keys)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        line_jobs.tweet_sentiment_report(spark, folder, out)
+    keys = [tuple(line.split("\t")[:2]) for line in read_parts(out).splitlines()]
+    assert len(keys) == len(first) and keys == sorted(keys)
 
 
 def test_ingest_exactly_once_and_resume(spark, scratch):
@@ -119,6 +122,22 @@ def test_upsert_idempotent(spark, scratch):
     assert sorted(twice.collect(), key=repr) == a
 
 
+def test_only_replaced_partitions_change(spark, scratch):
+    table = PartitionedTable(spark, os.path.join(scratch, "table"), by="day")
+    rows = lambda *values: spark.createDataFrame(list(values), "day string, n int")
+    content = lambda *days: sorted((r.day, r.n) for r in table.read(*days).collect())
+    table.replace(rows(), [])
+    assert content() == []
+    table.replace(rows(("2024-01-01", 1), ("2024-01-02", 2), ("unknown", 3)), ["2024-01-01", "2024-01-02", "unknown"])
+    # The second day loses its only row; the others are not written again.
+    table.replace(rows(("2024-01-03", 2)), ["2024-01-02", "2024-01-03"])
+    assert content() == [("2024-01-01", 1), ("2024-01-03", 2), ("unknown", 3)]
+    assert content(["2024-01-01"]) == [("2024-01-01", 1)]
+    assert "day=2024-01-01" not in os.listdir(table.version_path(2))
+    os.remove(os.path.join(table.version_path(2), "_SUCCESS"))  # as if the last run had stopped
+    assert content() == [("2024-01-01", 1), ("2024-01-02", 2), ("unknown", 3)]
+
+
 def test_city_file_line_order(spark, scratch):
     # Made-up gazetteer lines; the second file continues the line order of the first.
     write_file(scratch, "cities_1.txt", ["Alpha\t0.0\t0.0\tcity\tA-land", "Beta\t0.0\t10.0\tcity\tA-land"])
@@ -146,8 +165,7 @@ def test_cli_reports_from_files(spark, scratch):
     out = os.path.join(scratch, "report")
     cli.sentiment_report(spark, posts, os.path.join(scratch, "pos.txt"), os.path.join(scratch, "neg.txt"), out,
                          os.path.join(scratch, "q"))
-    text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in sorted(os.listdir(out)) if p.startswith("part-"))
-    assert text == "Alpha\tMonday\t1\n"
+    assert read_parts(out) == "Alpha\tMonday\t1\n"
     assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
     checkins = os.path.join(scratch, "checkins")
     write_file(checkins, "c1.tsv", [HEADER, "1\tu1\ts1\t2014-03-01 10:00:00\t60\t1.5\t2.5", "x"])
@@ -189,8 +207,7 @@ def test_city_days_count_each_file_once_in_any_order(spark, scratch):
 
 def test_session_report_files(spark, scratch):
     lines = tables.checkin_lines(spark, data_dir("odd"))
-    for _ in range(2):  # the second run replaces the output of the first
-        sessions = line_jobs.report_sessions(lines, scratch)
+    sessions = line_jobs.report_sessions(lines, scratch)
     histogram = [tuple(r) for r in spark.read.parquet(f"{scratch}/length_histogram").collect()]
     assert histogram == sorted(histogram) and sum(n for _, n in histogram) == sessions.count()
     assert spark.read.text(f"{scratch}/local_times").count() == valid_checkin_records(lines).count()
