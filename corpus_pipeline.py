@@ -9,6 +9,9 @@ from geopulse.llm import benchmark_overlap, line_quality, mixture, near_copies,
 from geopulse.plans.context import fresh_dir
 from geopulse.sources.tables import read_table
 
+#: Documents that share at least this part of their five-word runs are copies of each other.
+SAME_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines are good; null and empty texts are judged as one empty line."""
@@ -21,7 +24,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     Documents without words are no copies of each other. Of rows without doc_id, one of each text stays.
     """
-    copies = near_copies.near_copy_components(docs).where("not kept").select("doc_id").distinct()
+    copies = near_copies.near_copy_components(docs, SAME_PERCENT).where("not kept").select("doc_id").distinct()
     unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0)
     once = docs.join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("_id"), unnamed.alias("_text"), F.struct(*docs.columns).alias("_row"))
     return once.dropDuplicates(["_id", "_text"]).select("_row.*")

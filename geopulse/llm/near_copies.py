@@ -7,6 +7,7 @@ compared: packed low bits of the minima first, then the sets themselves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,10 @@ from geopulse.llm.storage import checkpoint
 from geopulse.llm.words import hash_words, map_texts, mix, windows
 
 SHINGLE = 5
-#: At a similarity of 0.85, 1 pair in 26,000 shares none of the bands; at 0.5, 1 in 8 shares one.
-BANDS, ROWS = 32, 8
+#: Of pairs just at the threshold, 1 in MISSED at most shares no band.
+MISSED = 26_000
+#: Most minima in a band and most bands. Longer bands put fewer unlike texts together, but take more of them.
+ROWS, BANDS = 8, 48
 #: Low bits kept of each minimum. Different minima agree in them with a chance of 2**-BITS.
 BITS = 4
 #: How far the estimate may fall below the threshold before a pair is ruled out: five standard errors.
@@ -29,7 +32,14 @@ SLACK = 0.12
 #: Texts of a cluster that one task compares with each other; larger clusters are compared tile by tile.
 TILE = 4000
 
-_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
+
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands of how many minima find pairs that share `percent` of their union; the bands are even in number."""
+    for rows in range(ROWS, 0, -1):
+        bands = 2 * math.ceil(math.log(MISSED) / -math.log1p(-((min(percent, 99) / 100) ** rows)) / 2)
+        if bands <= BANDS:
+            break
+    return bands, rows
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -38,28 +48,28 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(runs.hashes[a:b]) for a, b in zip(runs.bounds[:-1], runs.bounds[1:], strict=True)]
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
-    """The least value of each set under each of BANDS * ROWS hash functions; sets must not be empty."""
+def minima(sets: list[np.ndarray], functions: int) -> np.ndarray:
+    """The least value of each set under each of so many hash functions; sets must not be empty."""
     values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     low, high = values.astype(np.uint32), (values >> np.uint64(32)).astype(np.uint32)
-    found = np.empty((len(sets), len(_SEEDS)), np.uint32)
-    for k, seed in enumerate(_SEEDS):
+    found = np.empty((len(sets), functions), np.uint32)
+    for k, seed in enumerate(mix(np.arange(1, functions + 1, dtype=np.uint64))):
         a, b = np.uint32(int(seed) & 0xFFFFFFFF | 1), np.uint32(int(seed) >> 32 | 1)
         found[:, k] = np.minimum.reduceat(low * a ^ high * b, starts)
     return found
 
 
-def sketch(texts: pa.Array) -> dict[str, pa.Array]:
+def sketch(texts: pa.Array, n_bands: int, rows: int) -> dict[str, pa.Array]:
     """Of each text: the size and two digests of its shingle set, its band values and packed low bits."""
     sets = shingle_sets(texts)
     filled = [i for i, found in enumerate(sets) if len(found)]
-    bands, bits = np.zeros((len(sets), BANDS), np.int64), np.zeros((len(sets), BANDS * ROWS * BITS // 8), np.uint8)
+    bands, bits = np.zeros((len(sets), n_bands), np.int64), np.zeros((len(sets), n_bands * rows * BITS // 8), np.uint8)
     digests = np.array([[found.sum(), mix(found).sum()] for found in sets], np.uint64).astype(np.int64).reshape(-1, 2)
     if filled:
-        least = minima([sets[i] for i in filled])
-        keys = np.zeros((len(filled), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-        for column in least.reshape(len(filled), BANDS, ROWS).transpose(2, 0, 1):
+        least = minima([sets[i] for i in filled], n_bands * rows)
+        keys = np.zeros((len(filled), n_bands), np.uint64) + np.arange(n_bands, dtype=np.uint64)
+        for column in least.reshape(len(filled), n_bands, rows).transpose(2, 0, 1):
             keys = mix(keys * np.uint64(31) + column)
         bands[filled] = keys.astype(np.int64)
         nibbles = (least & (2**BITS - 1)).astype(np.uint8)
@@ -68,7 +78,7 @@ def sketch(texts: pa.Array) -> dict[str, pa.Array]:
         "n_shingles": pa.array(list(map(len, sets)), pa.int64()),
         "digest": pa.array(digests[:, 0]),
         "second": pa.array(digests[:, 1]),
-        "bands": pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, pa.array(bands.ravel())),
+        "bands": pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * n_bands, pa.array(bands.ravel())),
         "bits": pa.array([row.tobytes() for row in bits], pa.binary()),
     }
 
@@ -79,7 +89,7 @@ _EQUAL = np.array([(x & 15 == 0) + (x >> 4 == 0) for x in range(256)], np.uint8)
 
 def estimate(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Similarity from packed low bits: the part of equal values, corrected for those equal by chance."""
-    equal = _EQUAL[one ^ others].sum(axis=1, dtype=np.int64) / (BANDS * ROWS)
+    equal = _EQUAL[one ^ others].sum(axis=1, dtype=np.int64) / (len(one) * 8 // BITS)
     return (equal - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
@@ -138,7 +148,8 @@ def near_copy_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"id {kind}, n_shingles long, digest long, second long, bands array<long>, bits binary"
     texts = docs.select(docs["doc_id"].alias("id"), docs["text"].alias("text"))
-    sketches = checkpoint(map_texts(texts, "text", lambda batch: {"id": batch.column(0)} | sketch(batch.column(1)), schema))
+    bands, rows = banding(percent)
+    sketches = checkpoint(map_texts(texts, "text", lambda batch: {"id": batch.column(0)} | sketch(batch.column(1), bands, rows), schema))
 
     filled = sketches.where("n_shingles > 0 and id is not null")
     equal = filled.groupBy("digest", "second", "n_shingles").agg(F.min("id").alias("first"))

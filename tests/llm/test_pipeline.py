@@ -1,6 +1,7 @@
 import corpus_pipeline
 from geopulse.sources.tables import read_table
 from tests.conftest import data_dir
+from tests.llm.conftest import sentence
 
 
 def test_stages_keep_columns_and_meet_odd_rows(spark, documents, nothing):
@@ -12,6 +13,17 @@ def test_stages_keep_columns_and_meet_odd_rows(spark, documents, nothing):
         assert corpus_pipeline.shard(spark, docs, folder).count() == docs.count()
 
 
+def test_documents_that_share_four_fifths_are_copies(spark):
+    # 104 words have 100 runs of five; n other words at the end leave 100 - n of 100 + n in common.
+    rows = []
+    for i, n in enumerate([10, 11, 12]):
+        words = [f"{word}{i}{k}" for k, word in enumerate(sentence(i, 104).split())]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[: 104 - n] + [f"new{k}" for k in range(n)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()}
+    assert kept == {0, 2, 4, 5}
+
+
 def test_whole_pipeline(spark):
     folder = data_dir("sf0.001")
     made = corpus_pipeline.run(spark, folder)
