@@ -20,21 +20,28 @@ from geopulse.llm.words import ALPHANUMERIC, hash_words, map_texts
 
 #: Words of a passage that must stand together, and how far apart its rarest terms may be for a near match.
 WINDOW, NEAR = 10, 20
+#: Terms of a window that a near match must have.
+RAREST = 3
 #: Benchmark text handled in one pass over the documents; its terms and windows go to every worker.
 PASS_BYTES = 16_000_000
 _SHIFT = 40
 
 
 class Passages(NamedTuple):
-    """Each row of `windows` has the terms of consecutive item words, -1 after the last; `owners` its item."""
+    """Each row of `windows` has the terms of consecutive item words, -1 after the last; `owners` its item.
+
+    `rarest` has the terms that a near match of the window must have.
+    """
 
     terms: np.ndarray
     windows: np.ndarray
     owners: np.ndarray
     items: list[str]
+    rarest: np.ndarray
 
 
-def passages(items: list[str], texts: pa.Array) -> Passages:
+def passages(items: list[str], texts: pa.Array, docs: DataFrame) -> Passages:
+    """The items' windows; how rare a term is depends on all of `docs`."""
     words = hash_words(texts, ALPHANUMERIC)
     terms, ids = np.unique(words.hashes, return_inverse=True)
     rows, owners = [], []
@@ -44,7 +51,41 @@ def passages(items: list[str], texts: pa.Array) -> Passages:
             rows.append(np.r_[run, np.full(WINDOW - len(run), -1)])
             owners.append(i)
     windows, first = np.array(rows, np.int64).reshape(-1, WINDOW), np.array(owners, np.int64)
-    return Passages(terms, windows, first, items)
+    return Passages(terms, windows, first, items, rarest_terms(windows, count_terms(docs, terms)))
+
+
+def count_terms(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """How often each of the sorted `terms` occurs in all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batch: pa.RecordBatch) -> dict:
+        hashes = hash_words(batch.column(0), ALPHANUMERIC).hashes
+        at = np.minimum(np.searchsorted(shared.value, hashes), len(shared.value) - 1)
+        found, n = np.unique(at[shared.value[at] == hashes], return_counts=True)
+        return {"term": found, "n": n}
+
+    counts = np.zeros(len(terms), np.int64)
+    if len(terms):
+        found = map_texts(docs.select("text"), "text", count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+        counts[found["term"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_terms(windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The RAREST different terms of each window with the lowest counts, the rarest first.
+
+    Terms that no document has are passed over. A window of fewer different terms has -1 after its last;
+    one with too few that occur has only -1.
+    """
+    repeated = np.zeros(windows.shape, bool)
+    for k in range(1, windows.shape[1]):
+        repeated[:, k] = (windows[:, :k] == windows[:, k : k + 1]).any(axis=1)
+    different = (windows >= 0) & ~repeated
+    usable = different & (np.r_[counts, 0][windows] > 0)
+    order = np.argsort(np.where(usable, np.r_[counts, 0][windows], np.iinfo(np.int64).max), axis=1, kind="stable")[:, :RAREST]
+    rarest = np.where(np.take_along_axis(usable, order, axis=1), np.take_along_axis(windows, order, axis=1), -1)
+    rarest[usable.sum(axis=1) < np.minimum(RAREST, different.sum(axis=1))] = -1
+    return rarest
 
 
 class Index(NamedTuple):
@@ -67,32 +108,42 @@ def build_index(hashes: np.ndarray, positions: np.ndarray, terms: np.ndarray) ->
     return Index(np.r_[postings, np.int64(2**63 - 1)], np.searchsorted(postings, np.arange(len(terms) + 1) << _SHIFT))
 
 
-def look_up(index: Index, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows and positions of the exact matches, and of the near ones.
+def _places(index: Index, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the given terms: which of them each belongs to, and the position."""
+    n = np.diff(index.begins)[terms]
+    which = np.repeat(np.arange(len(terms)), n)
+    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(index.begins[terms], n)
+    return which, index.postings[place] - (terms[which] << _SHIFT)
+
 
-    Each window starts from the postings of its rarest term. Their positions, less the term's offset,
-    are looked up in the lists of the other terms, the next rarest first. A near match has the three
-    rarest terms within NEAR words of each other, in any order.
+def look_up(index: Index, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows and positions of the exact matches.
+
+    Each window starts from the postings of its rarest term in the index. Their positions, less the
+    term's offset, are looked up in the lists of the other terms, the next rarest first.
     """
     counts = np.where(windows >= 0, np.diff(index.begins)[windows], np.iinfo(np.int64).max)
     alive = np.flatnonzero(counts.min(axis=1, initial=1) > 0)
     order = np.argsort(counts[alive], axis=1, kind="stable")
-    n = counts[alive, order[:, 0]]
-    which = np.repeat(np.arange(len(alive)), n)
-    rarest = windows[alive, order[:, 0]]
-    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(index.begins[rarest], n)
-    found = index.postings[place] - (np.repeat(rarest, n) << _SHIFT)
-    starts, exact, near = found - order[which, 0], which, which
+    exact, found = _places(index, windows[alive, order[:, 0]])
+    starts = found - order[exact, 0]
     for k in range(1, windows.shape[1]):
         offset = order[exact, k]
         term = windows[alive[exact], offset]
         keep = (term < 0) | index.holds(term, starts + offset, starts + offset)
         starts, exact = starts[keep], exact[keep]
-        if k < 3:
-            term = windows[alive[near], order[near, k]]
-            keep = (term < 0) | index.holds(term, found - NEAR, found + NEAR)
-            found, near = found[keep], near[keep]
-    return alive[exact], starts, alive[near], found
+    return alive[exact], starts
+
+
+def look_near(index: Index, rarest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows and positions of the near matches: those of the rarest term with the others within NEAR words, in any order."""
+    alive = np.flatnonzero((rarest[:, 0] >= 0) & ((rarest < 0) | (np.diff(index.begins)[rarest] > 0)).all(axis=1))
+    near, found = _places(index, rarest[alive, 0])
+    for k in range(1, rarest.shape[1]):
+        term = rarest[alive[near], k]
+        keep = (term < 0) | index.holds(term, found - NEAR, found + NEAR)
+        found, near = found[keep], near[keep]
+    return alive[near], found
 
 
 def _lists(owner: np.ndarray, values: pa.Array, rows: int) -> pa.Array:
@@ -114,7 +165,8 @@ def match_texts(texts: pa.Array, wanted: Passages) -> dict[str, pa.Array]:
     positions = np.arange(len(words.hashes)) + text_of * (NEAR + 1)
     hits = items = near = (np.zeros(0, np.int64), np.zeros(0, np.int64))
     if len(wanted.terms) and len(positions):
-        which, starts, near_which, near_at = look_up(build_index(words.hashes, positions, wanted.terms), wanted.windows)
+        index = build_index(words.hashes, positions, wanted.terms)
+        (which, starts), (near_which, near_at) = look_up(index, wanted.windows), look_near(index, wanted.rarest)
         at, ends = np.searchsorted(positions, starts), len(positions) + 1
         lengths = (wanted.windows[which] >= 0).sum(axis=1)
         open_matches = np.cumsum(np.bincount(at, minlength=ends) - np.bincount(at + lengths, minlength=ends))
@@ -135,7 +187,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(row, n_words, hit_words, items, near_items) for each document; `row` holds its columns.
 
     `hit_words` are the places of the words inside any matched window, `items` the item_ids (as
-    strings) with an exactly matching window, `near_items` those with a near match. An item of fewer
+    strings) with an exactly matching window, `near_items` those with a near match: the three terms of a
+    window that are rarest in all documents stand close together. An item of fewer
     words than a window is one window; items without words or item_id match nothing, and equal items
     all match. A benchmark above PASS_BYTES is looked up in several passes, each with the items that
     fit, so no worker holds more than that.
@@ -147,7 +200,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"))
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toArrow()
-        wanted = passages(part.column("item").to_pylist(), part.column("text").combine_chunks())
+        wanted = passages(part.column("item").to_pylist(), part.column("text").combine_chunks(), docs)
         shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
         def match(batch: pa.RecordBatch, shared=shared) -> dict:
