@@ -35,11 +35,16 @@ def next_city_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.next_city_model(session_city_dwell(spark, folder))
 
 
+def _scored_posts(spark: SparkSession, folder: str, words: DataFrame) -> DataFrame:
+    """All English posts with tokens, score and polarity; a word's tone doesn't depend on the place."""
+    posts = tables.tweets(spark, folder).where(F.col("lang") == st.REPORT_LANG)
+    return st.score_tokens(st.folded_tokens(posts), words).withColumn("polarity", F.signum("score").cast("int"))
+
+
 def learned_word_polarity(spark: SparkSession, folder: str) -> DataFrame:
-    """Polarity weights for tokens outside the word lists, learned from scored posts."""
-    lex = lexicon(spark, folder)
-    polarity = st.post_polarity(tables.tweets(spark, folder), lex)
-    return models.learned_word_polarity(st.token_tone_association(polarity, lex))
+    """Polarity weights for tokens outside the word lists, learned from all English posts."""
+    words = lexicon(spark, folder)
+    return models.learned_word_polarity(st.token_tone_association(_scored_posts(spark, folder, words), words))
 
 
 def post_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,9 +54,7 @@ def post_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     Columns: epoch_s, place_name, text, predicted_polarity, p_positive.
     """
     words = lexicon(spark, folder)
-    posts = tables.tweets(spark, folder).where(F.col("lang") == st.REPORT_LANG)
-    scored = st.score_tokens(st.folded_tokens(posts), words).withColumn("polarity", F.signum("score").cast("int"))
-    scored = st.without_list_words(scored, words)
+    scored = st.without_list_words(_scored_posts(spark, folder, words), words)
     model = models.train_post_classifier(scored)
     unscored = scored.where(~F.col("has_list_word")).select("epoch_s", "place_name", "text", "tokens")
     return models.predict_post_polarity(model, unscored).drop("tokens")

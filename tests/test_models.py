@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import models
 from geopulse.operators.sentiment import without_list_words
+from geopulse.plans import model_jobs
 
 
 def test_hotspots_recover_separated_blobs(spark):
@@ -53,6 +54,17 @@ def test_learned_polarity_signs(spark):
     assert got == {"sunny": 1, "rainy": -1, "plain": 0, "rare": 0}
 
 
+def test_polarity_is_learned_from_posts_of_all_places(spark, monkeypatch):
+    # Made-up posts: only the first is from a US city and has an offset.
+    rows = [("en", "city", "US", 0, "good alpha"), ("en", "city", "GB", 0, "good beta"), ("en", "admin", "US", None, "bad alpha"), ("es", "city", "US", 0, "good gamma")]
+    posts = spark.createDataFrame([(0, "x", *row) for row in rows], "epoch_s long, place_name string, lang string, place_type string, country_code string, tz_offset_min int, text string")
+    words = spark.createDataFrame([("good", 1), ("bad", -1)], "word string, polarity int")
+    monkeypatch.setattr(model_jobs.tables, "tweets", lambda *_: posts)
+    monkeypatch.setattr(model_jobs, "lexicon", lambda *_: words)
+    got = {r.token: (r.n_positive, r.n_negative) for r in model_jobs.learned_word_polarity(spark, "").collect()}
+    assert got == {"alpha": (1, 1), "beta": (1, 0)}
+
+
 def test_classifier_held_out_accuracy(spark):
     # Made-up posts: tokens "x<i>" lean positive, "y<i>" lean negative.
     rnd = random.Random(4)
