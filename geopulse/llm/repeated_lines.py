@@ -72,19 +72,20 @@ def line_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def common_lines(lines: DataFrame, max_share: float, least: int) -> DataFrame:
-    """(host, line) of the lines in more than `max_share` of the host's different texts, and in `least` at the fewest."""
+def common_lines(lines: DataFrame, max_share: float, least: int, most: int) -> DataFrame:
+    """(host, line) of the lines in `least` or more of the host's different texts, and in more than `max_share` of them or than `most`."""
     counts = lines.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     hosts = lines.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    return counts.join(hosts, "host").where(F.col("n") > max_share * F.col("texts")).select("host", "line")
+    return counts.join(hosts, "host").where((F.col("n") > most) | (F.col("n") > max_share * F.col("texts"))).select("host", "line")
 
 
-def judge_documents(docs: DataFrame, max_share: float = 0.01, least: int = 20, max_removed: float = 0.7) -> DataFrame:
+def judge_documents(docs: DataFrame, max_share: float = 0.01, least: int = 20, most: int = 100, max_removed: float = 0.7) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_words, kept).
 
     A line is removed if more than `max_share` of its host's different texts have it, and at least
-    `least` of them. A share means the same for a host of any size; the smallest count keeps a line
-    from being common because its host has few texts. Copies of a text count once, so a document
+    `least` of them. The smallest count keeps a line from being common because its host has few texts.
+    A line in more than `most` texts is removed whatever its share, so that a large host's
+    boilerplate goes like a small one's. Copies of a text count once, so a document
     isn't rejected for having been copied. A document is rejected if more than
     `max_removed` of its words go, if it has under 10 words, or if over a fifth of its words repeat.
     `host` is the document's source; a null source is a host of its own. Texts that are null or empty
@@ -93,7 +94,7 @@ def judge_documents(docs: DataFrame, max_share: float = 0.01, least: int = 20, m
     """
     rows = docs.select(docs["doc_id"].alias("id"), docs["text"].alias("text"), F.coalesce(F.concat(F.lit("="), docs["source"].cast("string")), F.lit("")).alias("host"))
     lines = line_counts(rows)
-    removed = lines.join(common_lines(lines, max_share, least), ["host", "line"], "left_semi").groupBy("id").agg(F.sum("line_words").alias("removed_words"))
+    removed = lines.join(common_lines(lines, max_share, least, most), ["host", "line"], "left_semi").groupBy("id").agg(F.sum("line_words").alias("removed_words"))
     measured = text_measures(rows.select("id", "text")).join(removed, "id", "left").fillna(0, ["removed_words"])
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.select(
