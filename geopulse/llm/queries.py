@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import benchmark_overlap, count_filter, host_trust, language, line_quality, mixture, near_copies, repeated_lines, secrets, shards
+from geopulse.llm import benchmark_overlap, byte_tokens, count_filter, host_trust, language, line_quality, mixture, near_copies, repeated_lines, secrets, shards, whitening
 from geopulse.sources.tables import read_table
 
 SHARDS = 40
@@ -98,3 +100,34 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to crawl every page, by URL rules and by the company its host keeps."""
     return host_trust.judge_urls(read_table(spark, folder, "pages"), ALLOWED, BLOCKED)
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's byte-level BPE tokens, and what they decode to, as digests.
+
+    `tokenizers` is the folder that holds the rank file, by default the one named in TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = byte_tokens.ByteVocabulary(byte_tokens.read_ranks(ranks))
+    tokens = byte_tokens.encode_texts(read_table(spark, folder, "documents"), vocabulary).select("doc_id", "n_tokens", "ids")
+    decoded = byte_tokens.decode_ids(tokens, vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the four leading components of the distinct ones, in standard deviations."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    if model is None:
+        empty = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], empty)
+    explained = F.element_at(F.array(*map(F.lit, model.explained.tolist())), F.col("component"))
+    return whitening.whiten(vectors, model).select(
+        "vec_id",
+        "component",
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained.alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Text bytes handled at once; the arrays over them take about forty times as much memory.
 CHUNK_BYTES = 2_000_000
@@ -122,7 +123,7 @@ def pieces(batch: pa.RecordBatch, text: str, limit: int = CHUNK_BYTES) -> Iterat
 
 
 def map_texts(
-    frame: DataFrame, text: str, make: Callable[[pa.RecordBatch], pa.RecordBatch | dict], schema: str
+    frame: DataFrame, text: str, make: Callable[[pa.RecordBatch], pa.RecordBatch | dict], schema: StructType | str
 ) -> DataFrame:
     """Run `make` over slices of the frame; it returns the columns of `schema`."""
 
