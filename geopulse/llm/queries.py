@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.llm import benchmark_overlap, byte_tokens, count_filter, host_trust, language, line_quality, mixture, near_copies, repeated_lines, secrets, shards, whitening
+from geopulse.llm.source_divergence import audit_sources
 from geopulse.sources.tables import read_table
 
+#: What `source_divergence` returns, in DuckDB's SQL over the same tables.
+SOURCE_DIVERGENCE_SQL = pathlib.Path(__file__).with_name("source_divergence.sql").read_text()
 SHARDS = 40
 GOOD = 0.7
 ALLOWED = ("com/", "www.example.com/en/")
@@ -131,3 +135,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         explained.alias("explained"),
         F.lit(model.identity_error).cast("double").alias("identity_error"),
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use is from other sources of its language, and its most typical terms."""
+    return audit_sources(read_table(spark, folder, "documents"))
