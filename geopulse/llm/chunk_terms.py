@@ -2,7 +2,8 @@
 
 Most chunks occur in many documents. So documents are only cut into chunks, each distinct chunk is split
 into its terms once, and the terms are joined back to where the chunk stands. A block of documents travels
-as one row for each of its chunks, which lists the documents that hold it.
+as one row for each of its chunks, which lists the documents that hold it. One more row tells each
+document's group; its chunk begins with a space, which no chunk does.
 """
 
 from __future__ import annotations
@@ -23,21 +24,36 @@ from geopulse.plans.context import fresh_dir
 #: Terms are runs of ASCII letters and characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Text bytes of a block of documents; a longer document is a block of its own.
-BLOCK_BYTES = 4_000_000
-#: What a posting tells: the document's number in its block, its group, and the chunk's occurrences there.
-POSTING = 3
-
-
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct chunks of the texts, and each pair of chunk and text with its occurrences, by chunk."""
+#: Text bytes and documents of a block. A longer document still comes whole.
+BLOCK_BYTES, BLOCK_DOCS = 16_000_000, 2**16
+#: A document's number in its block, there once for each occurrence of the chunk.
+PLACE = np.dtype("<u2")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for piece in pieces(batch, "text", BLOCK_BYTES // 4):
+            for start in range(0, piece.num_rows, BLOCK_DOCS):
+                part = piece.slice(start, BLOCK_DOCS)
+                if held and (sum(p.nbytes for p in held) + part.nbytes > BLOCK_BYTES or sum(map(len, held)) + len(part) > BLOCK_DOCS):
+                    yield pa.Table.from_batches(held).combine_chunks()
+                    held = []
+                held.append(part)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct chunks of the texts, and the chunk and text of each occurrence, by chunk and text."""
     lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     flat = lists.flatten().dictionary_encode()
     filled = pc.not_equal(flat.dictionary, "").to_numpy(zero_copy_only=False)
     codes = flat.indices.to_numpy().astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
-    pairs, counts = np.unique((codes * len(texts) + owner)[filled[codes]], return_counts=True)
-    return flat.dictionary, pairs // max(1, len(texts)), pairs % max(1, len(texts)), counts
+    pairs = np.sort((codes * len(texts) + owner)[filled[codes]])
+    return flat.dictionary, pairs // max(1, len(texts)), pairs % max(1, len(texts))
+
 
 
 def _terms(chunk: Column) -> Column:
@@ -51,11 +67,11 @@ def possible_terms(docs: DataFrame, least: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text", BLOCK_BYTES):
-                chunks, chunk, _, _ = _chunks(piece.column(0))
-                found, n = np.unique(chunk, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"chunk": chunks.take(pa.array(found)).cast(pa.string()), "n": n})
+        for block in _blocks(batches):
+            chunks, chunk, doc = _chunks(block.column(0).combine_chunks())
+            new_chunk = np.diff(chunk, prepend=-1) != 0
+            n = np.add.reduceat(new_chunk | (np.diff(doc, prepend=-1) != 0), np.flatnonzero(new_chunk), dtype=np.int64) if len(chunk) else chunk
+            yield pa.RecordBatch.from_pydict({"chunk": chunks.take(pa.array(chunk[new_chunk])).cast(pa.string()), "n": n})
 
     chunks = docs.select("text").mapInArrow(run, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
     split = chunks.select("chunk", "n", F.explode(_terms(F.col("chunk"))).alias("term")).groupBy("chunk", "n", "term")
@@ -67,44 +83,46 @@ def possible_terms(docs: DataFrame, least: int) -> DataFrame:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """(block, chunk, postings) of documents with `text` and the number `group`."""
+    """(block, chunk, places) of documents with `text` and the number `group`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for piece in pieces(batch, "text", BLOCK_BYTES):
-                chunks, chunk, doc, counts = _chunks(piece.column(0))
-                group = piece.column(1).to_numpy()
-                packed = np.stack([doc, group[doc], counts], axis=1).astype(np.int32)
-                starts = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]][: len(chunk)])
-                ends = np.r_[starts[1:], len(chunk)][: len(starts)]
-                offsets = np.r_[0, ends].astype(np.int32) * (4 * POSTING)
-                lists = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
-                names = chunks.take(pa.array(chunk[starts])).cast(pa.string())
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(starts), block), "chunk": names, "postings": lists})
-                block += 1
-
-    return docs.select("text", "group").mapInArrow(run, "block long, chunk string, postings binary")
+        for number, block in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
+            chunks, chunk, doc = _chunks(block.column(0).combine_chunks())
+            starts = np.flatnonzero(np.diff(chunk, prepend=-1))
+            offsets = pa.py_buffer(np.r_[starts, len(chunk)].astype(np.int32) * PLACE.itemsize)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "block": np.full(len(starts), number),
+                    "chunk": chunks.take(pa.array(chunk[starts])).cast(pa.string()),
+                    "places": pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(doc.astype(PLACE))]),
+                }
+            )
+            groups = block.column(1).to_numpy().astype(np.int32).tobytes()
+            yield pa.RecordBatch.from_pydict({"block": [number], "chunk": [f" {number}"], "places": [groups]})
+
+    return docs.select("text", "group").mapInArrow(run, "block long, chunk string, places binary")
 
 
 def _count_block(table: pa.Table) -> pa.Table:
     """Documents and occurrences of each term and group in one block; a document counts once for each term."""
+    own = pc.is_null(table.column("term"))
+    groups = np.frombuffer(table.filter(own).column("places")[0].as_py(), np.int32)
+    table = table.filter(pc.invert(own))
     terms = table.column("term").combine_chunks().dictionary_encode()
-    lists = table.column("postings").combine_chunks().cast(pa.large_binary())
-    sizes = pc.binary_length(lists).to_numpy() // (4 * POSTING)
-    doc, group, counts = np.frombuffer(b"".join(lists.to_pylist()), np.int32).reshape(-1, POSTING).T.astype(np.int64)
+    places = table.column("places").to_pylist()
+    sizes = np.fromiter(map(len, places), np.int64, len(places)) // PLACE.itemsize
+    doc = np.frombuffer(b"".join(places), PLACE).astype(np.int64)
     times = np.repeat(table.column("times").to_numpy(), sizes)
-    docs = int(doc.max()) + 1
-    pairs, first, where = np.unique(np.repeat(terms.indices.to_numpy().astype(np.int64), sizes) * docs + doc, return_index=True, return_inverse=True)
-    n = np.bincount(where, counts * times).astype(np.int64)
-    groups, group = np.unique(group[first], return_inverse=True)
-    found, where = np.unique(pairs // docs * len(groups) + group, return_inverse=True)
+    pairs, where = np.unique(np.repeat(terms.indices.to_numpy().astype(np.int64), sizes) * len(groups) + doc, return_inverse=True)
+    n = np.bincount(where, times, len(pairs))
+    names, group = np.unique(groups, return_inverse=True)
+    found, where = np.unique(pairs // len(groups) * len(names) + group[pairs % len(groups)], return_inverse=True)
     return pa.table(
         {
-            "group": groups[found % len(groups)].astype(np.int32),
-            "term": terms.dictionary.take(pa.array(found // len(groups))),
-            "n_docs": np.bincount(where),
-            "n": np.bincount(where, n).astype(np.int64),
+            "group": names[found % len(names)],
+            "term": terms.dictionary.take(pa.array(found // len(names))),
+            "n_docs": np.bincount(where, minlength=len(found)),
+            "n": np.bincount(where, n, len(found)).astype(np.int64),
         }
     )
 
@@ -120,7 +138,8 @@ def count_terms(docs: DataFrame, by: list[str], least: int) -> tuple[DataFrame,
     number_rows(docs.select(*by).distinct(), F.lit(0), [F.struct(*by)], "group").write.parquet(f"{stored}/groups")
     groups = spark.read.parquet(f"{stored}/groups").withColumn("group", F.col("group").cast("int"))
     same = [docs[name].eqNullSafe(groups[name]) for name in by]
-    found = postings(docs.join(groups, same).select("text", "group")).join(possible_terms(docs, least), "chunk")
-    counted = found.select("block", "term", "times", "postings").groupBy("block").applyInArrow(_count_block, "group int, term string, n_docs long, n long")
+    found = postings(docs.join(groups, same).select("text", "group")).join(possible_terms(docs, least), "chunk", "left")
+    found = found.where(F.col("term").isNotNull() | F.col("chunk").startswith(" ")).select("block", "term", "times", "places")
+    counted = found.groupBy("block").applyInArrow(_count_block, "group int, term string, n_docs long, n long")
     counted.groupBy("group", "term").agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n")).write.parquet(f"{stored}/counts")
     return groups, spark.read.parquet(f"{stored}/counts")
