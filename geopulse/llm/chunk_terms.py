@@ -3,12 +3,16 @@
 Most chunks occur in many documents. So documents are only cut into chunks, each distinct chunk is split
 into its terms once, and the terms are joined back to where the chunk stands. A block of documents travels
 as one row for each of its chunks, which lists the documents that hold it. One more row tells each
-document's group; its chunk begins with a space, which no chunk does.
+document's set and group; its chunk begins with a space, which no chunk does.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+from struct import calcsize, iter_unpack
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +29,18 @@ from geopulse.plans.context import fresh_dir
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Text bytes and documents of a block. A longer document still comes whole.
-BLOCK_BYTES, BLOCK_DOCS = 16_000_000, 2**16
+BLOCK_BYTES, BLOCK_DOCS = 24_000_000, 2**16
 #: A document's number in its block, there once for each occurrence of the chunk.
 PLACE = np.dtype("<u2")
+#: A group and the occurrences there.
+COUNT = "=ii"
+MERGED = pa.schema([("set", pa.int32()), ("term", pa.string()), ("n", pa.map_(pa.int32(), pa.int64()))])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for piece in pieces(batch, "text", BLOCK_BYTES // 4):
+        for piece in pieces(batch, "text", BLOCK_BYTES // 8):
             for start in range(0, piece.num_rows, BLOCK_DOCS):
                 part = piece.slice(start, BLOCK_DOCS)
                 if held and (sum(p.nbytes for p in held) + part.nbytes > BLOCK_BYTES or sum(map(len, held)) + len(part) > BLOCK_DOCS):
@@ -49,11 +56,14 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     flat = lists.flatten().dictionary_encode()
     filled = pc.not_equal(flat.dictionary, "").to_numpy(zero_copy_only=False)
-    codes = flat.indices.to_numpy().astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
-    pairs = np.sort((codes * len(texts) + owner)[filled[codes]])
-    return flat.dictionary, pairs // max(1, len(texts)), pairs % max(1, len(texts))
-
+    pairs = flat.indices.to_numpy().astype(np.int64)
+    keep = filled[pairs]
+    pairs *= len(texts)
+    pairs += np.repeat(np.arange(len(texts), dtype=np.int32), pc.list_value_length(lists).to_numpy())
+    pairs = pairs[keep]
+    pairs.sort()
+    size = max(1, len(texts))
+    return flat.dictionary, (pairs // size).astype(np.int32), (pairs % size).astype(np.int32)
 
 
 def _terms(chunk: Column) -> Column:
@@ -83,7 +93,7 @@ def possible_terms(docs: DataFrame, least: int) -> DataFrame:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """(block, chunk, places) of documents with `text` and the number `group`."""
+    """(block, chunk, places) of documents with `text` and the numbers `set` and `group`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
@@ -97,49 +107,77 @@ def postings(docs: DataFrame) -> DataFrame:
                     "places": pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(doc.astype(PLACE))]),
                 }
             )
-            groups = block.column(1).to_numpy().astype(np.int32).tobytes()
-            yield pa.RecordBatch.from_pydict({"block": [number], "chunk": [f" {number}"], "places": [groups]})
+            numbers = np.stack([block.column("set").to_numpy(), block.column("group").to_numpy()]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"block": [number], "chunk": [f" {number}"], "places": [numbers.tobytes()]})
 
-    return docs.select("text", "group").mapInArrow(run, "block long, chunk string, places binary")
+    return docs.select("text", "set", "group").mapInArrow(run, "block long, chunk string, places binary")
 
 
 def _count_block(table: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term and group in one block; a document counts once for each term."""
+    """(set, term, n_docs, groups) of one block; a document counts once for each term. `groups` has each group and its occurrences."""
     own = pc.is_null(table.column("term"))
-    groups = np.frombuffer(table.filter(own).column("places")[0].as_py(), np.int32)
+    sets, groups = np.frombuffer(table.filter(own).column("places")[0].as_py(), np.int32).reshape(2, -1)
     table = table.filter(pc.invert(own))
     terms = table.column("term").combine_chunks().dictionary_encode()
     places = table.column("places").to_pylist()
     sizes = np.fromiter(map(len, places), np.int64, len(places)) // PLACE.itemsize
-    doc = np.frombuffer(b"".join(places), PLACE).astype(np.int64)
+    doc = np.frombuffer(b"".join(places), PLACE)
     times = np.repeat(table.column("times").to_numpy(), sizes)
-    pairs, where = np.unique(np.repeat(terms.indices.to_numpy().astype(np.int64), sizes) * len(groups) + doc, return_inverse=True)
+    pairs, where = np.unique(np.repeat(terms.indices.to_numpy().astype(np.int64), sizes) * len(sets) + doc, return_inverse=True)
     n = np.bincount(where, times, len(pairs))
-    names, group = np.unique(groups, return_inverse=True)
-    found, where = np.unique(pairs // len(groups) * len(names) + group[pairs % len(groups)], return_inverse=True)
+    term, doc = np.divmod(pairs, len(sets))
+    # A group lies in one set, so ordering by term, set and group keeps the groups of a set together.
+    order = np.lexsort((groups[doc], sets[doc], term))
+    term, group, within, n = term[order], groups[doc][order], sets[doc][order], n[order]
+    new_set = (np.diff(term, prepend=-1) != 0) | (np.diff(within, prepend=-1) != 0)
+    new_group = new_set | (np.diff(group, prepend=-1) != 0)
+    firsts, starts = np.flatnonzero(new_group), np.flatnonzero(new_set)
+    counted = np.stack([group[firsts], np.add.reduceat(n, firsts) if len(firsts) else n], axis=1).astype(np.int32)
+    offsets = np.r_[np.searchsorted(firsts, starts), len(firsts)].astype(np.int32) * calcsize(COUNT)
     return pa.table(
         {
-            "group": names[found % len(names)],
-            "term": terms.dictionary.take(pa.array(found // len(names))),
-            "n_docs": np.bincount(where, minlength=len(found)),
-            "n": np.bincount(where, n, len(found)).astype(np.int64),
+            "set": within[starts],
+            "term": terms.dictionary.take(pa.array(term[starts])),
+            "n_docs": np.diff(np.r_[starts, len(term)]),
+            "groups": pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(counted)]),
         }
     )
 
 
-def count_terms(docs: DataFrame, by: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """The groups of documents equal in `by`, as (group, *by), and (group, term, n_docs, n) of their terms.
+def count_terms(docs: DataFrame, within: str, by: str, least: int) -> tuple[DataFrame, DataFrame]:
+    """Occurrences, in each group, of the terms that at least `least` documents of a set hold.
 
-    `n_docs` counts a group's documents with the term and `n` its occurrences there. Terms that fewer
-    than `least` documents hold may be missing. Null texts have no terms, and nulls in `by` are a value
-    like any other. Both results are stored.
+    Documents equal in `within` are a set, and those of a set equal in `by` a group. Returns the groups as
+    (set, group, `within`, `by`), with a number for each set and group, and (set, term, n), where n maps
+    groups to occurrences. Null texts have no terms, and nulls in `within` and `by` are a value like any
+    other. Both results are stored.
     """
     spark, stored = docs.sparkSession, fresh_dir(docs.sparkSession, "term-counts")
-    number_rows(docs.select(*by).distinct(), F.lit(0), [F.struct(*by)], "group").write.parquet(f"{stored}/groups")
-    groups = spark.read.parquet(f"{stored}/groups").withColumn("group", F.col("group").cast("int"))
-    same = [docs[name].eqNullSafe(groups[name]) for name in by]
-    found = postings(docs.join(groups, same).select("text", "group")).join(possible_terms(docs, least), "chunk", "left")
+    for name, columns in (("set", [within]), ("group", [within, by])):
+        number_rows(docs.select(*columns).distinct(), F.lit(0), [F.struct(*columns)], name).write.parquet(f"{stored}/{name}")
+    sets, groups = (spark.read.parquet(f"{stored}/{name}").withColumn(name, F.col(name).cast("int")) for name in ("set", "group"))
+    groups = groups.join(sets, groups[within].eqNullSafe(sets[within])).select("set", "group", groups[within], by)
+    numbered = docs.join(groups, docs[within].eqNullSafe(groups[within]) & docs[by].eqNullSafe(groups[by]))
+
+    found = postings(numbered.select("text", "set", "group")).join(possible_terms(docs, least), "chunk", "left")
     found = found.where(F.col("term").isNotNull() | F.col("chunk").startswith(" ")).select("block", "term", "times", "places")
-    counted = found.groupBy("block").applyInArrow(_count_block, "group int, term string, n_docs long, n long")
-    counted.groupBy("group", "term").agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n")).write.parquet(f"{stored}/counts")
+    counted = found.groupBy("block").applyInArrow(_count_block, "set int, term string, n_docs long, groups binary")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each run of equal set and term; rows of one term may span many batches."""
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        runs = groupby(rows, itemgetter(0, 1))
+        while part := list(islice(filter(None, (total(*key, same) for key, same in runs)), 10_000)):
+            yield pa.RecordBatch.from_pylist(part, MERGED)
+
+    def total(number: int, term: str, same: Iterator[tuple]) -> dict | None:
+        n_docs, n = 0, Counter()
+        for _, _, more, groups in same:
+            n_docs += more
+            for group, times in iter_unpack(COUNT, groups):
+                n[group] += times
+        return {"set": number, "term": term, "n": list(n.items())} if n_docs >= least else None
+
+    by_term = counted.repartition("set", "term").sortWithinPartitions("set", "term")
+    by_term.mapInArrow(merge, "set int, term string, n map<int, long>").write.parquet(f"{stored}/counts")
     return groups, spark.read.parquet(f"{stored}/counts")

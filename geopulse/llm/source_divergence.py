@@ -56,20 +56,17 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCS, top: int = TOP_TERMS
     like any other. Ties go by the item's bytes. An empty table gives an empty result.
     """
     docs = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")])
-    groups, counts = count_terms(docs, ["lang", "source"], least)
-    counts = counts.join(groups, "group").drop("group")
-    kept = counts.groupBy("lang", "term").agg(F.sum("n_docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= least).drop("docs")
-    counts = counts.join(kept, ["lang", "term"])
+    groups, kept = count_terms(docs, "lang", "source", least)
+    kept = kept.withColumn("lang_n", F.aggregate(F.map_values("n"), F.lit(0).cast("long"), lambda total, n: total + n))
 
-    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sizes = groups.select("lang", "source").join(sizes, ["lang", "source"], "left").fillna(0, ["total"])
-    sources = F.array_sort(F.collect_list(F.struct("source", "total")))
-    langs = sizes.groupBy("lang").agg(sources.alias("sources"), F.sum("total").alias("lang_total"))
-    langs = langs.join(kept.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left").fillna(0, ["terms"])
+    sizes = kept.select(F.explode("n").alias("group", "n")).groupBy("group").agg(F.sum("n").alias("total"))
+    sizes = groups.join(sizes, "group", "left").fillna(0, ["total"])
+    sources = F.array_sort(F.collect_list(F.struct("source", "group", "total")))
+    langs = sizes.groupBy("set", "lang").agg(sources.alias("sources"), F.sum("total").alias("lang_total"))
+    langs = langs.join(kept.groupBy("set").agg(F.count("*").alias("terms")), "set", "left").fillna(0, ["terms"])
 
-    by_term = counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("n"))
-    dense = F.transform("sources", lambda s: share(F.coalesce(F.try_element_at("n", s["source"]), F.lit(0)), s["total"], F.col("terms")))
-    distances = _distances(by_term.join(langs, "lang").select("lang", dense.alias("shares")))
+    dense = F.transform("sources", lambda s: share(F.coalesce(F.try_element_at("n", s["group"]), F.lit(0)), s["total"], F.col("terms")))
+    distances = _distances(kept.join(langs, "set").select("lang", dense.alias("shares")))
 
     def places(name: str) -> DataFrame:
         """Every source of every language with its place in the arrays of shares."""
@@ -79,7 +76,8 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCS, top: int = TOP_TERMS
     pairs = places("a").join(places("b"), "lang").where("a != b").join(distances, ["lang", "a", "b"], "left")
     pairs = pairs.select("lang", F.col("a_source").alias("source"), F.lit("pair").alias("part"), F.col("b_source").alias("item"), F.coalesce("value", F.lit(0)).alias("value"))
 
-    own = counts.join(sizes, ["lang", "source"]).join(langs.select("lang", "lang_total", "terms"), "lang")
+    own = kept.select("set", "term", "lang_n", F.explode("n").alias("group", "n")).join(sizes.drop("set"), "group")
+    own = own.join(langs.select("set", "lang_total", "terms"), "set")
     more = share("n", "total", "terms") - share("lang_n", "lang_total", "terms")
     terms = own.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), more.alias("value")).where("value > 0")
 

@@ -20,19 +20,21 @@ def test_audit_equals_its_sql(spark, size):
     assert equal, message
 
 
-def test_terms_of_odd_documents_are_counted(documents):
+@pytest.mark.parametrize("least", [1, 3])
+def test_terms_of_odd_documents_are_counted(documents, monkeypatch, least):
+    monkeypatch.setattr(chunk_terms, "BLOCK_BYTES", 2000)
     rows = [(row.lang, row.source, row.text or "") for row in documents.collect()]
-    groups, counts = chunk_terms.count_terms(documents.select("text", "lang", "source"), ["lang", "source"], 1)
+    groups, counts = chunk_terms.count_terms(documents.select("text", "lang", "source"), "lang", "source", least)
     named = {row.group: (row.lang, row.source) for row in groups.collect()}
     assert len(named) == groups.count() and set(named.values()) == {row[:2] for row in rows}
-    found = {(*named[row.group], row.term): (row.n_docs, row.n) for row in counts.collect()}
+    found = {(*named[group], row.term): n for row in counts.collect() for group, n in row.n.items()}
     docs, occurrences = Counter(), Counter()
     for lang, source, text in rows:
         terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)
         terms = ["".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in term) for term in terms]
-        docs.update((lang, source, term) for term in set(terms))
+        docs.update((lang, term) for term in set(terms))
         occurrences.update((lang, source, term) for term in terms)
-    assert found == {key: (docs[key], n) for key, n in occurrences.items()}
+    assert found == {key: n for key, n in occurrences.items() if docs[key[0], key[2]] >= least}
 
 
 def test_no_documents_and_no_terms(spark, nothing):
