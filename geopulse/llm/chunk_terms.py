@@ -153,10 +153,13 @@ def count_terms(docs: DataFrame, within: str, by: str, least: int) -> tuple[Data
     other. Both results are stored.
     """
     spark, stored = docs.sparkSession, fresh_dir(docs.sparkSession, "term-counts")
-    for name, columns in (("set", [within]), ("group", [within, by])):
-        number_rows(docs.select(*columns).distinct(), F.lit(0), [F.struct(*columns)], name).write.parquet(f"{stored}/{name}")
-    sets, groups = (spark.read.parquet(f"{stored}/{name}").withColumn(name, F.col(name).cast("int")) for name in ("set", "group"))
-    groups = groups.join(sets, groups[within].eqNullSafe(sets[within])).select("set", "group", groups[within], by)
+    number_rows(docs.select(within).distinct(), F.lit(0), [F.struct(within)], "set").write.parquet(f"{stored}/sets")
+    sets = spark.read.parquet(f"{stored}/sets").select(F.col(within).alias("_set"), F.col("set").cast("int"))
+    groups = number_rows(docs.select(within, by).distinct(), F.lit(0), [F.struct(within, by)], "group")
+    groups = groups.join(sets, groups[within].eqNullSafe(sets["_set"])).select("set", F.col("group").cast("int"), within, by)
+    groups.write.parquet(f"{stored}/groups")
+    # Stored, its size is known, and a small table goes to all workers instead of shuffling the texts.
+    groups = spark.read.parquet(f"{stored}/groups")
     numbered = docs.join(groups, docs[within].eqNullSafe(groups[within]) & docs[by].eqNullSafe(groups[by]))
 
     found = postings(numbered.select("text", "set", "group")).join(possible_terms(docs, least), "chunk", "left")
