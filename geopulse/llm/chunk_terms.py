@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 from struct import calcsize, iter_unpack
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,33 +38,43 @@ COUNT = "=ii"
 MERGED = pa.schema([("set", pa.int32()), ("term", pa.string()), ("n", pa.map_(pa.int32(), pa.int64()))])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held: list[pa.RecordBatch] = []
+class Block(NamedTuple):
+    """Documents cut into chunks: the distinct ones, and the chunk and document of each occurrence, in that order."""
+
+    chunks: pa.Array
+    chunk: np.ndarray
+    doc: np.ndarray
+    others: pa.Table
+
+
+def _block(parts: list[tuple[pa.Array, np.ndarray, pa.RecordBatch]]) -> Block:
+    flat = pa.chunked_array([words for words, _, _ in parts]).unify_dictionaries()
+    chunks, sizes = flat.chunk(0).dictionary, np.concatenate([sizes for _, sizes, _ in parts])
+    pairs = np.concatenate([part.indices.to_numpy() for part in flat.chunks]).astype(np.int64)
+    keep = pc.not_equal(chunks, "").to_numpy(zero_copy_only=False)[pairs]
+    pairs *= len(sizes)
+    pairs += np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    pairs = pairs[keep]
+    pairs.sort()
+    return Block(chunks, (pairs // len(sizes)).astype(np.int32), (pairs % len(sizes)).astype(np.int32), pa.Table.from_batches([o for _, _, o in parts]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Blocks of the documents. Texts are cut piece by piece, so only their chunks are held together."""
+    parts, size, docs = [], 0, 0
     for batch in batches:
-        for piece in pieces(batch, "text", BLOCK_BYTES // 8):
+        for piece in pieces(batch, "text"):
             for start in range(0, piece.num_rows, BLOCK_DOCS):
                 part = piece.slice(start, BLOCK_DOCS)
-                if held and (sum(p.nbytes for p in held) + part.nbytes > BLOCK_BYTES or sum(map(len, held)) + len(part) > BLOCK_DOCS):
-                    yield pa.Table.from_batches(held).combine_chunks()
-                    held = []
-                held.append(part)
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct chunks of the texts, and the chunk and text of each occurrence, by chunk and text."""
-    lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-    flat = lists.flatten().dictionary_encode()
-    filled = pc.not_equal(flat.dictionary, "").to_numpy(zero_copy_only=False)
-    pairs = flat.indices.to_numpy().astype(np.int64)
-    keep = filled[pairs]
-    pairs *= len(texts)
-    pairs += np.repeat(np.arange(len(texts), dtype=np.int32), pc.list_value_length(lists).to_numpy())
-    pairs = pairs[keep]
-    pairs.sort()
-    size = max(1, len(texts))
-    return flat.dictionary, (pairs // size).astype(np.int32), (pairs % size).astype(np.int32)
+                texts = part.column("text").cast(pa.large_string()).fill_null("")
+                if parts and (size + texts.nbytes > BLOCK_BYTES or docs + len(texts) > BLOCK_DOCS):
+                    yield _block(parts)
+                    parts, size, docs = [], 0, 0
+                lists = pc.ascii_split_whitespace(texts)
+                parts.append((lists.flatten().dictionary_encode(), pc.list_value_length(lists).to_numpy(), part.drop_columns(["text"])))
+                size, docs = size + texts.nbytes, docs + len(texts)
+    if parts:
+        yield _block(parts)
 
 
 def _terms(chunk: Column) -> Column:
@@ -78,7 +89,7 @@ def possible_terms(docs: DataFrame, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            chunks, chunk, doc = _chunks(block.column(0).combine_chunks())
+            chunks, chunk, doc, _ = block
             new_chunk = np.diff(chunk, prepend=-1) != 0
             n = np.add.reduceat(new_chunk | (np.diff(doc, prepend=-1) != 0), np.flatnonzero(new_chunk), dtype=np.int64) if len(chunk) else chunk
             yield pa.RecordBatch.from_pydict({"chunk": chunks.take(pa.array(chunk[new_chunk])).cast(pa.string()), "n": n})
@@ -97,7 +108,7 @@ def postings(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
-            chunks, chunk, doc = _chunks(block.column(0).combine_chunks())
+            chunks, chunk, doc, numbers = block
             starts = np.flatnonzero(np.diff(chunk, prepend=-1))
             offsets = pa.py_buffer(np.r_[starts, len(chunk)].astype(np.int32) * PLACE.itemsize)
             yield pa.RecordBatch.from_pydict(
@@ -107,8 +118,8 @@ def postings(docs: DataFrame) -> DataFrame:
                     "places": pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(doc.astype(PLACE))]),
                 }
             )
-            numbers = np.stack([block.column("set").to_numpy(), block.column("group").to_numpy()]).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({"block": [number], "chunk": [f" {number}"], "places": [numbers.tobytes()]})
+            groups = np.stack([numbers.column("set").to_numpy(), numbers.column("group").to_numpy()]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"block": [number], "chunk": [f" {number}"], "places": [groups.tobytes()]})
 
     return docs.select("text", "set", "group").mapInArrow(run, "block long, chunk string, places binary")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.llm.chunk_terms import count_terms
+from geopulse.plans.context import fresh_dir
 
 #: Documents of a language that must hold a term for it to be kept.
 LEAST_DOCS = 30
@@ -64,6 +65,11 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCS, top: int = TOP_TERMS
     sources = F.array_sort(F.collect_list(F.struct("source", "group", "total")))
     langs = sizes.groupBy("set", "lang").agg(sources.alias("sources"), F.sum("total").alias("lang_total"))
     langs = langs.join(kept.groupBy("set").agg(F.count("*").alias("terms")), "set", "left").fillna(0, ["terms"])
+    # Stored, its size is known, and a small table goes to all workers instead of shuffling the terms.
+    stored = fresh_dir(docs.sparkSession, "source-divergence")
+    langs.write.parquet(stored)
+    langs = docs.sparkSession.read.parquet(stored)
+    sizes = langs.select("set", "lang", "lang_total", "terms", F.inline("sources"))
 
     dense = F.transform("sources", lambda s: share(F.coalesce(F.try_element_at("n", s["group"]), F.lit(0)), s["total"], F.col("terms")))
     distances = _distances(kept.join(langs, "set").select("lang", dense.alias("shares")))
@@ -76,8 +82,7 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCS, top: int = TOP_TERMS
     pairs = places("a").join(places("b"), "lang").where("a != b").join(distances, ["lang", "a", "b"], "left")
     pairs = pairs.select("lang", F.col("a_source").alias("source"), F.lit("pair").alias("part"), F.col("b_source").alias("item"), F.coalesce("value", F.lit(0)).alias("value"))
 
-    own = kept.select("set", "term", "lang_n", F.explode("n").alias("group", "n")).join(sizes.drop("set"), "group")
-    own = own.join(langs.select("set", "lang_total", "terms"), "set")
+    own = kept.select("set", "term", "lang_n", F.explode("n").alias("group", "n")).join(sizes, ["set", "group"])
     more = share("n", "total", "terms") - share("lang_n", "lang_total", "terms")
     terms = own.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), more.alias("value")).where("value > 0")
 
