@@ -4,12 +4,14 @@
     python -m geopulse.cli checkin-summary --checkins DIR --quarantine DIR
     python -m geopulse.cli nearest-city --checkins DIR --cities DIR --out DIR
     python -m geopulse.cli session-report --checkins DIR --out DIR
+    python -m geopulse.cli visit-report --checkins DIR --cities FILE --out DIR
     python -m geopulse.cli city-days --checkins DIR --posts DIR --cities FILE --positive FILE --negative FILE --out DIR
 
 Delivered files are read as lines with file name and line number; the
 session's settings (master, memory, ``spark.checkpoint.dir``) come from Spark's
-configuration folder or from PYSPARK_SUBMIT_ARGS. No job overwrites anything:
-output folders must be new, but for city-days, which adds to its own.
+configuration folder or from PYSPARK_SUBMIT_ARGS. A report that runs again into the
+same folder replaces its earlier output with a new version there, ``version=<n>``;
+folders for rejected lines must be new.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ from geopulse.operators import sentiment as st
 from geopulse.operators.nearest import CityIndex
 from geopulse.plans.checkin_jobs import write_enriched
 from geopulse.plans.city_days import CityDays
-from geopulse.plans.line_jobs import report_sessions, summarize_checkin_lines
+from geopulse.plans.line_jobs import report_sessions, report_visits, summarize_checkin_lines
 from geopulse.sinks.text import write_sorted_report
+from geopulse.sinks.versioned import VersionedTable
 from geopulse.sources.checkin_lines import rejected_checkin_lines, valid_checkin_records
 from geopulse.sources.lexicon import merged_lexicon
 from geopulse.sources.lines import read_city_file, read_delivered_lines, read_word_list
@@ -38,7 +41,7 @@ def sentiment_report(spark: SparkSession, posts: str, positive: str, negative: s
         rejected_tweet_lines(lines).write.parquet(quarantine)
     lex = merged_lexicon(read_word_list(spark, positive), read_word_list(spark, negative))
     report = st.sentiment_by_place_weekday(st.post_polarity(valid_tweet_records(lines), lex))
-    write_sorted_report(report, out)
+    VersionedTable(spark, out).commit_files(lambda path: write_sorted_report(report, path))
     return report
 
 
@@ -56,6 +59,11 @@ def nearest_city(spark: SparkSession, checkins: str, cities: str, out: str):
     write_enriched(enriched, out)
 
 
+def visit_report(spark: SparkSession, checkins: str, cities: str, out: str):
+    """Countries and cities visited in delivered check-in files, with the earliest local times and smallest tokens."""
+    return report_visits(read_delivered_lines(spark, checkins), CityIndex(read_city_file(spark, cities)), out)
+
+
 def city_days(spark: SparkSession, checkins: str, posts: str, cities: str, positive: str, negative: str, out: str):
     """Adds the files not yet counted in ``out`` to its daily activity and sentiment per city."""
     words = merged_lexicon(read_word_list(spark, positive), read_word_list(spark, negative))
@@ -80,9 +88,12 @@ def main(argv: list[str] | None = None) -> None:
     n.add_argument("--cities", required=True)
     n.add_argument("--out", required=True)
     r = sub.add_parser("session-report")
+    v = sub.add_parser("visit-report")
     d = sub.add_parser("city-days")
     for option in ("--checkins", "--out"):
         r.add_argument(option, required=True)
+    for option in ("--checkins", "--cities", "--out"):
+        v.add_argument(option, required=True)
     for option in ("--checkins", "--posts", "--cities", "--positive", "--negative", "--out"):
         d.add_argument(option, required=True)
     args = parser.parse_args(argv)
@@ -93,6 +104,8 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(checkin_summary(spark, args.checkins, args.quarantine).first().asDict()))
     elif args.job == "session-report":
         report_sessions(read_delivered_lines(spark, args.checkins), args.out)
+    elif args.job == "visit-report":
+        visit_report(spark, args.checkins, args.cities, args.out)
     elif args.job == "city-days":
         city_days(spark, args.checkins, args.posts, args.cities, args.positive, args.negative, args.out)
     else:

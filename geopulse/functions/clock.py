@@ -46,6 +46,13 @@ def wall_clock_seconds(ts) -> Column:
     )
 
 
+def wall_clock_micros(ts) -> Column:
+    """Microseconds of a zone-free timestamp since 1970-01-01 00:00:00, on the plain calendar."""
+    ts = _c(ts).cast("timestamp_ntz")
+    fraction = F.date_part(F.lit("SECOND"), ts) - F.floor(F.second(ts))
+    return wall_clock_seconds(ts) * F.lit(1_000_000) + (fraction * F.lit(1_000_000)).cast("long")
+
+
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end`` (zone-free timestamps)."""
     return wall_clock_seconds(end) - wall_clock_seconds(start)

@@ -76,8 +76,9 @@ def density_grid(checkins: DataFrame, cell_deg: float = 0.1) -> DataFrame:
         lat.isNotNull() & lon.isNotNull() & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
     )
     scale = round(1 / cell_deg)
-    cell_lat = F.round(F.floor(lat * scale) / scale, 1)
-    cell_lon = F.round(F.floor(lon * scale) / scale, 1)
+    digits = len(str(cell_deg).partition(".")[2])
+    cell_lat = F.round(F.floor(lat * scale) / scale, digits)
+    cell_lon = F.round(F.floor(lon * scale) / scale, digits)
     return pts.groupBy(cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon")).agg(
         F.count(F.lit(1)).alias("n_checkins"), F.count_distinct("user_id").alias("n_users")
     )

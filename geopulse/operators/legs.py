@@ -28,7 +28,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.functions.clock import wall_clock_seconds
+from geopulse.functions.clock import wall_clock_micros
 from geopulse.functions.geo import haversine_km
 
 ORDER_COLUMNS = ["utc_time", "checkin_id", "lat", "lon"]
@@ -49,10 +49,10 @@ def _point(s: Column, carry: tuple[str, ...] = ()) -> Column:
 
 
 def _bucket_key(session_col: str) -> Column:
-    """Order key with the time as zone-free seconds (monotone in the time)."""
+    """Order key with the time as zone-free microseconds, in the order of the time."""
     return F.struct(
         F.col(session_col).cast("string").alias("s"),
-        wall_clock_seconds("utc_time").alias("t"),
+        wall_clock_micros("utc_time").alias("t"),
         F.col("checkin_id").cast("string").alias("c"),
         F.col("lat").cast("double").alias("y"),
         F.col("lon").cast("double").alias("x"),

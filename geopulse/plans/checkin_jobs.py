@@ -17,7 +17,7 @@ from geopulse.operators import sessions as ss
 from geopulse.operators.legs import ordered_legs
 from geopulse.operators.skew import salted_join
 from geopulse.plans.context import checkins_with_city, city_index, fresh_dir
-from geopulse.sinks.versioned import PartitionedTable
+from geopulse.sinks.versioned import PartitionedTable, VersionedTable
 from geopulse.sources import tables
 from geopulse.sources.checkin_lines import valid_checkin_records
 
@@ -415,16 +415,16 @@ def enrich_checkins(spark: SparkSession, folder: str) -> DataFrame:
     return checkins_with_city(spark, folder, rows).select(*ENRICHED_COLUMNS)
 
 
-def write_enriched(enriched: DataFrame, path: str) -> None:
-    """Writes enriched check-ins as Parquet partitioned by country to ``path``, which must not exist yet."""
-    enriched.hint("rebalance", "country").write.partitionBy("country").parquet(path)
+def write_enriched(enriched: DataFrame, path: str) -> DataFrame:
+    """Writes enriched check-ins, partitioned by country, as the newest version of the table at ``path``; returns its rows."""
+    table = VersionedTable(enriched.sparkSession, path)
+    table.commit(enriched.hint("rebalance", "country"), "country")
+    return table.read().select(*enriched.columns)
 
 
 def write_enriched_checkins(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes the enriched table (partitioned by country) and returns its rows."""
-    out = out or fresh_dir(spark, "enriched_checkins")
-    write_enriched(enrich_checkins(spark, folder), out)
-    return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
+    """Writes the enriched table and returns its rows. Another run into the same ``out`` replaces them."""
+    return write_enriched(enrich_checkins(spark, folder), out or fresh_dir(spark, "enriched_checkins"))
 
 
 def latest_updates(records: DataFrame) -> DataFrame:

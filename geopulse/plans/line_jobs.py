@@ -16,9 +16,11 @@ from geopulse.functions.clock import format_wall_clock, local_time
 from geopulse.operators import sentiment as st
 from geopulse.operators import sessions as ss
 from geopulse.operators import tokens as tk
-from geopulse.plans.context import fresh_dir
+from geopulse.operators.nearest import CityIndex
+from geopulse.plans.context import city_index, fresh_dir
 from geopulse.plans.post_jobs import lexicon
 from geopulse.sinks.text import write_lines, write_sorted_report
+from geopulse.sinks.versioned import VersionedTable
 from geopulse.sources import tables
 from geopulse.sources.checkin_lines import (
     classify_checkin_lines,
@@ -120,19 +122,23 @@ def late_checkin_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_sessions(lines: DataFrame, out: str) -> DataFrame:
     """Length and distance of every session in delivered check-in lines.
 
-    Writes ``out/sessions`` (the rows returned), ``out/length_histogram``,
-    ``out/local_times`` (text) and ``out/rejected``, none of which may exist yet.
+    The report under ``out`` gets a new version, which replaces the one before it. It holds
+    ``sessions`` (the rows returned), ``length_histogram``, ``local_times`` (text) and ``rejected``.
     """
-    rejected_checkin_lines(lines).write.parquet(f"{out}/rejected")
-    write_lines(local_time_lines(lines).select(F.col("line").alias("value")), f"{out}/local_times")
-    records = valid_checkin_records(lines).drop("source_file", "line_no")
-    lengths = ss.session_distinct_rows(records).select("session_id", F.col("n_rows").alias("session_length"), "n_distinct")
-    distances = ss.session_distance(records).select("session_id", "distance_km")
-    lengths.join(distances, "session_id", "left").write.parquet(f"{out}/sessions")
-    sessions = lines.sparkSession.read.parquet(f"{out}/sessions")
-    histogram = sessions.groupBy("session_length").agg(F.count(F.lit(1)).alias("n_sessions"))
-    histogram.orderBy("session_length").write.parquet(f"{out}/length_histogram")
-    return sessions
+
+    def write(path: str) -> None:
+        rejected_checkin_lines(lines).write.parquet(f"{path}/rejected")
+        write_lines(local_time_lines(lines).select(F.col("line").alias("value")), f"{path}/local_times")
+        records = valid_checkin_records(lines).drop("source_file", "line_no")
+        lengths = ss.session_distinct_rows(records).select("session_id", F.col("n_rows").alias("session_length"), "n_distinct")
+        distances = ss.session_distance(records).select("session_id", "distance_km")
+        lengths.join(distances, "session_id", "left").write.parquet(f"{path}/sessions")
+        sessions = lines.sparkSession.read.parquet(f"{path}/sessions")
+        histogram = sessions.groupBy("session_length").agg(F.count(F.lit(1)).alias("n_sessions"))
+        histogram.orderBy("session_length").write.parquet(f"{path}/length_histogram")
+
+    path = VersionedTable(lines.sparkSession, out).commit_files(write)
+    return lines.sparkSession.read.parquet(f"{path}/sessions")
 
 
 def delivered_session_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -165,6 +171,34 @@ def smallest_line_tokens(spark: SparkSession, folder: str, k: int = 50) -> DataF
     return tk.smallest_tokens(tables.checkin_lines(spark, folder), k)
 
 
+def report_visits(lines: DataFrame, index: CityIndex, out: str, k: int = 50) -> DataFrame:
+    """The countries visited in delivered check-in lines, with their cities, check-ins and users.
+
+    The report under ``out`` gets a new version, which replaces the one before it. It holds
+    ``countries`` (the rows returned), ``earliest_local_times`` and ``smallest_tokens`` (text, the
+    first ``k`` of each in order) and ``rejected``.
+    """
+
+    def write(path: str) -> None:
+        rejected_checkin_lines(lines).write.parquet(f"{path}/rejected")
+        records = valid_checkin_records(lines)
+        local = records.select(format_wall_clock(local_time("utc_time", "tz_offset_min")).alias("value"))
+        write_lines(local.where("value is not null").orderBy("value").limit(k), f"{path}/earliest_local_times")
+        write_lines(tk.smallest_tokens(lines, k).orderBy("rank").select(F.col("token").alias("value")), f"{path}/smallest_tokens")
+        visits = index.assign(records.select("user_id", "lat", "lon")).groupBy("country").agg(
+            F.count_distinct("city").alias("n_cities"), F.count("*").alias("n_checkins"), F.count_distinct("user_id").alias("n_users")
+        )
+        visits.write.parquet(f"{path}/countries")
+
+    path = VersionedTable(lines.sparkSession, out).commit_files(write)
+    return lines.sparkSession.read.parquet(f"{path}/countries")
+
+
+def delivered_visit_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Countries and cities visited, from delivered lines; see :func:`report_visits` for what it writes."""
+    return report_visits(tables.checkin_lines(spark, folder), city_index(spark, folder), out or fresh_dir(spark, "visit_report"))
+
+
 def line_char_total(spark: SparkSession, folder: str) -> DataFrame:
     return tk.char_total(tables.checkin_lines(spark, folder))
 
@@ -222,13 +256,13 @@ def tweet_sentiment_report(
 ) -> DataFrame:
     """Parses delivered post lines, scores them, writes the sorted TSV report, returns its rows.
 
-    Malformed lines go to ``quarantine``. The report, one row per place and weekday, is kept, so
-    that returning its rows doesn't score the posts again.
+    Malformed lines go to ``quarantine``. Another run into the same ``out`` replaces the report. Its rows,
+    one per place and weekday, are kept, so that returning them doesn't score the posts again.
     """
     out = out or fresh_dir(spark, "sentiment_report")
     records = parse_tweet_lines(spark, folder, quarantine)
     report = score_post_records(records, lexicon(spark, folder)).persist()
-    write_sorted_report(report, out)
+    VersionedTable(spark, out).commit_files(lambda path: write_sorted_report(report, path))
     return report
 
 

@@ -1,9 +1,9 @@
-"""Parquet tables that change by adding versions, for merges without a table format.
+"""Reports and Parquet tables that change by adding versions, for merges without a table format.
 
-Each commit writes to a new ``<path>/version=<n>``; Spark's output committer writes
-``_SUCCESS`` only once every file is in place. Readers take versions that have
-``_SUCCESS``, so a stopped commit is never seen and a rerun simply writes the
-next version. Old versions are left for the owner to remove.
+Each commit writes to a new ``<path>/version=<n>``, which gets ``_SUCCESS`` only once
+every file is in place. Readers take versions that have ``_SUCCESS``, so a stopped
+commit is never seen and a rerun simply writes the next version, which replaces the
+ones before it. Old versions are left for the owner to remove.
 
 A version of a :class:`VersionedTable` is the whole table. One of a
 :class:`PartitionedTable` holds only the partitions that it replaces.
@@ -11,7 +11,7 @@ A version of a :class:`VersionedTable` is the whole table. One of a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +61,28 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self.version_path(n))
 
-    def commit(self, df: DataFrame, *partition_by: str) -> int:
-        """Writes ``df`` as the next version and returns its number."""
+    def next_version(self) -> int:
+        """The number of a version that nothing was written to yet, not even by a stopped run."""
         cur = self.current_version()
         n = 0 if cur is None else cur + 1
-        # A previous attempt at version n may have left files without _SUCCESS.
         while self._exists(self.version_path(n)):
             n += 1
+        return n
+
+    def commit(self, df: DataFrame, *partition_by: str) -> int:
+        """Writes ``df`` as the next version and returns its number."""
+        n = self.next_version()
         df.write.partitionBy(*partition_by).parquet(self.version_path(n))
         return n
 
+    def commit_files(self, write: Callable[[str], None]) -> str:
+        """Lets ``write`` fill the next version's folder, in any format and in several parts; returns the folder."""
+        n = self.next_version()
+        write(self.version_path(n))
+        jvm, fs, _ = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(self.version_path(n), "_SUCCESS"), True).close()
+        return self.version_path(n)
+
     def _exists(self, path: str) -> bool:
         jvm, fs, _ = self._fs()
         return fs.exists(jvm.org.apache.hadoop.fs.Path(path))

@@ -2,10 +2,9 @@
 
 import os
 
-import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from geopulse import cli
 from geopulse.plans import checkin_jobs, line_jobs, post_jobs
 from geopulse.plans.city_days import CityDays
 from geopulse.plans.context import city_index
@@ -79,14 +78,44 @@ def test_sorted_report_file(spark, scratch):
     assert read_parts(out) == "a\tFriday\t0\na\tMonday\t-2\na \tSunday\t3\nb\tMonday\t1\n"
 
 
-def test_tweet_sentiment_report_is_sorted_and_never_overwrites(spark, scratch):
-    folder = data_dir("sf0.001")
-    out = os.path.join(scratch, "rep")
-    first = line_jobs.tweet_sentiment_report(spark, folder, out).collect()
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        line_jobs.tweet_sentiment_report(spark, folder, out)
-    keys = [tuple(line.split("\t")[:2]) for line in read_parts(out).splitlines()]
-    assert len(keys) == len(first) and keys == sorted(keys)
+def test_reports_replace_their_earlier_output(spark, scratch):
+    folder, less = data_dir("sf0.001"), os.path.join(scratch, "less")
+    for name in ("checkins", "cities", "tweet_lines", "checkin_lines", "positive_words", "negative_words"):
+        table = tables.read_table(spark, folder, name)
+        (table.limit(300) if "checkin" in name or "tweet" in name else table).write.parquet(f"{less}/{name}.parquet")
+    kept = os.path.join(scratch, "note.txt")
+    write_file(scratch, "note.txt", ["not the report's"])
+    for job, part in (
+        (line_jobs.tweet_sentiment_report, ""),
+        (line_jobs.delivered_session_report, "/sessions"),
+        (line_jobs.delivered_visit_report, "/countries"),
+        (checkin_jobs.write_enriched_checkins, ""),
+    ):
+        out = os.path.join(scratch, job.__name__)
+        job(spark, folder, out).collect()
+        again = sorted(job(spark, less, out).collect(), key=repr)
+        current = VersionedTable(spark, out)
+        assert current.current_version() == 1 and again == sorted(job(spark, less).collect(), key=repr)
+        if job is line_jobs.tweet_sentiment_report:
+            keys = [tuple(line.split("\t")[:2]) for line in read_parts(current.version_path(1)).splitlines()]
+            assert len(keys) == len(again) and keys == sorted(keys)
+        else:
+            assert spark.read.parquet(current.version_path(1) + part).count() == len(again)
+    assert os.path.exists(kept)
+
+
+def test_visit_report_files(spark, scratch):
+    # Made-up gazetteer lines and check-in rows.
+    write_file(scratch, "cities.txt", ["Alpha\t0.0\t0.0\tcity\tA-land", "Beta\t0.0\t10.0\tcity\tA-land", "Alpha\t0.0\t20.0\ttown\tB-land"])
+    rows = ["1\tu1\ts1\t2014-03-01 10:00:00\t60\t0.1\t0.5", "2\tu1\t\t2014-03-01 09:00:00\t0\t0.1\t9", "3\tu2\ts2\t2014-03-02 10:00:00\t0\t0\t19", "x"]
+    write_file(os.path.join(scratch, "in"), "c1.tsv", [HEADER, *rows])
+    got = cli.visit_report(spark, os.path.join(scratch, "in"), os.path.join(scratch, "cities.txt"), os.path.join(scratch, "out"))
+    assert sorted(map(tuple, got.collect())) == [("A-land", 2, 2, 1), ("B-land", 1, 1, 1)]
+    path = VersionedTable(spark, os.path.join(scratch, "out")).version_path(0)
+    assert read_parts(f"{path}/earliest_local_times") == "2014-03-01 09:00:00\n2014-03-01 11:00:00\n2014-03-02 10:00:00\n"
+    tokens = [token for line in [HEADER, *rows] for token in line.split(" ")]
+    assert read_parts(f"{path}/smallest_tokens").splitlines() == sorted(tokens)
+    assert spark.read.parquet(f"{path}/rejected").count() == 1
 
 
 def test_ingest_exactly_once_and_resume(spark, scratch):
@@ -154,8 +183,6 @@ def test_city_file_line_order(spark, scratch):
 
 
 def test_cli_reports_from_files(spark, scratch):
-    from geopulse import cli
-
     posts = os.path.join(scratch, "posts")
     # Made-up post lines in the delivered layout (13 tab-separated fields, no header).
     row = "1704110400\tUnited States\tUS\tcity\tAlpha\ten\tA\ta\t0\t1\t{}\t0.0\t0.0"
@@ -165,7 +192,7 @@ def test_cli_reports_from_files(spark, scratch):
     out = os.path.join(scratch, "report")
     cli.sentiment_report(spark, posts, os.path.join(scratch, "pos.txt"), os.path.join(scratch, "neg.txt"), out,
                          os.path.join(scratch, "q"))
-    assert read_parts(out) == "Alpha\tMonday\t1\n"
+    assert read_parts(VersionedTable(spark, out).version_path(0)) == "Alpha\tMonday\t1\n"
     assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
     checkins = os.path.join(scratch, "checkins")
     write_file(checkins, "c1.tsv", [HEADER, "1\tu1\ts1\t2014-03-01 10:00:00\t60\t1.5\t2.5", "x"])
@@ -208,6 +235,7 @@ def test_city_days_count_each_file_once_in_any_order(spark, scratch):
 def test_session_report_files(spark, scratch):
     lines = tables.checkin_lines(spark, data_dir("odd"))
     sessions = line_jobs.report_sessions(lines, scratch)
+    scratch = VersionedTable(spark, scratch).version_path(0)
     histogram = [tuple(r) for r in spark.read.parquet(f"{scratch}/length_histogram").collect()]
     assert histogram == sorted(histogram) and sum(n for _, n in histogram) == sessions.count()
     assert spark.read.text(f"{scratch}/local_times").count() == valid_checkin_records(lines).count()
