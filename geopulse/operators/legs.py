@@ -59,7 +59,7 @@ def _bucket_key(session_col: str) -> Column:
     )
 
 
-def _split_points(keys: DataFrame, buckets: int | None) -> list:
+def split_points(keys: DataFrame, buckets: int | None) -> list:
     """Sorted, distinct bucket boundaries from a sample of ``keys`` (column ``k``).
 
     Without ``buckets`` there is one for each shuffle partition, and more where
@@ -143,7 +143,7 @@ def ordered_legs(
     key_struct = F.struct(*key)
 
     source = sample_from if sample_from is not None else rows
-    points = _split_points(source.select(_bucket_key(session_col).alias("k")), buckets)
+    points = split_points(source.select(_bucket_key(session_col).alias("k")), buckets)
     bucketed = with_bucket(rows, _bucket_key(session_col), points)
 
     # One row per (bucket, session), then one row per bucket.

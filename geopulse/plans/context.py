@@ -48,6 +48,14 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_root(spark), "geopulse", job, uuid.uuid4().hex)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """``frame``, computed and stored in the shared checkpoint folder, so a lost executor doesn't repeat it."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_root(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def city_index(spark: SparkSession, folder: str, cell_deg: float = DEFAULT_CELL_DEG, slack_km: float = 0.0) -> CityIndex:
     """The persisted candidate index of the gazetteer in ``folder`` (built once per application and gazetteer content)."""
     content = tables.cities(spark, folder).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
