@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from geopulse.llm.storage import checkpoint
 from geopulse.llm.words import ALPHANUMERIC, hash_words, map_texts
@@ -196,7 +197,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(size / PASS_BYTES))
-    kinds = {"n_words": "bigint", "hit_words": "array<int>", "items": "array<string>", "near_items": "array<string>"}
+    names = ArrayType(StringType())
+    kinds = {"n_words": LongType(), "hit_words": ArrayType(IntegerType()), "items": names, "near_items": names}
     rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"))
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toArrow()
@@ -209,9 +211,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             }
 
         before = rows.columns
-        schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema] + [f"{k}_now {v}" for k, v in kinds.items()])
+        schema = StructType([*rows.schema, *[StructField(f"{k}_now", kind) for k, kind in kinds.items()]])
         rows = map_texts(rows, "text", match, schema)
-        merged = {k: F.col(f"{k}_now") if k == "n_words" or k not in before else F.array_union(k, f"{k}_now") for k in kinds}
+        now = {k: F.col(f"{k}_now") if k == "n_words" else F.array_distinct(f"{k}_now") for k in kinds}
+        merged = {k: found if k == "n_words" or k not in before else F.array_union(k, found) for k, found in now.items()}
         rows = rows.select("row", "text", *[column.alias(k) for k, column in merged.items()])
         if number + 1 < passes:
             rows = checkpoint(rows)

@@ -24,7 +24,7 @@ def url_path(url: Column) -> Column:
 
 def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     """The longest rule, like `example.com/en/`, that fits; it also fits subdomains and longer paths."""
-    fits = []
+    fits = [F.lit(None).cast("string")]
     for rule in sorted(rules, key=len, reverse=True):
         domain, _, rest = rule.partition("/")
         same_site = (host == domain) | host.endswith("." + domain)
@@ -35,15 +35,17 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 def host_edges(pages: DataFrame) -> DataFrame:
     """(from_host, to_host, part): links between different hosts, each host's parts adding up to 1.
 
-    `pages` has host and html. A host also counts as linked with the parent domain that occurs as a
-    host, in both directions.
+    `pages` has host and html. A host also counts as linked with its parent domain in both directions,
+    and that with its own, down to domains of two names. So hosts of one site share their trust, whether
+    or not the site's domain has pages.
     """
     links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), 1)).alias("url")).select(
         F.col("host").alias("from_host"), url_host(F.col("url")).alias("to_host")
     )
-    hosts = pages.select("host").distinct()
-    up = hosts.select(F.col("host").alias("from_host"), F.regexp_extract("host", r"^[^.]*\.(.*)$", 1).alias("to_host"))
-    up = up.join(hosts, up["to_host"] == hosts["host"], "left_semi")
+    names = pages.select("host").distinct().select(F.split("host", r"\.").alias("names")).where(F.size("names") > 2)
+    steps = F.transform(F.sequence(F.lit(1), F.size("names") - 2), lambda i: F.struct(i.alias("i"), (F.size("names") - i + 1).alias("n")))
+    domain = lambda skip: F.array_join(F.slice("names", F.col("step.i") + skip, F.col("step.n")), ".")
+    up = names.select("names", F.explode(steps).alias("step")).select(domain(0).alias("from_host"), domain(1).alias("to_host")).distinct()
     down = up.select(F.col("to_host").alias("from_host"), F.col("from_host").alias("to_host"))
     edges = links.unionByName(up).unionByName(down).where("from_host != to_host and from_host != '' and to_host != ''")
     edges = edges.groupBy("from_host", "to_host").agg(F.count("*").alias("n"))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from geopulse.llm.words import hash_words, map_texts, pieces, text_bytes
 
@@ -159,4 +160,4 @@ def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
         return {"row": batch.column(0), "score": shared.value.quality(batch.column(1))}
 
     rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"))
-    return map_texts(rows, "text", score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return map_texts(rows, "text", score, StructType([rows.schema["row"], StructField("score", DoubleType())]))
