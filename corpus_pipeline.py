@@ -20,14 +20,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, and one row of each doc_id.
+    """One document of each group of near copies, and one row of those equal in doc_id and text.
 
-    Documents without words are no copies of each other. Of rows without doc_id, one of each text stays.
+    Documents without words are no copies of each other. Different texts under one doc_id are different documents.
     """
-    copies = near_copies.near_copy_components(docs, SAME_PERCENT).where("not kept").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0)
-    once = docs.join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("_id"), unnamed.alias("_text"), F.struct(*docs.columns).alias("_row"))
-    return once.dropDuplicates(["_id", "_text"]).select("_row.*")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("_id"), F.struct(*docs.columns).alias("_row"))
+    named = keyed.select(F.col("_id").alias("doc_id"), "_row.text")
+    copies = near_copies.near_copy_components(named, SAME_PERCENT).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
+    return keyed.join(copies, "_id", "left_anti").dropDuplicates(["_id"]).select("_row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
