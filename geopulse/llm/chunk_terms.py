@@ -30,7 +30,7 @@ from geopulse.plans.context import fresh_dir
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Text bytes and documents of a block. A longer document still comes whole.
-BLOCK_BYTES, BLOCK_DOCS = 24_000_000, 2**16
+BLOCK_BYTES, BLOCK_DOCS = 2**25, 2**16
 #: A document's number in its block, there once for each occurrence of the chunk.
 PLACE = np.dtype("<u2")
 #: A group and the occurrences there.
