@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.clock import local_time, weekday_name
@@ -143,3 +143,23 @@ def quality_report(checkins: DataFrame) -> DataFrame:
     sums = row_level.crossJoin(conflicts)
     stack = ", ".join(f"'{d}', coalesce({d}, 0L)" for d in DEFECTS)
     return sums.selectExpr(f"stack({len(DEFECTS)}, {stack}) as (defect, n_rows)")
+
+
+def user_retention(checkins: DataFrame) -> DataFrame:
+    """For the users who began in each local month, how many had a check-in in each month since, up to the latest.
+
+    Users are reduced to their distinct months first, so neither busy users nor repeated rows weigh.
+    """
+    lt = local_time("utc_time", "tz_offset_min")
+    months = checkins.where(lt.isNotNull()).select("user_id", (F.year(lt) * 12 + F.month(lt) - 1).alias("month")).distinct()
+    began = months.withColumn("began", F.min("month").over(Window.partitionBy("user_id")))
+    counts = began.groupBy("began", "month").agg(F.count("*").alias("n"))
+    cohorts = counts.groupBy("began").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("users"), F.max("month").alias("last"))
+    # One row for each month that occurs, so a single window holds them all.
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy(F.lit(0))))
+    return cohorts.select("began", "users", F.explode(F.sequence("began", "last")).alias("month")).select(
+        F.make_date(F.floor(F.col("began") / 12).cast("int"), (F.pmod("began", F.lit(12)) + 1).cast("int"), F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("began")).cast("int").alias("months_later"),
+        F.coalesce(F.try_element_at("users", "month"), F.lit(0)).cast("long").alias("n_users"),
+        F.element_at("users", F.col("began")).alias("cohort_users"),
+    )

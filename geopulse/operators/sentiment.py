@@ -25,7 +25,8 @@ from geopulse.functions.clock import (
     weekday_name,
 )
 from geopulse.functions.text import fold_lower_ascii, space_tokens
-from geopulse.operators.tokens import marked_tokens
+from geopulse.operators.near_words import near_words
+from geopulse.operators.tokens import marked_tokens, token_frequency
 
 # The post filter of the sentiment report: English posts tagged with a US city.
 REPORT_LANG = "en"
@@ -175,6 +176,16 @@ def lexicon_hit_counts(polarity: DataFrame, lexicon: DataFrame) -> DataFrame:
     return hits.groupBy("word", "polarity").agg(F.count("*").alias("n_hits"), F.count_if("first").alias("n_posts"))
 
 
+def misspelt_lexicon_hits(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Tokens outside the lexicon that are one character away from one of its words, with how often they occur.
+
+    ``posts`` has the column tokens. Each distinct token is compared once, whatever its number of occurrences.
+    """
+    words = lexicon.select("word", "polarity")
+    found = token_frequency(posts).join(words.select(F.col("word").alias("token")), "token", "left_anti")
+    return near_words(found, words).select("token", "word", "polarity", F.col("n_occurrences").alias("n_hits"), "n_posts")
+
+
 def token_tone_association(polarity: DataFrame, lexicon: DataFrame) -> DataFrame:
     """For non-empty tokens outside the lexicon: kept posts of each sign containing them."""
     per_post = polarity.select("polarity", F.explode(F.array_distinct("tokens")).alias("token")).where(F.col("token") != "")

@@ -68,6 +68,11 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return ck.daily_active_users(_checkins(spark, folder))
 
 
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the users who began in each month came back in each later month."""
+    return ck.user_retention(_checkins(spark, folder))
+
+
 def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     return ck.user_activity_span(_checkins(spark, folder))
 

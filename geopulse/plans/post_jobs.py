@@ -147,3 +147,9 @@ def city_sentiment_vs_checkins(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce("n_checkins", F.lit(0)).cast("long").alias("n_checkins"),
         )
     )
+
+
+def misspelt_lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of the report's posts that miss a tone word by one character."""
+    posts = st.folded_tokens(st.kept_posts(tables.tweets(spark, folder)))
+    return st.misspelt_lexicon_hits(posts, lexicon(spark, folder))
