@@ -12,6 +12,9 @@ from geopulse.llm.storage import checkpoint
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^\s"'>]+)"""
 
+#: Rounds of spreading trust between two looks at whether it has settled.
+ROUNDS = 4
+
 
 def url_host(url: Column) -> Column:
     """What stands between the first :// and the path, A-Z lower-cased; empty without ://."""
@@ -53,11 +56,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.join(totals, "from_host").select("from_host", "to_host", (F.col("n") / F.col("all")).alias("part"))
 
 
-def host_scores(seeds: DataFrame, edges: DataFrame, follow: float, rounds: int) -> DataFrame:
+def host_scores(seeds: DataFrame, edges: DataFrame, follow: float, tolerance: float) -> DataFrame:
     """(host, trust, distrust) from `seeds` of (host, trusted, blocked), by personalised PageRank.
 
     Trust follows links from trusted hosts. Distrust goes against them: a host that links to a
-    blocked one loses. Both spread in one pass for each round, over one edge table for both.
+    blocked one loses. Both spread in one pass for each round, over one edge table for both, until
+    no host's score has grown by more than `tolerance` in the last ROUNDS rounds.
     """
     both = edges.select(F.lit("trust").alias("kind"), "from_host", "to_host", "part").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("to_host").alias("from_host"), F.col("from_host").alias("to_host"), "part")
@@ -65,20 +69,23 @@ def host_scores(seeds: DataFrame, edges: DataFrame, follow: float, rounds: int)
     both = checkpoint(both)
     start = seeds.select("host", F.expr("stack(2, 'trust', trusted, 'distrust', blocked) as (kind, rank)"))
     start = checkpoint(start.where("rank > 0").withColumn("rank", F.col("rank") * F.lit(1 - follow)))
-    ranks = start
-    for done in range(1, rounds + 1):
-        moved = both.join(ranks.withColumnRenamed("host", "from_host"), ["kind", "from_host"]).select(
-            F.col("to_host").alias("host"), "kind", (F.col("rank") * F.col("part") * F.lit(follow)).alias("rank")
-        )
-        ranks = moved.unionByName(start).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
-        if done % 4 == 0:
-            ranks = checkpoint(ranks)
+    ranks, settled = start, False
+    while not settled:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(ROUNDS):
+            moved = both.join(ranks.withColumnRenamed("host", "from_host"), ["kind", "from_host"]).select(
+                F.col("to_host").alias("host"), "kind", (F.col("rank") * F.col("part") * F.lit(follow)).alias("rank")
+            )
+            ranks = moved.unionByName(start).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
+        ranks = checkpoint(ranks)
+        grown = F.col("rank") - F.coalesce("before", F.lit(0.0))
+        settled = not ranks.join(before, ["host", "kind"], "left").where(grown > tolerance).take(1)
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(score("trust"), score("distrust"))
 
 
 def judge_urls(
-    pages: DataFrame, allow: Sequence[str], block: Sequence[str], follow: float = 0.85, rounds: int = 12, blocked_part: float = 0.5
+    pages: DataFrame, allow: Sequence[str], block: Sequence[str], follow: float = 0.85, tolerance: float = 0.001, blocked_part: float = 0.5
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) for each page of (page_id, url, html).
 
@@ -92,7 +99,7 @@ def judge_urls(
     ruled = ruled.withColumn("ruling", F.when(F.col("rule").isin(*allow), "allow").when(F.col("rule").isNotNull(), "block"))
     part = lambda ruling: F.avg(F.coalesce((F.col("ruling") == ruling).cast("double"), F.lit(0.0)))
     seeds = ruled.where("host != ''").groupBy("host").agg(part("allow").alias("trusted"), part("block").alias("blocked"))
-    scores = host_scores(seeds, host_edges(urls), follow, rounds)
+    scores = host_scores(seeds, host_edges(urls), follow, tolerance)
     least = F.lit((1 - follow) * blocked_part)
     judged = ruled.drop("html").join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     by_host = F.when(F.col("distrust") - F.col("trust") >= least, "block").otherwise("allow")

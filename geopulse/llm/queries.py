@@ -34,7 +34,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
     sized = docs.select("doc_id", "text", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shards.shard_documents(sized, SHARDS).select(
+    return shards.shard_documents(sized, SHARDS, planned=SHARDS).select(
         "row.doc_id", "row.size", "row.text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), "grown_shard"
     )
 

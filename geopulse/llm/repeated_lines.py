@@ -14,7 +14,7 @@ def words_of(text: Column) -> Column:
 
 
 def text_measures(rows: DataFrame) -> DataFrame:
-    """`rows` of (id, text) with the text's counts: words, symbols, repeated lines and words.
+    """`rows` with the counts of their text in its place: words, symbols, repeated lines and words.
 
     n_repeat_words counts the words in runs of five that occur twice or more in the text. Runs are
     compared by hash. Most texts repeat none and stop there; in the others, runs are sorted by hash,
@@ -25,7 +25,7 @@ def text_measures(rows: DataFrame) -> DataFrame:
         rows.withColumn("words", F.coalesce(words_of(F.col("text")), F.array().cast("array<string>")))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\x0c\r")) != ""))
         .select(
-            "id",
+            *[name for name in rows.columns if name != "text"],
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.coalesce(F.regexp_count("text", F.lit("[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
@@ -58,17 +58,17 @@ def text_measures(rows: DataFrame) -> DataFrame:
     )
 
 
-def line_counts(rows: DataFrame) -> DataFrame:
-    """(id, host, content, line, line_words): each document's different lines by normalised hash.
+def lines_of(rows: DataFrame) -> DataFrame:
+    """(key, host, content, at, line): each line with a word, by its place in the text and normalised hash.
 
-    Lines are lower-cased, runs of blanks and of digits count as one; line_words counts the words of
-    all the document's lines that are equal so. `content` is a hash of the whole text.
+    Lines are lower-cased, and runs of blanks and of digits count as one. `content` is a hash of the whole text.
     """
-    line = F.regexp_replace(F.regexp_replace(F.lower("line"), r"[\x20\x09-\x0D]+", " "), "[0-9]+", "0")
+    line = F.regexp_replace(F.regexp_replace(F.lower("line"), BLANKS, " "), "[0-9]+", "0")
     return (
-        rows.select("id", "host", F.xxhash64("text").alias("content"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("id", "host", "content", F.xxhash64(F.btrim(line)).alias("line"), F.size(words_of(F.col("line"))).alias("line_words"))
-        .where("line_words > 0")
+        rows.select("key", "host", F.xxhash64("text").alias("content"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        .select("key", "host", "content", "at", F.btrim(line).alias("line"))
+        .where("line != ''")
+        .withColumn("line", F.xxhash64("line"))
     )
 
 
@@ -79,26 +79,46 @@ def common_lines(lines: DataFrame, max_share: float, least: int, most: int) -> D
     return counts.join(hosts, "host").where((F.col("n") > most) | (F.col("n") > max_share * F.col("texts"))).select("host", "line")
 
 
-def judge_documents(docs: DataFrame, max_share: float = 0.01, least: int = 20, most: int = 100, max_removed: float = 0.7) -> DataFrame:
-    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_words, kept).
+def without_common_lines(docs: DataFrame, max_share: float = 0.01, least: int = 20, most: int = 100) -> DataFrame:
+    """(row, left, changed) for each document: its columns, and its text without the lines found all over its host.
 
     A line is removed if more than `max_share` of its host's different texts have it, and at least
     `least` of them. The smallest count keeps a line from being common because its host has few texts.
     A line in more than `most` texts is removed whatever its share, so that a large host's
-    boilerplate goes like a small one's. Copies of a text count once, so a document
-    isn't rejected for having been copied. A document is rejected if more than
-    `max_removed` of its words go, if it has under 10 words, or if over a fifth of its words repeat.
-    `host` is the document's source; a null source is a host of its own. Texts that are null or empty
-    have no words and are rejected. Rows that share a doc_id are measured one by one, and lines
-    removed from any of them count for all.
+    boilerplate goes like a small one's. Copies of a text count once. `host` is the document's source;
+    a null source is a host of its own. `left` is null where the text is.
+    """
+    host = F.coalesce(F.concat(F.lit("="), docs["source"].cast("string")), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"), host.alias("host"))
+    # Rows with equal host and text lose the same lines; the id only spreads them.
+    rows = rows.withColumn("key", F.xxhash64("row.doc_id", "host", "text"))
+    lines = lines_of(rows)
+    removed = lines.join(common_lines(lines, max_share, least, most), ["host", "line"], "left_semi").groupBy("key")
+    # What stays are the stretches between removed lines.
+    parts, gone = F.split("text", "\n"), F.col("gone")
+    stretches = F.transform(
+        F.concat(F.array(F.lit(-1)), gone), lambda at, i: F.slice(parts, at + 2, F.coalesce(F.get(gone, i), F.size(parts)) - at - 1)
+    )
+    left = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    cleaned = rows.join(removed.agg(F.sort_array(F.collect_set("at")).alias("gone")), "key", "left")
+    return cleaned.select("row", left.alias("left"), gone.isNotNull().alias("changed"))
+
+
+def judge_documents(docs: DataFrame, max_share: float = 0.01, least: int = 20, most: int = 100, max_removed: float = 0.7) -> DataFrame:
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_words, kept).
+
+    `removed_words` are those of the lines that `without_common_lines` removes. A document is rejected
+    if more than `max_removed` of its words go, if it has under 10 words, or if over a fifth of
+    its words repeat. Texts that are null or empty have no words and are rejected. Rows that share a
+    doc_id are judged one by one.
     """
-    rows = docs.select(docs["doc_id"].alias("id"), docs["text"].alias("text"), F.coalesce(F.concat(F.lit("="), docs["source"].cast("string")), F.lit("")).alias("host"))
-    lines = line_counts(rows)
-    removed = lines.join(common_lines(lines, max_share, least, most), ["host", "line"], "left_semi").groupBy("id").agg(F.sum("line_words").alias("removed_words"))
-    measured = text_measures(rows.select("id", "text")).join(removed, "id", "left").fillna(0, ["removed_words"])
+    cleaned = without_common_lines(docs.select("doc_id", "text", "source"), max_share, least, most)
+    left_words = F.when(F.col("changed"), F.size(words_of(F.col("left")))).alias("left_words")
+    measured = text_measures(cleaned.select("row.doc_id", "row.text", left_words))
+    measured = measured.withColumn("removed_words", F.col("n_words") - F.coalesce("left_words", "n_words"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.select(
-        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), "removed_words",
         (~failed & (F.col("removed_words") <= max_removed * F.col("n_words"))).alias("kept"),
     )
