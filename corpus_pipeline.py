@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document with its shard and its place there; these replace columns of the same names."""
     kept = [f"row.`{name}`" for name in docs.columns if name not in ("shard", "slot")]
-    return shards.shard_documents(docs, queries.SHARDS).select(*kept, "shard", "slot")
+    return shards.shard_documents(docs, queries.SHARDS, planned=queries.SHARDS).select(*kept, "shard", "slot")
 
 
 STAGES = [
