@@ -89,18 +89,17 @@ def without_common_lines(docs: DataFrame, max_share: float = 0.01, least: int =
     a null source is a host of its own. `left` is null where the text is.
     """
     host = F.coalesce(F.concat(F.lit("="), docs["source"].cast("string")), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"), host.alias("host"))
     # Rows with equal host and text lose the same lines; the id only spreads them.
-    rows = rows.withColumn("key", F.xxhash64("row.doc_id", "host", "text"))
-    lines = lines_of(rows)
+    key = F.xxhash64(docs["doc_id"], host, docs["text"]).alias("key")
+    lines = lines_of(docs.select(key, host.alias("host"), docs["text"].alias("text")))
     removed = lines.join(common_lines(lines, max_share, least, most), ["host", "line"], "left_semi").groupBy("key")
     # What stays are the stretches between removed lines.
-    parts, gone = F.split("text", "\n"), F.col("gone")
+    parts, gone = F.split("row.text", "\n"), F.col("gone")
     stretches = F.transform(
         F.concat(F.array(F.lit(-1)), gone), lambda at, i: F.slice(parts, at + 2, F.coalesce(F.get(gone, i), F.size(parts)) - at - 1)
     )
-    left = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
-    cleaned = rows.join(removed.agg(F.sort_array(F.collect_set("at")).alias("gone")), "key", "left")
+    left = F.when(gone.isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    cleaned = docs.select(key, F.struct("*").alias("row")).join(removed.agg(F.sort_array(F.collect_set("at")).alias("gone")), "key", "left")
     return cleaned.select("row", left.alias("left"), gone.isNotNull().alias("changed"))
 
 
