@@ -93,12 +93,17 @@ def without_common_lines(docs: DataFrame, max_share: float = 0.01, least: int =
     key = F.xxhash64(docs["doc_id"], host, docs["text"]).alias("key")
     lines = lines_of(docs.select(key, host.alias("host"), docs["text"].alias("text")))
     removed = lines.join(common_lines(lines, max_share, least, most), ["host", "line"], "left_semi").groupBy("key")
-    # What stays are the stretches between removed lines.
-    parts, gone = F.split("row.text", "\n"), F.col("gone")
-    stretches = F.transform(
-        F.concat(F.array(F.lit(-1)), gone), lambda at, i: F.slice(parts, at + 2, F.coalesce(F.get(gone, i), F.size(parts)) - at - 1)
-    )
-    left = F.when(gone.isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    gone = F.col("gone")
+
+    def joined(parts: Column) -> Column:
+        """What stays: the stretches between removed lines."""
+        after = F.concat(F.array(F.lit(-1)), gone)
+        stretches = F.transform(after, lambda at, i: F.slice(parts, at + 2, F.coalesce(F.get(gone, i), F.size(parts)) - at - 1))
+        return F.array_join(F.flatten(stretches), "\n")
+
+    # The outer transform splits each text once; inside the other one, it would be split for each stretch.
+    cut = F.transform(F.array(F.split("row.text", "\n")), joined)[0]
+    left = F.when(gone.isNull(), F.col("row.text")).otherwise(cut)
     cleaned = docs.select(key, F.struct("*").alias("row")).join(removed.agg(F.sort_array(F.collect_set("at")).alias("gone")), "key", "left")
     return cleaned.select("row", left.alias("left"), gone.isNotNull().alias("changed"))
 
