@@ -124,21 +124,27 @@ def report_sessions(lines: DataFrame, out: str) -> DataFrame:
 
     The report under ``out`` gets a new version, which replaces the one before it. It holds
     ``sessions`` (the rows returned), ``length_histogram``, ``local_times`` (text) and ``rejected``.
+
+    Ordering reads the records several times and compares their times and coordinates in many steps.
+    So they are parsed and stored first: else every step would hold the parsing of the line again.
     """
+    spark = lines.sparkSession
+    stored = fresh_dir(spark, "session_records")
 
     def write(path: str) -> None:
         rejected_checkin_lines(lines).write.parquet(f"{path}/rejected")
         write_lines(local_time_lines(lines).select(F.col("line").alias("value")), f"{path}/local_times")
-        records = valid_checkin_records(lines).drop("source_file", "line_no")
+        valid_checkin_records(lines).drop("source_file", "line_no").write.parquet(stored)
+        records = spark.read.parquet(stored)
         lengths = ss.session_distinct_rows(records).select("session_id", F.col("n_rows").alias("session_length"), "n_distinct")
         distances = ss.session_distance(records).select("session_id", "distance_km")
         lengths.join(distances, "session_id", "left").write.parquet(f"{path}/sessions")
-        sessions = lines.sparkSession.read.parquet(f"{path}/sessions")
+        sessions = spark.read.parquet(f"{path}/sessions")
         histogram = sessions.groupBy("session_length").agg(F.count(F.lit(1)).alias("n_sessions"))
         histogram.orderBy("session_length").write.parquet(f"{path}/length_histogram")
 
-    path = VersionedTable(lines.sparkSession, out).commit_files(write)
-    return lines.sparkSession.read.parquet(f"{path}/sessions")
+    path = VersionedTable(spark, out).commit_files(write)
+    return spark.read.parquet(f"{path}/sessions")
 
 
 def delivered_session_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

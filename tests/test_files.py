@@ -240,3 +240,13 @@ def test_session_report_files(spark, scratch):
     assert histogram == sorted(histogram) and sum(n for _, n in histogram) == sessions.count()
     assert spark.read.text(f"{scratch}/local_times").count() == valid_checkin_records(lines).count()
     assert spark.read.parquet(f"{scratch}/rejected").count() == rejected_checkin_lines(lines).count()
+
+
+def test_sessions_are_ordered_from_stored_records(spark, scratch, monkeypatch):
+    # Made-up lines; the columns that order them must not be parsed again at every step.
+    rows = [("c.tsv", i, f"{i}\tu\t{i % 3}\t2015-01-01 00:00:0{i % 7}\t0\t{i}.5\t0\tbar\tbar") for i in range(1, 20)]
+    ordered, measure = [], line_jobs.ss.session_distance
+    monkeypatch.setattr(line_jobs.ss, "session_distance", lambda records: ordered.append(records) or measure(records))
+    report = line_jobs.report_sessions(spark.createDataFrame(rows, "source_file string, line_no long, line string"), scratch)
+    assert {r.session_id: (r.session_length, r.n_distinct) for r in report.collect()} == {"0": (6, 6), "1": (6, 6), "2": (6, 6)}
+    assert ordered[0].inputFiles()
