@@ -6,6 +6,8 @@ the merge job, checkin_lines.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -282,26 +284,31 @@ def user_trips(spark: SparkSession, folder: str) -> DataFrame:
 def checkin_activity_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Check-ins, users and sessions by country, category and local month, with all subtotals.
 
-    Rows are counted per user and session first, so that only those counts
-    are repeated for the eight combinations of dimensions.
+    The counts of each user and each session are brought together first. So the eight
+    combinations are made and rid of repeats where they are, and only totals are shuffled after that.
     """
+    dimensions = {"country": "by_country", "category": "by_category", "local_month": "by_month"}
+    seen = F.array(
+        F.struct(F.lit(True).alias("is_user"), F.col("user_id").alias("id"), F.lit(1).alias("n")),
+        F.struct(F.lit(False).alias("is_user"), F.col("session_id").alias("id"), F.lit(0).alias("n")),
+    )
     rows = checkins_with_city(spark, folder).select(
         "country",
         F.trim("category").alias("category"),
         F.trunc(F.to_date(local_time("utc_time", "tz_offset_min")), "month").alias("local_month"),
-        "user_id",
-        "session_id",
+        F.inline(seen),
     )
-    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.cube("country", "category", "local_month").agg(
-        (F.grouping("country") == 0).alias("by_country"),
-        (F.grouping("category") == 0).alias("by_category"),
-        (F.grouping("local_month") == 0).alias("by_month"),
-        F.sum("_n").alias("n_checkins"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("session_id").alias("n_sessions"),
-    ).select(
-        "by_country", "by_category", "by_month", "country", "category", "local_month", "n_checkins", "n_users", "n_sessions"
+    # Someone with a large share of the rows has few groups, so that these can meet in one task.
+    counted = rows.groupBy("is_user", "id", *dimensions).agg(F.sum("n").alias("n")).repartition("is_user", "id")
+    splits = [F.struct(*[F.lit(on).alias(by) for on, by in zip(split, dimensions.values())]) for split in itertools.product([True, False], repeat=3)]
+    split = counted.select("*", F.inline(F.array(*splits)))
+    split = split.select("is_user", "id", "n", *dimensions.values(), *[F.when(F.col(by), F.col(name)).alias(name) for name, by in dimensions.items()])
+    keys = [*dimensions.values(), *dimensions]
+    distinct = split.groupBy("is_user", "id", *keys).agg(F.sum("n").alias("n"))
+    return distinct.groupBy(*keys).agg(
+        F.sum("n").alias("n_checkins"),
+        F.count_if(F.col("is_user") & F.col("id").isNotNull()).alias("n_users"),
+        F.count_if(~F.col("is_user") & F.col("id").isNotNull()).alias("n_sessions"),
     )
 
 

@@ -1,7 +1,9 @@
 """Plan properties (pushdown, no Python evaluation, bounded broadcasts) and cross-job invariants."""
 
 import contextlib
+import datetime as dt
 import io
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +97,30 @@ def test_nearest_keeps_every_row(spark, folder):
     got = cj.nearest_city(spark, folder)
     assert got.count() == n
     assert got.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("city_ord").isNull()).count() == 0
+
+
+def made_up_folder(spark, path):
+    """Two cities and made-up check-ins of three users, one of whom moves between them."""
+    cities = [(0, "A", 0.0, 0.0, "a", "A-land", "city"), (1, "B", 0.0, 10.0, "b", "B-land", "city")]
+    spark.createDataFrame(cities, "city_ord long, city string, city_lat double, city_lon double, country_code string, country string, city_type string").write.parquet(f"{path}/cities.parquet")
+    rows = [
+        (str(i), f"u{i % 3}", None if i == 5 else f"s{i % 4}", dt.datetime(2015, 1 + i % 2, 1, i), 0, 0.1, 9.0 * (i % 3 == 0 and i > 9), [" bar", "bar", None][i % 3], None)
+        for i in range(20)
+    ]
+    names = "checkin_id string, user_id string, session_id string, utc_time timestamp_ntz, tz_offset_min int, lat double, lon double, category string, subcategory string"
+    spark.createDataFrame(rows, names).write.parquet(f"{path}/checkins.parquet")
+    return rows
+
+
+def test_activity_cube_repeats_no_rows_before_they_are_shuffled(spark, scratch):
+    rows = made_up_folder(spark, scratch)
+    expected = {}
+    for by, (_, user, session, at, _, _, lon, category, _) in product(product([True, False], repeat=3), rows):
+        values = ("B-land" if lon else "A-land", category and category.strip(), at.date().replace(day=1))
+        group = expected.setdefault((*by, *[v if on else None for on, v in zip(by, values, strict=True)]), [0, set(), set()])
+        group[0] += 1
+        group[1].add(user)
+        group[2].update({session} - {None})
+    cube = cj.checkin_activity_cube(spark, scratch)
+    assert {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()} == {k: (n, len(u), len(s)) for k, (n, u, s) in expected.items()}
+    assert "Expand" not in plan_text(cube)
