@@ -382,9 +382,14 @@ def session_path_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_city_dwell(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each session stays in each nearest city before it moves on."""
-    checkins = _checkins(spark, folder)
-    return journeys.city_stays(checkins_with_city(spark, folder, ss.located_distinct_rows(checkins)), sample_from=checkins)
+    """How long each session stays in each nearest city before it moves on.
+
+    Ordering reads the rows several times, so they are stored with their cities first.
+    """
+    stored = fresh_dir(spark, "session_cities")
+    rows = checkins_with_city(spark, folder, ss.located_distinct_rows(_checkins(spark, folder)))
+    rows.select("session_id", "utc_time", "checkin_id", "lat", "lon", "city_ord", "city").write.parquet(stored)
+    return journeys.city_stays(spark.read.parquet(stored))
 
 
 def longest_sessions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

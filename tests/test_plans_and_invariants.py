@@ -124,3 +124,10 @@ def test_activity_cube_repeats_no_rows_before_they_are_shuffled(spark, scratch):
     cube = cj.checkin_activity_cube(spark, scratch)
     assert {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()} == {k: (n, len(u), len(s)) for k, (n, u, s) in expected.items()}
     assert "Expand" not in plan_text(cube)
+
+
+def test_stays_read_stored_cities(spark, scratch):
+    made_up_folder(spark, scratch)
+    stays = cj.session_city_dwell(spark, scratch)
+    assert stays.agg(F.sum("n_checkins")).first()[0] == 19
+    assert not [file for file in stays.inputFiles() if "checkins.parquet" in file]
