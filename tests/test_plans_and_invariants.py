@@ -8,6 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from geopulse.operators.density import density_clusters
 from geopulse.plans import checkin_jobs as cj
 from geopulse.plans import line_jobs as lj
 from geopulse.plans import post_jobs as pj
@@ -131,3 +132,9 @@ def test_stays_read_stored_cities(spark, scratch):
     stays = cj.session_city_dwell(spark, scratch)
     assert stays.agg(F.sum("n_checkins")).first()[0] == 19
     assert not [file for file in stays.inputFiles() if "checkins.parquet" in file]
+
+
+def test_dense_areas_broadcast_no_locations(spark):
+    places = spark.createDataFrame([(1.0, 1.0)] * 30 + [(1.001, 1.001), (5.0, 5.0)], "lat double, lon double")
+    found = density_clusters(places)
+    assert found.count() == 2 and "Broadcast" not in plan_text(found)
