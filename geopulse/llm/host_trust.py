@@ -14,6 +14,8 @@ LINK = r"""(?i)href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^\s"'>]+)"""
 
 #: Rounds of spreading trust between two looks at whether it has settled.
 ROUNDS = 4
+#: Links that one task follows in a round.
+LINKS_PER_TASK = 1_000_000
 
 
 def url_host(url: Column) -> Column:
@@ -61,14 +63,17 @@ def host_scores(seeds: DataFrame, edges: DataFrame, follow: float, tolerance: fl
 
     Trust follows links from trusted hosts. Distrust goes against them: a host that links to a
     blocked one loses. Both spread in one pass for each round, over one edge table for both, until
-    no host's score has grown by more than `tolerance` in the last ROUNDS rounds.
+    no host's score has grown by more than `tolerance` in the last ROUNDS rounds. Every task leaves
+    files behind in every round, so there are only as many tasks as the links need.
     """
     both = edges.select(F.lit("trust").alias("kind"), "from_host", "to_host", "part").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("to_host").alias("from_host"), F.col("from_host").alias("to_host"), "part")
     )
     both = checkpoint(both)
+    tasks = 1 + both.count() // LINKS_PER_TASK
+    both = both.coalesce(tasks)
     start = seeds.select("host", F.expr("stack(2, 'trust', trusted, 'distrust', blocked) as (kind, rank)"))
-    start = checkpoint(start.where("rank > 0").withColumn("rank", F.col("rank") * F.lit(1 - follow)))
+    start = checkpoint(start.where("rank > 0").withColumn("rank", F.col("rank") * F.lit(1 - follow)).coalesce(tasks))
     ranks, settled = start, False
     while not settled:
         before = ranks.withColumnRenamed("rank", "before")
@@ -76,7 +81,7 @@ def host_scores(seeds: DataFrame, edges: DataFrame, follow: float, tolerance: fl
             moved = both.join(ranks.withColumnRenamed("host", "from_host"), ["kind", "from_host"]).select(
                 F.col("to_host").alias("host"), "kind", (F.col("rank") * F.col("part") * F.lit(follow)).alias("rank")
             )
-            ranks = moved.unionByName(start).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
+            ranks = moved.unionByName(start).groupBy("host", "kind").agg(F.sum("rank").alias("rank")).coalesce(tasks)
         ranks = checkpoint(ranks)
         grown = F.col("rank") - F.coalesce("before", F.lit(0.0))
         settled = not ranks.join(before, ["host", "kind"], "left").where(grown > tolerance).take(1)

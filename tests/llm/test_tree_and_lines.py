@@ -60,6 +60,20 @@ def test_trust_reaches_the_end_of_a_long_chain(spark):
     assert found == pytest.approx({host: 0.1 * 0.9**i / (1 - 0.9**16) for i, host in enumerate(hosts)}, abs=0.001)
 
 
+def test_few_links_are_followed_in_one_task(spark, monkeypatch):
+    tasks, store = [], host_trust.checkpoint
+    monkeypatch.setattr(host_trust, "checkpoint", lambda frame: tasks.append(frame.rdd.getNumPartitions()) or store(frame))
+    edges = spark.createDataFrame([("a.org", "b.org", 1.0)], "from_host string, to_host string, part double").repartition(5)
+    seeds = spark.createDataFrame([("a.org", 1.0, 0.0)], "host string, trusted double, blocked double").repartition(5)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")
+    try:
+        assert host_trust.host_scores(seeds, edges, 0.9, 0.0001).count() == 2
+    finally:
+        spark.conf.unset(merged)
+    assert len(tasks) > 2 and set(tasks[1:]) == {1}
+
+
 def test_texts_lose_their_common_lines(spark, documents, nothing):
     menu, foot = "Home  About 12", "All rights reserved"
     texts = [f"{menu}\n{sentence(i, 12)}\n\n{foot}\nhome about {i}\n{sentence(i + 50, 5)}" for i in range(12)]
