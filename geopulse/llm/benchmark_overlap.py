@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from geopulse.llm.storage import checkpoint
-from geopulse.llm.words import ALPHANUMERIC, hash_words, map_texts
+from geopulse.llm.words import ALPHANUMERIC, hash_words, map_texts, text_function
 
 #: Words of a passage that must stand together, and how far apart its rarest terms may be for a near match.
 WINDOW, NEAR = 10, 20
@@ -199,23 +199,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passes = max(1, math.ceil(size / PASS_BYTES))
     names = ArrayType(StringType())
     kinds = {"n_words": LongType(), "hit_words": ArrayType(IntegerType()), "items": names, "near_items": names}
-    rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"))
+    found = StructType([StructField(name, kind) for name, kind in kinds.items()])
+    rows = docs.select(F.struct("*").alias("row"))
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toArrow()
         wanted = passages(part.column("item").to_pylist(), part.column("text").combine_chunks(), docs)
         shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
-        def match(batch: pa.RecordBatch, shared=shared) -> dict:
-            return dict(zip(batch.schema.names, batch.columns, strict=True)) | {
-                f"{name}_now": column for name, column in match_texts(batch.column(1), shared.value).items()
-            }
+        def match(texts: pa.Array, shared=shared) -> pa.Array:
+            columns = match_texts(texts, shared.value)
+            return pa.StructArray.from_arrays([columns[name] for name in kinds], list(kinds))
 
         before = rows.columns
-        schema = StructType([*rows.schema, *[StructField(f"{k}_now", kind) for k, kind in kinds.items()]])
-        rows = map_texts(rows, "text", match, schema)
-        now = {k: F.col(f"{k}_now") if k == "n_words" else F.array_distinct(f"{k}_now") for k in kinds}
-        merged = {k: found if k == "n_words" or k not in before else F.array_union(k, found) for k, found in now.items()}
-        rows = rows.select("row", "text", *[column.alias(k) for k, column in merged.items()])
+        rows = rows.withColumn("now", text_function(match, found)(F.col("row.text")))
+        now = {k: F.col(f"now.{k}") if k == "n_words" else F.array_distinct(f"now.{k}") for k in kinds}
+        merged = {k: new if k == "n_words" or k not in before else F.array_union(k, new) for k, new in now.items()}
+        rows = rows.select("row", *[column.alias(k) for k, column in merged.items()])
         if number + 1 < passes:
             rows = checkpoint(rows)
-    return rows.drop("text")
+    return rows

@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
-from geopulse.llm.words import hash_words, map_texts, pieces, text_bytes
+from geopulse.llm.words import hash_words, pieces, text_bytes, text_function
 
 #: Lines of a chain in training; longer documents are cut into several chains there.
 CHAIN = 64
@@ -155,9 +155,5 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = 4000, seed: int =
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
     """(row, score) for each document, from its whole text alone; `row` holds its columns. Null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batch: pa.RecordBatch) -> dict:
-        return {"row": batch.column(0), "score": shared.value.quality(batch.column(1))}
-
-    rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"))
-    return map_texts(rows, "text", score, StructType([rows.schema["row"], StructField("score", DoubleType())]))
+    quality = text_function(lambda texts: pa.array(shared.value.quality(texts)), DoubleType())
+    return docs.select(F.struct("*").alias("row"), quality(docs["text"]).alias("score"))

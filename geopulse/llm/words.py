@@ -13,8 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 #: Text bytes handled at once; the arrays over them take about forty times as much memory.
 CHUNK_BYTES = 2_000_000
@@ -134,3 +135,17 @@ def map_texts(
                 yield pa.RecordBatch.from_pydict(made) if isinstance(made, dict) else made
 
     return frame.mapInArrow(run, schema)
+
+
+def text_function(make: Callable[[pa.Array], pa.Array], kind: DataType) -> Callable[[Column], Column]:
+    """A function of a text column that runs `make` over slices of it; `make` returns a value of `kind` for each text.
+
+    Only the texts go to Python, once, and only the values come back, so rows take no memory there.
+    """
+
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.concat_arrays([make(piece.column(0)) for piece in pieces(batch, "text")] or [make(texts)])
+
+    # Spark repeats a deterministic function for each filter on its result.
+    return F.arrow_udf(run, kind).asNondeterministic()
