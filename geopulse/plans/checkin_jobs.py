@@ -7,6 +7,8 @@ the merge job, checkin_lines.
 from __future__ import annotations
 
 import itertools
+import math
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -444,6 +446,10 @@ def write_enriched_checkins(spark: SparkSession, folder: str, out: str | None =
     return write_enriched(enrich_checkins(spark, folder), out or fresh_dir(spark, "enriched_checkins"))
 
 
+#: Check-ins of a day that one task merges; larger days are split.
+ROWS_PER_TASK = 1_000_000
+
+
 def latest_updates(records: DataFrame) -> DataFrame:
     """One row per checkin_id: the record from the greatest (source_file, line_no)."""
     cols = tables.CHECKIN_COLUMNS
@@ -451,39 +457,56 @@ def latest_updates(records: DataFrame) -> DataFrame:
     return records.groupBy("checkin_id").agg(latest.alias("_r")).select("_r.*")
 
 
-def merge_checkins(base: DataFrame, latest: DataFrame) -> DataFrame:
-    """Distinct base rows whose ID has no update, plus ``latest``, which has one row per ID.
-
-    A missing ID counts as an ID here, so that merging the same rows again changes nothing.
-    """
-    cols = tables.CHECKIN_COLUMNS
-    kept = base.select(*cols).distinct().join(latest, base["checkin_id"].eqNullSafe(latest["checkin_id"]), "left_anti")
-    return kept.unionByName(latest.select(*cols))
-
-
 def _with_utc_day(checkins: DataFrame) -> DataFrame:
     """Adds ``utc_day``, the day that a check-in is stored under, as text."""
     day = F.coalesce(F.date_format("utc_time", "yyyy-MM-dd"), F.lit("unknown"))
     return checkins.select(*tables.CHECKIN_COLUMNS, day.alias("utc_day"))
 
 
-def _days_of(*parts: DataFrame) -> list[str]:
-    """The different days in all the parts; there are no more than the calendar has."""
-    return sorted({row.utc_day for rows in parts for row in rows.select("utc_day").distinct().collect()})
+def _day_sizes(*parts: DataFrame) -> Counter[str]:
+    """Rows of each day in all the parts; there are no more days than the calendar has."""
+    return sum((Counter(dict(rows.groupBy("utc_day").count().collect())) for rows in parts), Counter())
+
+
+def _by_day(rows: DataFrame, sizes: Counter[str]) -> DataFrame:
+    """``rows`` with those of the same day and ID in one task; ``_part`` splits large days by ID."""
+    large = [F.lit(x) for day, n in sizes.items() if n > ROWS_PER_TASK for x in (day, math.ceil(n / ROWS_PER_TASK))]
+    parts = F.coalesce(F.create_map(*large)[F.col("utc_day")], F.lit(1)) if large else F.lit(1)
+    return rows.withColumn("_part", F.pmod(F.xxhash64("checkin_id"), parts)).repartition("utc_day", "_part")
+
+
+def _distinct_by_day(rows: DataFrame, sizes: Counter[str]) -> DataFrame:
+    return _by_day(rows, sizes).distinct().drop("_part")
+
+
+def _merged_by_day(rows: DataFrame, sizes: Counter[str]) -> DataFrame:
+    """Distinct rows without the replaced ones.
+
+    ``_stored`` is true for stored rows, false for the day and ID of replaced ones and null for new rows.
+    """
+    same_id = Window.partitionBy("utc_day", "_part", "checkin_id")
+    judged = _by_day(rows, sizes).withColumn("_stays", F.col("_stored").isNull() | F.min("_stored").over(same_id))
+    return judged.where("_stays").drop("_stored", "_stays").distinct().drop("_part")
 
 
 def upsert_into(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
     """Merges ``updates`` into the check-in table at ``table_path``; returns the new content.
 
     Only days that the updates touch are written again: those of the delivered
-    rows, and those of the rows they replace, found by their IDs alone.
+    rows, and those of the rows they replace, found by their IDs alone. Whole rows
+    are shuffled once, to their day. A missing ID counts as an ID here, so that
+    merging the same rows again changes nothing.
     """
     table = PartitionedTable(spark, table_path, by="utc_day")
-    latest = latest_updates(updates).persist()
-    stored = table.read()
-    replaced = stored.join(latest, stored["checkin_id"].eqNullSafe(latest["checkin_id"]), "left_semi")
-    days = _days_of(replaced, _with_utc_day(latest))
-    table.replace(_with_utc_day(merge_checkins(table.read(days), latest)), days)
+    latest = _with_utc_day(latest_updates(updates)).persist()
+    stored = table.read().select("checkin_id", "utc_day")
+    replaced = stored.join(latest, stored["checkin_id"].eqNullSafe(latest["checkin_id"]), "left_semi").distinct().persist()
+    days = sorted(_day_sizes(replaced, latest))
+    old = table.read(days)
+    rows = old.withColumn("_stored", F.lit(True)).unionByName(replaced.withColumn("_stored", F.lit(False)), allowMissingColumns=True)
+    sizes = _day_sizes(old, latest)
+    table.replace(rows.unionByName(latest, allowMissingColumns=True), days, lambda rows: _merged_by_day(rows, sizes))
+    replaced.unpersist()
     latest.unpersist()
     return table.read().select(*tables.CHECKIN_COLUMNS)
 
@@ -493,7 +516,8 @@ def upsert_checkins(spark: SparkSession, folder: str, table_path: str | None = N
     table_path = table_path or fresh_dir(spark, "checkin_table")
     table = PartitionedTable(spark, table_path, by="utc_day")
     if table.current_version() is None:
-        base = _with_utc_day(_checkins(spark, folder).distinct())
-        table.replace(base, _days_of(base))
+        base = _with_utc_day(_checkins(spark, folder))
+        sizes = _day_sizes(base)
+        table.replace(base, sorted(sizes), lambda rows: _distinct_by_day(rows, sizes))
     updates = valid_checkin_records(tables.checkin_lines(spark, folder))
     return upsert_into(spark, table_path, updates)

@@ -103,12 +103,16 @@ class PartitionedTable(VersionedTable):
         super().__init__(spark, path)
         self.by = by
 
-    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> int:
-        """Makes ``rows`` the new content of ``partitions``; the others stay. Returns the version's number."""
+    def replace(self, rows: DataFrame, partitions: Sequence[str], gather: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Makes ``rows`` the new content of ``partitions``; the others stay. Returns the version's number.
+
+        ``gather`` brings the rows of a partition together for writing, and may settle which of them stay
+        while they are there. It must keep the marker rows, which have only ``by`` and the marker.
+        """
         markers = self.spark.createDataFrame([(p, True) for p in (*partitions, self.MARKER)], f"`{self.by}` string, {self.MARKER} boolean")
+        both = rows.unionByName(markers, allowMissingColumns=True)
         # A partition's rows meet in files of the usual size, however many tasks made them.
-        both = rows.unionByName(markers, allowMissingColumns=True).hint("rebalance", self.by)
-        return self.commit(both, self.by)
+        return self.commit(gather(both) if gather else both.hint("rebalance", self.by), self.by)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table, or only the given partitions of it."""

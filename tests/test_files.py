@@ -1,7 +1,9 @@
 """Delivered files: reading raw lines, reports, exactly-once ingest and the versioned merge."""
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from geopulse import cli
@@ -151,6 +153,31 @@ def test_upsert_idempotent(spark, scratch):
     assert sorted(twice.collect(), key=repr) == a
 
 
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 2])
+def test_merge_shuffles_whole_rows_once(spark, scratch, monkeypatch, rows_per_task):
+    # Made-up check-ins: a repeated row, an ID with two contents, and updates that stay on their day or leave it.
+    row = lambda i, day, lat: (i, "u", "s", datetime(2024, 1, day), 0, lat, 0.0, "bar", "bar")
+    stored = [row("1", 1, 1.0), row("1", 1, 1.0), row("2", 1, 1.0), row("2", 2, 2.0), row("3", 1, 3.0), row("4", 3, 4.0), row("5", 1, 5.0)]
+    line = lambda i, day: f"{i}\tu\ts\t2024-01-0{day} 00:00:00\t0\t9.0\t0.0\tbar\tbar"
+    lines = [("c.tsv", 1, HEADER), ("c.tsv", 2, line("2", 1)), ("c.tsv", 3, line("3", 2)), ("c.tsv", 4, line("", 2))]
+    kinds = tables.checkins(spark, data_dir("sf0.001")).schema
+    spark.createDataFrame(stored, kinds).write.parquet(f"{scratch}/checkins.parquet")
+    spark.createDataFrame(lines, "source_file string, line_no long, line string").write.parquet(f"{scratch}/checkin_lines.parquet")
+    plans, commit = [], PartitionedTable.commit
+
+    def note_plan(table, rows, *by):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return commit(table, rows, *by)
+
+    monkeypatch.setattr(checkin_jobs, "ROWS_PER_TASK", rows_per_task, raising=False)
+    monkeypatch.setattr(PartitionedTable, "commit", note_plan)
+    for _ in range(2):
+        merged = checkin_jobs.upsert_checkins(spark, scratch, f"{scratch}/table")
+        got = sorted((r.checkin_id or "", r.utc_time.day, r.lat) for r in merged.collect())
+        assert got == [("", 2, 9.0), ("1", 1, 1.0), ("2", 1, 9.0), ("3", 2, 9.0), ("4", 3, 4.0), ("5", 1, 5.0)]
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1, 1]
+
+
 def test_only_replaced_partitions_change(spark, scratch):
     table = PartitionedTable(spark, os.path.join(scratch, "table"), by="day")
     rows = lambda *values: spark.createDataFrame(list(values), "day string, n int")
